@@ -63,6 +63,31 @@ def flagged(rows: DataFrame, quantile: float = DEFAULT_QUANTILE) -> DataFrame:
     return quality_flags(add_anomaly(scored(rows), quantile=quantile))
 
 
+def exact_quantile_sql(relation: str, value: str, q: float, by: tuple[str, ...] = ()) -> str:
+    """SQL subquery for the exact linear quantile ``v[i] + (h - i)(v[i+1] - v[i])``.
+
+    ``h = (n - 1) q`` and the interpolation are computed in doubles, exactly as
+    the Spark operator does. Columns: the ``by`` columns, ``n`` and ``value``.
+    """
+    keys = ", ".join(by)
+    part = f"PARTITION BY {keys}" if by else ""
+    lead = f"{keys}, " if by else ""
+    group = f"GROUP BY {keys}" if by else ""
+    return f"""(
+  SELECT {lead}COALESCE(ANY_VALUE(n), 0) AS n,
+         ANY_VALUE(vi) + (ANY_VALUE(h) - FLOOR(ANY_VALUE(h))) * (ANY_VALUE(vj) - ANY_VALUE(vi)) AS value
+  FROM (
+    SELECT {lead}n, h,
+           MAX(x) FILTER (WHERE r = CAST(FLOOR(h) AS BIGINT)) OVER ({part}) AS vi,
+           MAX(x) FILTER (WHERE r = LEAST(CAST(FLOOR(h) AS BIGINT) + 1, n - 1)) OVER ({part}) AS vj
+    FROM (
+      SELECT {lead}x, ROW_NUMBER() OVER ({part} ORDER BY x) - 1 AS r, COUNT(*) OVER ({part}) AS n,
+             CAST(COUNT(*) OVER ({part}) - 1 AS DOUBLE) * CAST({q!r} AS DOUBLE) AS h
+      FROM (SELECT {lead}CAST({value} AS DOUBLE) AS x FROM {relation}
+            WHERE {value} IS NOT NULL AND NOT isnan(CAST({value} AS DOUBLE)))))
+  {group})"""
+
+
 # Reconciled rows, for an SQL engine with the feeds as views.
 RECONCILED_SQL = """
 reconciled AS (
@@ -113,7 +138,9 @@ scored AS (
   FROM enriched e
 ),
 threshold AS (
-  SELECT quantile_cont(CAST(abs_difference AS DOUBLE), 0.99) AS t FROM enriched
+  SELECT value AS t FROM """
+    + exact_quantile_sql("enriched", "abs_difference", 0.99)
+    + """
 ),
 flagged AS (
   SELECT s.*,

@@ -33,6 +33,7 @@ from cuadre.plans.core import (
     ENRICHED_SQL,
     FLAGGED_SQL,
     enriched,
+    exact_quantile_sql,
     enriched_from,
     flagged,
     scored,
@@ -74,7 +75,7 @@ def anomaly_threshold(
 
 ANOMALY_THRESHOLD_SQL = with_sql(
     ENRICHED_SQL,
-    "SELECT quantile_cont(CAST(abs_difference AS DOUBLE), 0.99) AS threshold, COUNT(*) AS num_values FROM enriched",
+    "SELECT value AS threshold, n AS num_values FROM " + exact_quantile_sql("enriched", "abs_difference", 0.99),
 )
 
 
@@ -110,8 +111,9 @@ def anomaly_threshold_by_center(
 ANOMALY_THRESHOLD_BY_CENTER_SQL = with_sql(
     ENRICHED_SQL,
     """,
-t AS (SELECT CentroCosto, quantile_cont(CAST(abs_difference AS DOUBLE), 0.99) AS threshold
-      FROM enriched GROUP BY CentroCosto)
+t AS (SELECT CentroCosto, value AS threshold FROM """
+    + exact_quantile_sql("enriched", "abs_difference", 0.99, ("CentroCosto",))
+    + """)
 SELECT e.CentroCosto, COUNT(*) AS num_rows, ANY_VALUE(t.threshold) AS threshold,
        CAST(COUNT(*) FILTER (WHERE CAST(e.abs_difference AS DOUBLE) > t.threshold) AS BIGINT) AS num_above
 FROM enriched e JOIN t ON e.CentroCosto IS NOT DISTINCT FROM t.CentroCosto
