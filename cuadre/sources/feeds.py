@@ -38,17 +38,25 @@ def check_columns(available: Iterable[str], schema: T.StructType, what: str) ->
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
-def conform(df: DataFrame, schema: T.StructType, what: str = "feed") -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, what: str = "feed", keep: Sequence[str] = ()) -> DataFrame:
     """Select the schema's columns by name, in schema order, cast to their types."""
     check_columns(df.columns, schema, what)
     return df.select(
-        [_quoted(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        *[_quoted(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *[_quoted(k) for k in keep]
     )
 
 
-def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet feed and conform it to its declared schema."""
-    return conform(spark.read.parquet(path), schema, path)
+def read_feed(spark: SparkSession, path: str, schema: T.StructType, row_id: str | None = None) -> DataFrame:
+    """Read a Parquet feed and conform it to its declared schema.
+
+    With ``row_id``, a column of that name holds a stable identity of each row:
+    a hash of its file and its position in the file, the same on every read.
+    """
+    raw = spark.read.parquet(path)
+    if row_id is None:
+        return conform(raw, schema, path)
+    ident = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(row_id)
+    return conform(raw.select("*", ident), schema, path, keep=[row_id])
 
 
 def read_feeds(
