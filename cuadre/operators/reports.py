@@ -35,18 +35,22 @@ def concentration(df: DataFrame, dimension: str) -> DataFrame:
     )
 
 
-def concentration_dense(df: DataFrame, dimension: str = "PD_bucket", levels: Sequence[str] = PD_BUCKET_LABELS) -> DataFrame:
-    """Concentration listing every level with every observed mismatch value.
-
-    Levels with no rows show 0 loans and 0 difference. A null level is listed
-    (for every observed mismatch value) only when some row has it. The level
-    frame is built from the grouped result, which has a handful of rows, so no
-    pass over the data is added.
+def densify_levels(
+    grouped: DataFrame, dimension: str = "PD_bucket", levels: Sequence[str] = PD_BUCKET_LABELS
+) -> DataFrame:
+    """List every level with every observed mismatch value in a grouped report.
+
+    ``grouped`` holds ``dimension, mismatch, num_loans, total_abs_diff``, one row
+    per combination that occurs. Levels with no rows get 0 loans and 0
+    difference. A null level is listed (for every observed flag) only when some
+    row has it. The grouped report has a handful of rows, so this adds no pass
+    over the data.
     """
-    grouped = df.groupBy(col(dimension).alias("__level"), col("mismatch").alias("__flag")).agg(
-        F.count(col("LoanID")).alias("__n"), money_sum(col("abs_difference")).alias("__s")
+    g = grouped.select(
+        col(dimension).alias("__level"), col("mismatch").alias("__flag"), F.col("num_loans").alias("__n"),
+        F.col("total_abs_diff").alias("__s"),
     )
-    seen = grouped.agg(
+    seen = g.agg(
         F.collect_set("__flag").alias("__flags"),
         F.max(F.col("__level").isNull()).alias("__has_null"),
     )
@@ -57,9 +61,7 @@ def concentration_dense(df: DataFrame, dimension: str = "PD_bucket", levels: Seq
         F.when(F.col("__has_null"), with_null).otherwise(listed).alias("__levels"),
     ).select(F.explode("__levels").alias(dimension), "mismatch")
     joined = frame.join(
-        grouped,
-        frame[dimension].eqNullSafe(grouped["__level"]) & (frame["mismatch"] == grouped["__flag"]),
-        "left",
+        g, frame[dimension].eqNullSafe(g["__level"]) & (frame["mismatch"] == g["__flag"]), "left"
     )
     return joined.select(
         col(dimension),
@@ -69,6 +71,14 @@ def concentration_dense(df: DataFrame, dimension: str = "PD_bucket", levels: Seq
     ).orderBy(pd_bucket_order(col(dimension)), col("mismatch"))
 
 
+def concentration_dense(df: DataFrame, dimension: str = "PD_bucket", levels: Sequence[str] = PD_BUCKET_LABELS) -> DataFrame:
+    """Concentration listing every level with every observed mismatch value."""
+    grouped = df.groupBy(col(dimension), col("mismatch")).agg(
+        F.count(col("LoanID")).alias("num_loans"), money_sum(col("abs_difference")).alias("total_abs_diff")
+    )
+    return densify_levels(grouped, dimension, levels)
+
+
 def summary_metrics(df: DataFrame, dimension: str = "CentroCosto") -> DataFrame:
     """Count plus approved, ledger and absolute-difference sums per (dimension, mismatch)."""
     return (
