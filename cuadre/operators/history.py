@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import MICROS_PER_DAY, col, utc_date
@@ -68,3 +69,54 @@ def merge_latest(
     """Upsert ``arrivals`` into ``current``: the winner per key over both."""
     combined = arrivals if current is None else current.unionByName(arrivals)
     return latest_per_key(combined, keys, order, drop_null_keys)
+
+
+class CurrentStateTable:
+    """A current-state table kept as committed versions in one folder.
+
+    Version ``n`` lives in ``<path>/v=<n>`` and counts only once its marker is
+    written to ``<path>/_commits``. Each merge reads the latest committed
+    version, folds the arrivals in with :func:`merge_latest` and writes the
+    next version. A stop before the marker leaves the version uncommitted, and
+    the rerun writes it again; merging a batch a second time gives the same
+    rows, as the merge is idempotent.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        drop_null_keys: bool = False,
+    ) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.order = list(order)
+        self.drop_null_keys = drop_null_keys
+
+    def latest_version(self) -> int | None:
+        try:
+            commits = self.spark.read.parquet(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+        return commits.agg(F.max("version")).first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={version}")
+
+    def merge(self, batch_id: str, arrivals: DataFrame) -> int:
+        """Upsert ``arrivals`` and commit a new version; returns its number."""
+        latest = self.latest_version()
+        current = self.read(latest)
+        merged = merge_latest(current, arrivals.select(*(current.columns if current is not None else arrivals.columns)),
+                              self.keys, self.order, self.drop_null_keys)
+        version = (latest or 0) + 1
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        marker = self.spark.createDataFrame([(version, batch_id)], "version int, batch string")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/n={version}")
+        return version
