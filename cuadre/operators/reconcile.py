@@ -84,6 +84,7 @@ def reconcile(
     tolerance: Decimal | float = DEFAULT_TOLERANCE,
     suffixes: tuple[str, str] = MATCH_SUFFIXES,
     null_safe: bool = True,
+    how: str = "full",
 ) -> DataFrame:
     """Full outer match of two feeds on ``keys`` with an amount comparison.
 
@@ -93,7 +94,12 @@ def reconcile(
     ``mismatch`` and ``_merge`` ('both', 'left_only' or 'right_only').
 
     Repeated keys multiply rows, as a join does; nothing is deduplicated.
+    ``how="right"`` keeps only rows that have a right-side row ('both' and
+    'right_only'); it is the form a stream of right-side rows can use against
+    a static left feed.
     """
+    if how not in ("full", "right"):
+        raise ValueError("how must be 'full' or 'right'")
     keys = list(keys)
     key_set = {k.lower() for k in keys}
     left_rest = [c for c in left.columns if c.lower() not in key_set]
@@ -112,7 +118,7 @@ def reconcile(
         F.lit(True).alias(RIGHT_MARK),
     )
     pairs = [(f"__lk{i}", f"__rk{i}") for i in range(len(keys))]
-    joined = lhs.join(rhs, key_match(lhs, rhs, pairs, null_safe), "full")
+    joined = lhs.join(rhs, key_match(lhs, rhs, pairs, null_safe), how)
 
     in_left = F.coalesce(col(LEFT_MARK), F.lit(False))
     in_right = F.coalesce(col(RIGHT_MARK), F.lit(False))
