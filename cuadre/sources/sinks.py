@@ -17,18 +17,36 @@ from pyspark.sql import types as T
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a headed CSV folder, replacing earlier contents.
 
-    Decimal money is written in plain notation. ``single_file`` is meant for
-    aggregated reports whose size does not grow with the data.
+    Decimal money is written in plain notation; text keeps its surrounding
+    blanks; a null is an empty field and an empty string is written quoted
+    (``""``), so the two stay apart. ``single_file`` is meant for aggregated
+    reports whose size does not grow with the data.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option(
-        "encoding", "UTF-8"
-    ).csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by :func:`write_csv` back with its schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """Read a report written by :func:`write_csv` back with its schema.
+
+    An unquoted empty field reads as null and a quoted ``""`` as the empty
+    string (the null marker is set to a character that never occurs).
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("nullValue", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_json_record(df: DataFrame, path: str) -> None:
