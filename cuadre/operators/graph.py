@@ -5,8 +5,8 @@ Components in MapReduce and Beyond", SoCC 2014) repeatedly re-links every node
 towards the smallest node it can see, until each component is a star centred
 on its smallest node. Each step is a grouped minimum plus a join, so a node
 with millions of neighbours is handled by partial aggregation and adaptive
-skew-join splitting rather than in one task. Edges are checkpointed every
-round to keep the lineage short. Convergence takes O(log^2 n) rounds.
+skew-join splitting rather than in one task. Edges are written to the shared
+folder every round to keep the lineage short. Convergence takes O(log^2 n) rounds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.session import shared_root
+from cuadre.session import materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -53,10 +53,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ``edges`` has columns ``src`` and ``dst`` (any comparable type, no nulls).
     Returns ``node`` and ``component``, the smallest node of its component.
     """
-    shared_root(edges.sparkSession)
-    e = _canonical(edges).checkpoint()
+    e = materialize(_canonical(edges), "components-edges")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt = materialize(_small_star(_large_star(e)), "components-edges")
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:

@@ -21,7 +21,7 @@ The result is ``v[i] + (h - i) * (v[i+1] - v[i])`` with ``h = (n-1) q``, the
 linear interpolation of the sorted values, computed in doubles.
 
 Every round runs a few small jobs and collects one scalar to decide whether to
-go on; intermediate frames are checkpointed to the shared checkpoint folder, so
+go on; intermediate frames are written to the shared folder and read back, so
 lineage stays short and a lost executor only reruns one round.
 """
 
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import col
-from cuadre.session import shared_root
+from cuadre.session import materialize, shared_root
 
 _BROADCAST_ROWS = 1_000_000
 
@@ -84,13 +84,16 @@ def exact_quantiles(
     candidate_limit: int = 200_000,
     num_buckets: int = 1024,
     max_rounds: int = 64,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group of ``by``.
 
     Nulls and NaN are skipped. Returns one row per group with at least one value
     and per quantile: the ``by`` columns, ``quantile``, ``num_values`` and
     ``value`` (double). Groups are matched null-safely, so a null group key is a
-    group of its own.
+    group of its own. The result is small and already computed (written to the
+    shared folder). Pass ``materialize_input=False`` when ``df`` is already a
+    cheap scan of written rows.
     """
     by = list(by)
     probs = [float(q) for q in probs]
@@ -105,13 +108,15 @@ def exact_quantiles(
         *[c.alias(g) for c, g in zip(group_values, groups)],
         col(value).cast("double").alias("__v"),
     ).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
-    # Every later step rereads these narrow rows; compute the input plan once.
-    vals = vals.checkpoint()
+    if materialize_input:
+        # Every later step rereads these narrow rows; compute the input plan once.
+        vals = materialize(vals, "quantile-values")
 
-    stats = (
-        vals.groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
-        .checkpoint()
+    stats = materialize(
+        vals.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")
+        ),
+        "quantile-stats",
     )
     summary = stats.agg(F.count(F.lit(1)).alias("groups"), F.max("__n").alias("biggest")).first()
     num_groups, biggest = summary["groups"], summary["biggest"] or 0
@@ -157,26 +162,35 @@ def exact_quantiles(
             picked = _pick_buckets(hist, keys, active.select(*keys, "__below"), small)
             source = cand
             source_keys = keys
-        state = state.where(~open_).unionByName(picked).checkpoint()
+        state = materialize(state.where(~open_).unionByName(picked), "quantile-state")
         still_open = state.where(F.col("__lo") < F.col("__hi"))
-        cand = (
+        cand = materialize(
             _null_safe_join(source, still_open.select(*keys, "__lo", "__hi"), source_keys, small_right=small)
             .where(F.col("__v").between(F.col("__lo"), F.col("__hi")))
-            .select(*keys, "__v")
-            .checkpoint()
+            .select(*keys, "__v"),
+            "quantile-candidates",
         )
         biggest = still_open.agg(F.max("__inside")).first()[0] or 0
         rounds += 1
 
+    # Ranks of one group usually share a bracket: rank each distinct bracket's
+    # rows once, then read every wanted rank off that ranking.
     unresolved = state.where(F.col("__lo") < F.col("__hi")).select(*keys, "__lo", "__hi", "__below")
+    bracket_keys = groups + ["__lo", "__hi", "__below"]
     if cand is None:
-        candidates = _null_safe_join(vals, unresolved, groups, small_right=small)
+        brackets = unresolved.select(*bracket_keys).distinct()
+        in_bracket = _null_safe_join(vals, brackets, groups, small_right=small).where(
+            F.col("__v").between(F.col("__lo"), F.col("__hi"))
+        )
     else:
-        candidates = _null_safe_join(cand, unresolved, keys, small_right=small)
-    candidates = candidates.where(F.col("__v").between(F.col("__lo"), F.col("__hi")))
-    order = Window.partitionBy(*keys).orderBy("__v")
-    ranked = candidates.withColumn("__rn", F.row_number().over(order) - 1 + F.col("__below"))
-    found = ranked.where(F.col("__rn") == F.col("__k")).select(*keys, F.col("__v").alias("__value"))
+        # Candidates are stored per rank; take each bracket's rows from one of its ranks.
+        first_rank = unresolved.groupBy(*bracket_keys).agg(F.min("__k").alias("__k"))
+        in_bracket = _null_safe_join(cand, first_rank, keys, small_right=small)
+    order = Window.partitionBy(*bracket_keys).orderBy("__v")
+    ranked = in_bracket.select(*bracket_keys, "__v", (F.row_number().over(order) - 1 + F.col("__below")).alias("__r"))
+    found = _null_safe_join(
+        ranked, unresolved.withColumnRenamed("__k", "__r"), bracket_keys + ["__r"], small_right=small
+    ).select(*groups, F.col("__r").alias("__k"), F.col("__v").alias("__value"))
     settled = state.where(F.col("__lo") >= F.col("__hi")).select(*keys, F.col("__lo").alias("__value"))
     values = found.unionByName(settled)
 
@@ -197,23 +211,30 @@ def exact_quantiles(
             )
         ).alias("__t"),
     ).select(*groups, "__n", "__t.*")
-    low = values.select(*groups, F.col("__k").alias("i"), F.col("__value").alias("__vi"))
-    high = values.select(*groups, F.col("__k").alias("j"), F.col("__value").alias("__vj"))
-    result = _null_safe_join(_null_safe_join(wanted, low, groups + ["i"]), high, groups + ["j"])
-    interpolated = F.col("__vi") + F.col("frac") * (F.col("__vj") - F.col("__vi"))
-    return result.select(
+    # At most two ranks per quantile per group: gather them into one map per group.
+    by_rank = values.groupBy(*groups).agg(
+        F.map_from_entries(F.collect_list(F.struct("__k", "__value"))).alias("__ranks")
+    )
+    result = _null_safe_join(wanted, by_rank, groups)
+    vi = F.element_at(F.col("__ranks"), F.col("i"))
+    vj = F.element_at(F.col("__ranks"), F.col("j"))
+    interpolated = vi + F.col("frac") * (vj - vi)
+    final = result.select(
         *[F.col(g).alias(b) for g, b in zip(groups, by) if by],
         F.col("q").alias("quantile"),
         F.col("__n").alias("num_values"),
         interpolated.alias("value"),
     )
+    return materialize(final, "quantiles")
 
 
 def exact_quantile_value(
-    df: DataFrame, value: str, q: float, candidate_limit: int = 200_000
+    df: DataFrame, value: str, q: float, candidate_limit: int = 200_000, materialize_input: bool = True
 ) -> tuple[float | None, int]:
     """Portfolio-wide exact quantile and the number of values it was taken over."""
-    row = exact_quantiles(df, value, [q], candidate_limit=candidate_limit).first()
+    row = exact_quantiles(
+        df, value, [q], candidate_limit=candidate_limit, materialize_input=materialize_input
+    ).first()
     if row is None:
         return None, 0
     return row["value"], row["num_values"]

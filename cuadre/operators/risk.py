@@ -36,10 +36,10 @@ def add_risk_score(
 
 
 def anomaly_threshold(
-    df: DataFrame, value: str = "abs_difference", quantile: float = DEFAULT_QUANTILE
+    df: DataFrame, value: str = "abs_difference", quantile: float = DEFAULT_QUANTILE, materialize_input: bool = True
 ) -> tuple[float | None, int]:
     """Exact quantile of ``value`` over all rows and the number of values."""
-    return exact_quantile_value(df, value, quantile)
+    return exact_quantile_value(df, value, quantile, materialize_input=materialize_input)
 
 
 def flag_above(df: DataFrame, value: str, threshold: float | None, name: str = "anomaly") -> DataFrame:

@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,7 +54,10 @@ from cuadre.session import fresh_work_dir, shared_root
 from cuadre.sources.feeds import read_feeds
 from cuadre.sources.sinks import publish_table, read_json_record, write_csv, write_json_record
 
-# Names of the reports a run writes, in writing order.
+# Reports with one row per enriched row, written as multi-file folders.
+ROW_REPORTS = ("reconciliation_report", "data_quality_report")
+
+# Names of the reports a run writes.
 REPORTS = (
     "reconciliation_report",
     "summary_metrics",
@@ -164,7 +168,7 @@ def run_portfolio(
 ) -> PortfolioRun:
     """Reconcile, enrich, score and flag the feeds; stage the rows; build every report (lazily)."""
     staged = stage(scored(enriched_from(originations, ledger, risk, tolerance)), f"{work_dir}/enriched")
-    threshold, _ = anomaly_threshold(staged, "abs_difference", quantile)
+    threshold, _ = anomaly_threshold(staged, "abs_difference", quantile, materialize_input=False)
     rows = quality_flags(flag_above(staged, "abs_difference", threshold))
     run = PortfolioRun(rows=rows, threshold=threshold)
     run.reports = {
@@ -176,28 +180,33 @@ def run_portfolio(
     return run
 
 
-def write_reports(run: PortfolioRun, output_dir: str) -> dict[str, int]:
-    """Write the twelve reports of a run into ``output_dir``; return data rows per report.
-
-    Row counts are gathered by observing each write, without another pass.
-    """
-    counts: dict[str, int] = {}
+def write_reports(run: PortfolioRun, output_dir: str, parallel_writes: int = 4) -> dict[str, int]:
+    """Write the twelve reports of a run into ``output_dir``; return data rows per report."""
     run.reports["kpis"] = run.reports["kpis"].cache()
-    for name in REPORTS:
-        target = f"{output_dir}/{name}"
-        if name in ("kpis_json", "kpis_csv"):
-            kpis = run.reports["kpis"]
-            if name == "kpis_json":
-                write_json_record(kpis, f"{output_dir}/kpis.json")
-            else:
-                write_csv(kpis, f"{output_dir}/kpis.csv", single_file=True)
-            counts[name] = 1
-            continue
-        seen = Observation(name)
-        frame = run.reports[name].observe(seen, F.count(F.lit(1)).alias("rows"))
-        write_csv(frame, target, single_file=name not in ("reconciliation_report", "data_quality_report"))
-        counts[name] = int(seen.get["rows"])
-    return counts
+
+    spark = run.rows.sparkSession
+
+    def write(name: str) -> int:
+        if name == "kpis_json":
+            write_json_record(run.reports["kpis"], f"{output_dir}/kpis.json")
+            return 1
+        if name == "kpis_csv":
+            write_csv(run.reports["kpis"], f"{output_dir}/kpis.csv", single_file=True)
+            return 1
+        write_csv(run.reports[name], f"{output_dir}/{name}", single_file=name not in ROW_REPORTS)
+        if name in ROW_REPORTS:
+            # One row per staged enriched row; counting the staged Parquet reads only footers.
+            return run.rows.count()
+        return spark.read.option("header", True).csv(f"{output_dir}/{name}").count()
+
+    # Row-level reports are big jobs that use the whole cluster; the aggregated
+    # ones are small and latency-bound, so they are submitted concurrently.
+    counts = {name: write(name) for name in ROW_REPORTS}
+    small = [name for name in REPORTS if name not in ROW_REPORTS]
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        counts.update(zip(small, pool.map(write, small)))
+    run.reports["kpis"].unpersist()
+    return {name: counts[name] for name in REPORTS}
 
 
 def portfolio_reconciliation_run(

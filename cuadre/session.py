@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -67,3 +67,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/cuadre-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared root and read it back.
+
+    Later steps read the written rows instead of recomputing the plan, and the
+    lineage is cut there: a lost executor costs a re-read, not a re-run of the
+    joins. The plan is computed once (unlike an uncached ``checkpoint()``,
+    which computes it a second time to write it).
+    """
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
