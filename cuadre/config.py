@@ -56,5 +56,9 @@ DETAIL_COLUMNS = (
     "_merge",
 )
 
+# Key groups with at least this many rows on one side of the reconciliation are
+# matched apart (salted) so that no single task receives them.
+HOT_KEY_ROWS = 1_000_000
+
 # Money sums are reported with this type so that no total overflows.
 MONEY_SUM_TYPE = "decimal(38,2)"

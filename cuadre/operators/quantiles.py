@@ -91,9 +91,9 @@ def exact_quantiles(
     Nulls and NaN are skipped. Returns one row per group with at least one value
     and per quantile: the ``by`` columns, ``quantile``, ``num_values`` and
     ``value`` (double). Groups are matched null-safely, so a null group key is a
-    group of its own. The result is small and already computed (written to the
-    shared folder). Pass ``materialize_input=False`` when ``df`` is already a
-    cheap scan of written rows.
+    group of its own. The result is small and cached. Pass
+    ``materialize_input=False`` when ``df`` is already a cheap scan of written
+    rows.
     """
     by = list(by)
     probs = [float(q) for q in probs]
@@ -112,11 +112,11 @@ def exact_quantiles(
         # Every later step rereads these narrow rows; compute the input plan once.
         vals = materialize(vals, "quantile-values")
 
-    stats = materialize(
-        vals.groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")
-        ),
-        "quantile-stats",
+    # One row per group: small, kept in memory (recomputed from ``vals`` if evicted).
+    stats = (
+        vals.groupBy(*groups)
+        .agg(F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
+        .cache()
     )
     summary = stats.agg(F.count(F.lit(1)).alias("groups"), F.max("__n").alias("biggest")).first()
     num_groups, biggest = summary["groups"], summary["biggest"] or 0
@@ -225,7 +225,7 @@ def exact_quantiles(
         F.col("__n").alias("num_values"),
         interpolated.alias("value"),
     )
-    return materialize(final, "quantiles")
+    return final.cache()
 
 
 def exact_quantile_value(

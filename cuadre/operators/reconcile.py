@@ -34,6 +34,9 @@ from cuadre.functions.columns import col, decimal_lit
 LEFT_MARK = "__in_left"
 RIGHT_MARK = "__in_right"
 
+# Most salts a hot key group is split into.
+MAX_SALTS = 1024
+
 
 def key_match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_safe: bool) -> Column:
     """Conjunction of key equalities between two frames."""
@@ -75,6 +78,11 @@ def add_mismatch(
     ).withColumn("mismatch", col("abs_difference") > decimal_lit(tolerance))
 
 
+def _check_how(how: str) -> None:
+    if how not in ("full", "right", "left"):
+        raise ValueError("how must be 'full', 'right' or 'left'")
+
+
 def reconcile(
     left: DataFrame,
     right: DataFrame,
@@ -85,6 +93,7 @@ def reconcile(
     suffixes: tuple[str, str] = MATCH_SUFFIXES,
     null_safe: bool = True,
     how: str = "full",
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Full outer match of two feeds on ``keys`` with an amount comparison.
 
@@ -97,6 +106,10 @@ def reconcile(
     ``how="right"`` keeps only rows that have a right-side row ('both' and
     'right_only'); it is the form a stream of right-side rows can use against
     a static left feed.
+
+    With ``hot_key_rows``, key groups holding at least that many rows on either
+    side are matched apart (see :func:`match_with_hot_keys`), so no single task
+    receives such a group; the result is the same.
     """
     if how not in ("full", "right"):
         raise ValueError("how must be 'full' or 'right'")
@@ -118,7 +131,10 @@ def reconcile(
         F.lit(True).alias(RIGHT_MARK),
     )
     pairs = [(f"__lk{i}", f"__rk{i}") for i in range(len(keys))]
-    joined = lhs.join(rhs, key_match(lhs, rhs, pairs, null_safe), how)
+    if hot_key_rows and not (lhs.isStreaming or rhs.isStreaming):
+        joined = match_with_hot_keys(lhs, rhs, pairs, null_safe, how, hot_key_rows)
+    else:
+        joined = lhs.join(rhs, key_match(lhs, rhs, pairs, null_safe), how)
 
     in_left = F.coalesce(col(LEFT_MARK), F.lit(False))
     in_right = F.coalesce(col(RIGHT_MARK), F.lit(False))
@@ -145,6 +161,8 @@ def enrich(
     suffix: str = RISK_SUFFIX,
     always_suffix: Sequence[str] = ("extracted_at",),
     null_safe: bool = True,
+    hot_key_rows: int | None = None,
+    null_key_salts: int = 64,
 ) -> DataFrame:
     """Left-join ``lookup`` onto ``df`` by ``key``.
 
@@ -152,11 +170,111 @@ def enrich(
     partner keep null lookup columns; lookup rows matching nothing are dropped.
     Lookup columns whose names already exist in ``df``, and those listed in
     ``always_suffix``, get ``suffix``.
+
+    Rows with a null key would all hash to one task; they are spread over
+    ``null_key_salts`` salts instead, and null-key lookup rows (if any) are
+    copied to every salt, so matching is unchanged. Skew on other keys of
+    ``df`` is split at runtime by adaptive execution, which handles the left
+    side of a left join. With ``hot_key_rows``, key groups of at least that
+    many rows are matched apart, as in :func:`match_with_hot_keys`.
     """
     rest = [c for c in lookup.columns if c.lower() != key.lower()]
     names = _renames(rest, df.columns, suffix)
     forced = {c.lower() for c in always_suffix}
     names = {c: (c + suffix if c.lower() in forced else n) for c, n in names.items()}
     rhs = lookup.select(col(key).alias("__lookup_key"), *[col(c).alias(names[c]) for c in rest])
-    joined = df.join(rhs, key_match(df, rhs, [(key, "__lookup_key")], null_safe), "left")
+    pairs = [(key, "__lookup_key")]
+    if hot_key_rows and not (df.isStreaming or lookup.isStreaming):
+        joined = match_with_hot_keys(df, rhs, pairs, null_safe, "left", hot_key_rows)
+        return joined.drop("__lookup_key")
+    if null_key_salts > 1:
+        spread = F.when(col(key).isNull(), F.pmod(F.monotonically_increasing_id(), F.lit(null_key_salts)))
+        lhs = df.withColumn("__null_salt", spread.otherwise(F.lit(0)).cast("int"))
+        every = F.when(
+            F.col("__lookup_key").isNull(), F.sequence(F.lit(0), F.lit(null_key_salts - 1))
+        ).otherwise(F.array(F.lit(0)))
+        rhs = rhs.withColumn("__null_salt", F.explode(every))
+        cond = key_match(lhs, rhs, pairs, null_safe) & (lhs["__null_salt"] == rhs["__null_salt"])
+        return lhs.join(rhs, cond, "left").drop("__lookup_key", lhs["__null_salt"], rhs["__null_salt"])
+    joined = df.join(rhs, key_match(df, rhs, pairs, null_safe), "left")
     return joined.drop("__lookup_key")
+
+
+def _key_counts(lhs: DataFrame, rhs: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows per key on each side, from one aggregation over both sides' keys.
+
+    Null keys form their own groups, as they match each other.
+    """
+    names = [f"__key{i}" for i in range(len(pairs))]
+    left_keys = lhs.select(*[F.col(lk).alias(n) for (lk, _), n in zip(pairs, names)], F.lit(1).alias("__l"), F.lit(0).alias("__r"))
+    right_keys = rhs.select(*[F.col(rk).alias(n) for (_, rk), n in zip(pairs, names)], F.lit(0).alias("__l"), F.lit(1).alias("__r"))
+    return left_keys.unionByName(right_keys).groupBy(*names).agg(
+        F.sum("__l").alias("__nl"), F.sum("__r").alias("__nr")
+    )
+
+
+def match_with_hot_keys(
+    lhs: DataFrame,
+    rhs: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    null_safe: bool,
+    how: str,
+    hot_key_rows: int,
+) -> DataFrame:
+    """Outer match that splits key groups of ``hot_key_rows`` or more rows.
+
+    One aggregation counts rows per key and side. At most (rows / hot_key_rows)
+    keys can be hot, so the hot set is small and is broadcast. Cold keys take the
+    ordinary shuffled join. Hot keys present on one side only cannot match and
+    bypass the join. Hot keys present on both sides are salted: the larger side's
+    rows are scattered over ``s`` salts and the smaller side's rows are copied to
+    every salt, with ``s = ceil(larger side / hot_key_rows)``, so each pair is
+    produced exactly once and no task holds more than about ``hot_key_rows`` rows
+    of the larger side. Null keys count as one key each when ``null_safe``.
+    """
+    names = [f"__key{i}" for i in range(len(pairs))]
+    counts = _key_counts(lhs, rhs, pairs)
+    if not null_safe:
+        counts = counts.dropna(subset=names)
+    hot_rows = counts.where((F.col("__nl") >= hot_key_rows) | (F.col("__nr") >= hot_key_rows)).collect()
+    if not hot_rows:
+        return lhs.join(rhs, key_match(lhs, rhs, pairs, null_safe), how)
+    spark = lhs.sparkSession
+    hot = spark.createDataFrame(hot_rows, counts.schema).withColumn(
+        "__salts",
+        F.least(F.lit(MAX_SALTS), F.ceil(F.greatest("__nl", "__nr") / F.lit(hot_key_rows))).cast("int"),
+    ).withColumn("__scatter_left", F.col("__nl") >= F.col("__nr"))
+    hot = F.broadcast(hot)
+
+    def side(df: DataFrame, own: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(hot[n]) for c, n in zip(own, names)])
+        cold = df.join(hot, cond, "left_anti")
+        warm = df.join(hot, cond, "inner").drop(*names)
+        return cold, warm
+
+    left_cold, left_hot = side(lhs, [lk for lk, _ in pairs])
+    right_cold, right_hot = side(rhs, [rk for _, rk in pairs])
+    parts = [left_cold.join(right_cold, key_match(left_cold, right_cold, pairs, null_safe), how)]
+
+    salt_range = F.sequence(F.lit(0), F.col("__salts") - 1)
+    one_salt = F.array(F.pmod(F.monotonically_increasing_id(), F.col("__salts")).cast("int"))
+    left_both = left_hot.where(F.col("__nr") > 0).withColumn(
+        "__salt", F.explode(F.when(F.col("__scatter_left"), one_salt).otherwise(salt_range))
+    )
+    right_both = right_hot.where(F.col("__nl") > 0).withColumn(
+        "__salt", F.explode(F.when(F.col("__scatter_left"), salt_range).otherwise(one_salt))
+    )
+    helpers = ["__nl", "__nr", "__salts", "__scatter_left", "__salt"]
+    cond = key_match(left_both, right_both, pairs, null_safe) & (left_both["__salt"] == right_both["__salt"])
+    both = left_both.join(right_both, cond, "inner").select(
+        *[left_both[c] for c in lhs.columns], *[right_both[c] for c in rhs.columns]
+    )
+    parts.append(both)
+    if how in ("full", "right"):
+        parts.append(right_hot.where(F.col("__nl") == 0).drop(*helpers))
+    if how in ("full", "left"):
+        parts.append(left_hot.where(F.col("__nr") == 0).drop(*helpers))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out

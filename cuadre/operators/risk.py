@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cuadre.config import DEFAULT_QUANTILE
 from cuadre.functions.columns import col, flag, nan_to_null, pd_bucket, risk_mismatch_score
 from cuadre.operators.quantiles import _BROADCAST_ROWS, _null_safe_join, exact_quantile_value, exact_quantiles
+from cuadre.session import materialize
 
 
 def normalize_nan(df: DataFrame, columns: Sequence[str] = ("PD", "LGD")) -> DataFrame:
@@ -54,13 +55,18 @@ def add_anomaly(
     value: str = "abs_difference",
     quantile: float = DEFAULT_QUANTILE,
     name: str = "anomaly",
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Flag rows whose ``value`` lies strictly above its exact ``quantile``.
 
-    Equal values are not anomalies; with no values every flag is false.
+    Equal values are not anomalies; with no values every flag is false. The
+    rows are read twice (threshold, then flags), so they are first written to
+    the shared folder, unless ``materialize_input`` is false because ``df`` is
+    already a scan of written rows.
     """
-    threshold, _ = anomaly_threshold(df, value, quantile)
-    return flag_above(df, value, threshold, name)
+    rows = materialize(df, "anomaly-rows") if materialize_input else df
+    threshold, _ = anomaly_threshold(rows, value, quantile, materialize_input=False)
+    return flag_above(rows, value, threshold, name)
 
 
 def group_thresholds(

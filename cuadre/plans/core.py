@@ -21,7 +21,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadre.config import DEFAULT_QUANTILE, DEFAULT_TOLERANCE
+from cuadre.config import DEFAULT_QUANTILE, DEFAULT_TOLERANCE, HOT_KEY_ROWS
 from cuadre.operators.quality import quality_flags
 from cuadre.operators.reconcile import enrich, reconcile
 from cuadre.operators.risk import add_anomaly, add_pd_bucket, add_risk_score, normalize_nan
@@ -30,7 +30,7 @@ from cuadre.sources.feeds import read_feeds
 
 def reconciled(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     originations, ledger, _ = read_feeds(spark, data_dir)
-    return reconcile(originations, ledger, tolerance=tolerance)
+    return reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS)
 
 
 def enrich_reconciled(rows: DataFrame, risk: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def enriched(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TO
 def enriched_from(
     originations: DataFrame, ledger: DataFrame, risk: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE
 ) -> DataFrame:
-    return enrich_reconciled(reconcile(originations, ledger, tolerance=tolerance), risk)
+    return enrich_reconciled(reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS), risk)
 
 
 def scored(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.config import DEFAULT_TOLERANCE, LEDGER, RISK
+from cuadre.config import DEFAULT_TOLERANCE, HOT_KEY_ROWS, LEDGER, RISK
 from cuadre.functions.columns import before_utc_midnight, col, decimal_lit, money_sum, ratio
 from cuadre.operators.reconcile import reconcile
 from cuadre.plans.core import ENRICHED_SQL, RECONCILED_SQL, enriched, reconciled, with_sql
@@ -255,7 +255,7 @@ def risk_coverage_by_segment(spark: SparkSession, data_dir: str, tolerance: Deci
     join, so enrichment's multiplication never happens here.
     """
     originations, ledger, risk = read_feeds(spark, data_dir)
-    rows = reconcile(originations, ledger, tolerance=tolerance)
+    rows = reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS)
     per_loan = risk.groupBy(col("LoanID").alias("__loan")).agg(F.count(F.lit(1)).alias("__risk_rows"))
     joined = rows.join(per_loan, rows["LoanID"] == per_loan["__loan"], "left")
     return (
@@ -331,7 +331,7 @@ def reconciliation_status_changes(
     def as_of(day: dt.date) -> DataFrame:
         o = originations.where(before_utc_midnight(col("extracted_at"), day))
         lg = ledger.where(before_utc_midnight(col("extracted_at"), day))
-        return reconcile(o, lg, tolerance=tolerance)
+        return reconcile(o, lg, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS)
 
     old = _status(as_of(before), "status_before")
     new = _status(as_of(after), "status_after")

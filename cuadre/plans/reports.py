@@ -39,6 +39,7 @@ from cuadre.plans.core import (
     scored,
     with_sql,
 )
+from cuadre.session import materialize
 from cuadre.sources.feeds import read_feeds
 
 
@@ -96,8 +97,11 @@ def anomaly_threshold_by_center(
     spark: SparkSession, data_dir: str, quantile: float = DEFAULT_QUANTILE, tolerance: Decimal = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """Exact quantile of the absolute difference within each cost centre, and rows above it."""
-    rows = enriched(spark, data_dir, tolerance).select("CentroCosto", "abs_difference")
-    thresholds = exact_quantiles(rows, "abs_difference", [quantile], by=["CentroCosto"]).select(
+    # Read twice (thresholds, then counts above them): write the two columns once.
+    rows = materialize(enriched(spark, data_dir, tolerance).select("CentroCosto", "abs_difference"), "centre-differences")
+    thresholds = exact_quantiles(
+        rows, "abs_difference", [quantile], by=["CentroCosto"], materialize_input=False
+    ).select(
         "CentroCosto", F.col("value").alias("threshold")
     )
     joined = _null_safe_join(rows, thresholds, ["CentroCosto"], small_right=True)
