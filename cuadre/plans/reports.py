@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cuadre.config import DEFAULT_QUANTILE, DEFAULT_TOLERANCE, LEDGER, ORIGINATIONS, RISK
 from cuadre.functions.columns import col, flag
 from cuadre.operators.quality import ENRICHED_CHECKS, duplicate_keys, flag_counts, quality_flags, quality_report
-from cuadre.operators.quantiles import _null_safe_join, exact_quantiles
+from cuadre.operators.quantiles import _BROADCAST_ROWS, _null_safe_join, exact_quantiles
 from cuadre.operators.reports import (
     concentration,
     concentration_dense,
@@ -104,7 +104,8 @@ def anomaly_threshold_by_center(
     ).select(
         "CentroCosto", F.col("value").alias("threshold")
     )
-    joined = _null_safe_join(rows, thresholds, ["CentroCosto"], small_right=True)
+    # One row per centre: broadcast only within the proven bound.
+    joined = _null_safe_join(rows, thresholds, ["CentroCosto"], small_right=thresholds.count() <= _BROADCAST_ROWS)
     return joined.groupBy("CentroCosto").agg(
         F.count(F.lit(1)).alias("num_rows"),
         F.first("threshold").alias("threshold"),
