@@ -398,3 +398,54 @@ def stratified_audit_sample(
     rows = flagged(enriched_from(originations, ledger, risk, tolerance), quantile).where(col("mismatch"))
     kept = rows.where(bernoulli_keep([col("__oid"), col("__lid"), col("__rid")], fraction, seed))
     return detail_report(kept)
+
+
+def provision_coverage_by_center(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
+    """Provisions held against expected loss (PD * LGD * EAD) per cost centre.
+
+    Over the enriched rows of each centre (null as one group): ``num_rows``;
+    ``num_complete`` rows with PD, LGD and EAD all present; ``expected_loss``,
+    the sum of PD * LGD * EAD over complete rows (per-row doubles summed as
+    decimals, so independent of partitioning); ``total_provision``, the exact
+    sum of provisions (0 when none); ``coverage`` = provision / expected loss
+    (null when the expected loss is 0); ``shortfall``, the expected loss not
+    covered by provisions (0 when covered).
+    """
+    rows = enriched(spark, data_dir, tolerance)
+    complete = col("PD").isNotNull() & col("LGD").isNotNull() & col("EAD").isNotNull()
+    product = (col("PD") * col("LGD") * col("EAD").cast("double")).cast("decimal(38,10)")
+    agg = rows.groupBy("CentroCosto").agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        F.count_if(complete).alias("num_complete"),
+        F.coalesce(F.sum(F.when(complete, product)), F.lit(0)).cast("double").alias("expected_loss"),
+        money_sum_or_zero(col("Provision")).alias("total_provision"),
+    )
+    provision = F.col("total_provision").cast("double")
+    return agg.select(
+        "CentroCosto",
+        "num_rows",
+        "num_complete",
+        "expected_loss",
+        "total_provision",
+        F.when(F.col("expected_loss") == 0, F.lit(None).cast("double"))
+        .otherwise(provision / F.col("expected_loss"))
+        .alias("coverage"),
+        F.greatest(F.col("expected_loss") - provision, F.lit(0.0)).alias("shortfall"),
+    )
+
+
+PROVISION_COVERAGE_BY_CENTER_SQL = with_sql(
+    ENRICHED_SQL,
+    """,
+g AS (
+  SELECT CentroCosto, COUNT(*) AS num_rows,
+         CAST(COUNT(*) FILTER (WHERE PD IS NOT NULL AND LGD IS NOT NULL AND EAD IS NOT NULL) AS BIGINT) AS num_complete,
+         CAST(COALESCE(SUM(CAST(PD * LGD * CAST(EAD AS DOUBLE) AS DECIMAL(38,10)))
+                       FILTER (WHERE PD IS NOT NULL AND LGD IS NOT NULL AND EAD IS NOT NULL), 0) AS DOUBLE) AS expected_loss,
+         CAST(COALESCE(SUM(Provision), 0) AS DECIMAL(38,2)) AS total_provision
+  FROM enriched GROUP BY CentroCosto)
+SELECT CentroCosto, num_rows, num_complete, expected_loss, total_provision,
+       CASE WHEN expected_loss = 0 THEN NULL ELSE CAST(total_provision AS DOUBLE) / expected_loss END AS coverage,
+       GREATEST(expected_loss - CAST(total_provision AS DOUBLE), 0.0) AS shortfall
+FROM g""",
+)
