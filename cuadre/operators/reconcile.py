@@ -131,6 +131,8 @@ def reconcile(
         F.lit(True).alias(RIGHT_MARK),
     )
     pairs = [(f"__lk{i}", f"__rk{i}") for i in range(len(keys))]
+    if rhs.isStreaming and not lhs.isStreaming:
+        lhs = partitioned_static_side(lhs, [lk for lk, _ in pairs], null_safe)
     if hot_key_rows and not (lhs.isStreaming or rhs.isStreaming):
         joined = match_with_hot_keys(lhs, rhs, pairs, null_safe, how, hot_key_rows)
     else:
@@ -200,6 +202,22 @@ def enrich(
     return joined.drop("__lookup_key")
 
 
+def partitioned_static_side(df: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    """The static side of a stream-static join, hash-partitioned by its join keys and persisted.
+
+    Every micro-batch re-plans the join; with the static rows already
+    partitioned the way the join needs them (the same key expressions and the
+    session's shuffle partition count), only the micro-batch's own rows are
+    shuffled, instead of the whole static table on every batch.
+    """
+    if null_safe:
+        exprs = [e for k in keys for e in (F.coalesce(F.col(k), F.lit(0).cast(dict(df.dtypes)[k])), F.col(k).isNull())]
+    else:
+        exprs = [F.col(k) for k in keys]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *exprs).persist()
+
+
 def _key_counts(lhs: DataFrame, rhs: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows per key on each side, from one aggregation over both sides' keys.
 
