@@ -189,10 +189,15 @@ def mismatched_only(report: DataFrame, dimension: str) -> DataFrame:
     return report.where(col("mismatch")).select(col(dimension), col("num_loans")).orderBy(*ordered)
 
 
-def detail_report(df: DataFrame, columns: Sequence[str] = DETAIL_COLUMNS) -> DataFrame:
-    """The detail columns that exist in ``df``, in report order."""
+def detail_report(df: DataFrame, columns: Sequence[str] = DETAIL_COLUMNS, ordered: bool = False) -> DataFrame:
+    """The detail columns that exist in ``df``, in report order.
+
+    With ``ordered`` the rows are sorted by loan and customer number (a
+    range-partitioned distributed sort), for readers who page through the file.
+    """
     present = {c.lower() for c in df.columns}
-    return df.select(*[col(c) for c in columns if c.lower() in present])
+    out = df.select(*[col(c) for c in columns if c.lower() in present])
+    return out.orderBy(F.asc_nulls_last("LoanID"), F.asc_nulls_last("ClienteID")) if ordered else out
 
 
 def issue_rates(df: DataFrame, dimension: str) -> DataFrame:
