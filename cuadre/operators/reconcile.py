@@ -14,6 +14,7 @@ it stays an equi-join rather than a nested loop.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
@@ -83,43 +84,34 @@ def _check_how(how: str) -> None:
         raise ValueError("how must be 'full', 'right' or 'left'")
 
 
-def reconcile(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str] = MATCH_KEYS,
-    left_amount: str = APPROVED,
-    right_amount: str = BALANCE,
-    tolerance: Decimal | float = DEFAULT_TOLERANCE,
-    suffixes: tuple[str, str] = MATCH_SUFFIXES,
-    null_safe: bool = True,
-    how: str = "full",
-    hot_key_rows: int | None = None,
-) -> DataFrame:
-    """Full outer match of two feeds on ``keys`` with an amount comparison.
+@dataclass
+class _Sides:
+    """Both feeds with renamed columns, ready to join, and how to name the output."""
 
-    Output columns: the keys (taken from whichever side has them), the left
-    feed's other columns, the right feed's other columns (names present on both
-    sides get ``suffixes``), then ``difference``, ``abs_difference``,
-    ``mismatch`` and ``_merge`` ('both', 'left_only' or 'right_only').
+    lhs: DataFrame
+    rhs: DataFrame
+    pairs: list[tuple[str, str]]
+    keys: list[str]
+    left_cols: list[str]
+    right_cols: list[str]
+    left_amount: str
+    right_amount: str
 
-    Repeated keys multiply rows, as a join does; nothing is deduplicated.
-    ``how="right"`` keeps only rows that have a right-side row ('both' and
-    'right_only'); it is the form a stream of right-side rows can use against
-    a static left feed.
 
-    With ``hot_key_rows``, key groups holding at least that many rows on either
-    side are matched apart (see :func:`match_with_hot_keys`), so no single task
-    receives such a group; the result is the same.
-    """
-    if how not in ("full", "right"):
-        raise ValueError("how must be 'full' or 'right'")
+def _prepare(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_amount: str,
+    right_amount: str,
+    suffixes: tuple[str, str],
+) -> _Sides:
     keys = list(keys)
     key_set = {k.lower() for k in keys}
     left_rest = [c for c in left.columns if c.lower() not in key_set]
     right_rest = [c for c in right.columns if c.lower() not in key_set]
     left_names = _renames(left_rest, right_rest, suffixes[0])
     right_names = _renames(right_rest, left_rest, suffixes[1])
-
     lhs = left.select(
         *[col(k).alias(f"__lk{i}") for i, k in enumerate(keys)],
         *[col(c).alias(left_names[c]) for c in left_rest],
@@ -130,32 +122,96 @@ def reconcile(
         *[col(c).alias(right_names[c]) for c in right_rest],
         F.lit(True).alias(RIGHT_MARK),
     )
-    pairs = [(f"__lk{i}", f"__rk{i}") for i in range(len(keys))]
-    if rhs.isStreaming and not lhs.isStreaming:
-        lhs = partitioned_static_side(lhs, [lk for lk, _ in pairs], null_safe)
-    if hot_key_rows and not (lhs.isStreaming or rhs.isStreaming):
-        joined = match_with_hot_keys(lhs, rhs, pairs, null_safe, how, hot_key_rows)
-    else:
-        joined = lhs.join(rhs, key_match(lhs, rhs, pairs, null_safe), how)
+    return _Sides(
+        lhs=lhs,
+        rhs=rhs,
+        pairs=[(f"__lk{i}", f"__rk{i}") for i in range(len(keys))],
+        keys=keys,
+        left_cols=[left_names[c] for c in left_rest],
+        right_cols=[right_names[c] for c in right_rest],
+        left_amount=left_names.get(left_amount, left_amount),
+        right_amount=right_names.get(right_amount, right_amount),
+    )
 
+
+def _finish(joined: DataFrame, sides: _Sides, tolerance: Decimal | float) -> DataFrame:
     in_left = F.coalesce(col(LEFT_MARK), F.lit(False))
     in_right = F.coalesce(col(RIGHT_MARK), F.lit(False))
     merged = joined.select(
-        *[F.coalesce(col(lk), col(rk)).alias(k) for (lk, rk), k in zip(pairs, keys)],
-        *[col(left_names[c]) for c in left_rest],
-        *[col(right_names[c]) for c in right_rest],
+        *[F.coalesce(col(lk), col(rk)).alias(k) for (lk, rk), k in zip(sides.pairs, sides.keys)],
+        *[col(c) for c in sides.left_cols],
+        *[col(c) for c in sides.right_cols],
         F.when(in_left & in_right, F.lit("both"))
         .when(in_left, F.lit("left_only"))
         .otherwise(F.lit("right_only"))
         .alias("_merge"),
     )
-    with_flags = add_mismatch(
-        merged, left_names.get(left_amount, left_amount), right_names.get(right_amount, right_amount), tolerance
-    )
+    with_flags = add_mismatch(merged, sides.left_amount, sides.right_amount, tolerance)
     ordered = [c for c in with_flags.columns if c != "_merge"] + ["_merge"]
     return with_flags.select(*[col(c) for c in ordered])
 
 
+def reconcile(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str] = MATCH_KEYS,
+    left_amount: str = APPROVED,
+    right_amount: str = BALANCE,
+    tolerance: Decimal | float = DEFAULT_TOLERANCE,
+    suffixes: tuple[str, str] = MATCH_SUFFIXES,
+    null_safe: bool = True,
+    how: str = "full",
+    hot_key_rows: int | None = None,
+) -> DataFrame:
+    """Full outer match of two feeds on ``keys`` with an amount comparison.
+
+    Output columns: the keys (taken from whichever side has them), the left
+    feed's other columns, the right feed's other columns (names present on both
+    sides get ``suffixes``), then ``difference``, ``abs_difference``,
+    ``mismatch`` and ``_merge`` ('both', 'left_only' or 'right_only').
+
+    Repeated keys multiply rows, as a join does; nothing is deduplicated.
+    ``how="right"`` (or ``"left"``) keeps only rows that have a right-side (or
+    left-side) row.
+
+    With ``hot_key_rows``, key groups holding at least that many rows on either
+    side are matched apart (see :func:`match_with_hot_keys`), so no single task
+    receives such a group; the result is the same.
+    """
+    _check_how(how)
+    sides = _prepare(left, right, keys, left_amount, right_amount, suffixes)
+    lhs, rhs, pairs = sides.lhs, sides.rhs, sides.pairs
+    if hot_key_rows and not (lhs.isStreaming or rhs.isStreaming):
+        joined = match_with_hot_keys(lhs, rhs, pairs, null_safe, how, hot_key_rows)
+    else:
+        joined = lhs.join(rhs, key_match(lhs, rhs, pairs, null_safe), how)
+    return _finish(joined, sides, tolerance)
+
+
+def reconcile_stream(
+    static_left: DataFrame,
+    stream_right: DataFrame,
+    keys: Sequence[str] = MATCH_KEYS,
+    left_amount: str = APPROVED,
+    right_amount: str = BALANCE,
+    tolerance: Decimal | float = DEFAULT_TOLERANCE,
+    suffixes: tuple[str, str] = MATCH_SUFFIXES,
+    null_safe: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Match a stream of right-side rows against a static left feed.
+
+    Each streamed row pairs with every static row of equal keys or stays alone
+    as 'right_only'; the columns equal :func:`reconcile`'s. Returns the
+    reconciled stream and the persisted static side (see
+    :func:`partitioned_static_side`), which the caller unpersists once the
+    streaming query has stopped.
+    """
+    sides = _prepare(static_left, stream_right, keys, left_amount, right_amount, suffixes)
+    lhs = partitioned_static_side(sides.lhs, [lk for lk, _ in sides.pairs], null_safe)
+    joined = lhs.join(sides.rhs, key_match(lhs, sides.rhs, sides.pairs, null_safe), "right")
+    return _finish(joined, sides, tolerance), lhs
+
+
 def enrich(
     df: DataFrame,
     lookup: DataFrame,

@@ -47,8 +47,9 @@ def ledger_reconciliation(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Reconcile landed ledger rows against the originations; append results to a file sink."""
-    stream = reconcile_ledger_stream(ledger_stream(spark, landing_dir, max_files_per_trigger), originations, tolerance)
+    stream, static = reconcile_ledger_stream(ledger_stream(spark, landing_dir, max_files_per_trigger), originations, tolerance)
     run_to_files(stream, f"{work_dir}/sink", f"{work_dir}/checkpoint").awaitTermination()
+    static.unpersist()
     return _files(spark, f"{work_dir}/sink")
 
 
@@ -67,7 +68,7 @@ def ledger_reconciliation_stop_and_resume(
     checkpoint and sink and runs until the landed files are consumed. The
     file sink's commit log makes each output row appear exactly once.
     """
-    stream = reconcile_ledger_stream(ledger_stream(spark, landing_dir, 1), originations, tolerance)
+    stream, static = reconcile_ledger_stream(ledger_stream(spark, landing_dir, 1), originations, tolerance)
     first = run_to_files(stream, f"{work_dir}/sink", f"{work_dir}/checkpoint", available_now=False)
     deadline = time.monotonic() + wait_seconds
     while time.monotonic() < deadline:
@@ -76,6 +77,7 @@ def ledger_reconciliation_stop_and_resume(
             break
         first.awaitTermination(0.2)
     first.stop()
+    static.unpersist()
     return ledger_reconciliation(spark, landing_dir, originations, work_dir, tolerance)
 
 
@@ -87,9 +89,10 @@ def mismatch_counts_stream(
     tolerance: Decimal = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Per-centre running counts; every micro-batch publishes the updated counts."""
-    reconciled = reconcile_ledger_stream(ledger_stream(spark, landing_dir), originations, tolerance)
+    reconciled, static = reconcile_ledger_stream(ledger_stream(spark, landing_dir), originations, tolerance)
     counts = mismatch_counts_by_center(reconciled)
     run_batches(counts, per_batch_folder(f"{work_dir}/counts"), f"{work_dir}/checkpoint", "complete").awaitTermination()
+    static.unpersist()
     return latest_batch(spark, f"{work_dir}/counts").select(
         "CentroCosto",
         "num_rows",

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cuadre.config import DEFAULT_TOLERANCE
 from cuadre.functions.columns import col, money_sum, money_sum_or_zero, utc_date, utc_day_start
 from cuadre.operators.history import late_rows
-from cuadre.operators.reconcile import reconcile
+from cuadre.operators.reconcile import reconcile_stream
 from cuadre.sources.schemas import LEDGER_SCHEMA
 
 
@@ -40,14 +40,16 @@ def ledger_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 def reconcile_ledger_stream(
     ledger: DataFrame, originations: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Each streamed ledger row matched with the static originations.
 
     A stream-static right outer join: every ledger row pairs with all
     origination rows of equal (LoanID, ClienteID), null equal to null, or stays
     alone as 'right_only'. The columns equal the batch reconciliation's.
+    Returns the stream and the persisted static side, to unpersist once the
+    query has stopped.
     """
-    return reconcile(originations, ledger, tolerance=tolerance, how="right")
+    return reconcile_stream(originations, ledger, tolerance=tolerance)
 
 
 def run_to_files(df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
