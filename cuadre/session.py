@@ -39,28 +39,23 @@ def build_session(
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
-    spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    return spark
+    return builder.getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, checkpoints and default outputs.
 
-    Raises when the session has none, rather than falling back to a local
-    temporary folder that other machines of a cluster cannot see.
+    It is the session's ``spark.checkpoint.dir``. When that is unset, a
+    ``cuadre-work`` folder under the session's warehouse directory is used:
+    the warehouse holds the catalog's tables, so it is on storage the whole
+    cluster reaches. A machine-local temporary folder is never used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         active = spark.sparkContext.getCheckpointDir()
         root = active.rsplit("/", 1)[0] if active else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cuadre-work"
     return root.rstrip("/")
 
 
