@@ -79,7 +79,8 @@ class CurrentStateTable:
     version, folds the arrivals in with :func:`merge_latest` and writes the
     next version. A stop before the marker leaves the version uncommitted, and
     the rerun writes it again; merging a batch a second time gives the same
-    rows, as the merge is idempotent.
+    rows, as the merge is idempotent. One job writes a table at a time; the
+    object tracks the version it committed last.
     """
 
     def __init__(
@@ -95,13 +96,18 @@ class CurrentStateTable:
         self.keys = list(keys)
         self.order = list(order)
         self.drop_null_keys = drop_null_keys
+        self._known: int | None = None
 
     def latest_version(self) -> int | None:
+        """The newest committed version; read from the commit markers once, then tracked."""
+        if self._known is not None:
+            return self._known
         try:
             commits = self.spark.read.parquet(f"{self.path}/_commits")
         except AnalysisException:
             return None
-        return commits.agg(F.max("version")).first()[0]
+        self._known = commits.agg(F.max("version")).first()[0]
+        return self._known
 
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
@@ -119,4 +125,5 @@ class CurrentStateTable:
         merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         marker = self.spark.createDataFrame([(version, batch_id)], "version int, batch string")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/n={version}")
+        self._known = version
         return version
