@@ -28,9 +28,12 @@ from cuadre.operators.risk import add_anomaly, add_pd_bucket, add_risk_score, no
 from cuadre.sources.feeds import read_feeds
 
 
-def reconciled(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
+def reconciled(
+    spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE, hot_key_rows: int | None = HOT_KEY_ROWS
+) -> DataFrame:
+    """Originations matched with the ledger (hot key groups split above ``hot_key_rows``)."""
     originations, ledger, _ = read_feeds(spark, data_dir)
-    return reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS)
+    return reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=hot_key_rows)
 
 
 def enrich_reconciled(rows: DataFrame, risk: DataFrame) -> DataFrame:
@@ -44,9 +47,14 @@ def enriched(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TO
 
 
 def enriched_from(
-    originations: DataFrame, ledger: DataFrame, risk: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE
+    originations: DataFrame,
+    ledger: DataFrame,
+    risk: DataFrame,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
-    return enrich_reconciled(reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS), risk)
+    """Reconciled rows with risk parameters attached."""
+    return enrich_reconciled(reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=hot_key_rows), risk)
 
 
 def scored(rows: DataFrame) -> DataFrame:

@@ -83,3 +83,14 @@ def test_higher_tolerance_never_adds_mismatches(spark, orig, led):
     low = {i for i, r in enumerate(reconcile(o, lg, tolerance=Decimal("100")).orderBy("LoanID", "ClienteID", "difference").collect()) if r.mismatch}
     high = {i for i, r in enumerate(reconcile(o, lg, tolerance=Decimal("1000")).orderBy("LoanID", "ClienteID", "difference").collect()) if r.mismatch}
     assert high <= low
+
+
+def test_split_hot_keys_give_the_same_enriched_rows(spark, odd_dir):
+    from cuadre.plans.core import enriched_from
+    from cuadre.sources.feeds import read_feeds
+
+    feeds = read_feeds(spark, odd_dir)
+    plain = enriched_from(*feeds, hot_key_rows=None).collect()
+    # The odd tables hold null-loan groups of up to a few dozen rows per customer.
+    split = enriched_from(*feeds, hot_key_rows=3).collect()
+    assert rows_of(plain) == rows_of(split)
