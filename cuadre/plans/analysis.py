@@ -18,7 +18,7 @@ from cuadre.functions.text import canonical_code, canonical_name
 from cuadre.operators.quantiles import approx_quantiles, exact_quantiles
 from cuadre.operators.reports import kpis_by
 from cuadre.plans.core import ENRICHED_SQL, FLAGGED_SQL, RECONCILED_SQL, enriched, exact_quantile_sql, flagged, reconciled, with_sql
-from cuadre.sources.feeds import feed_path, read_feed
+from cuadre.sources.feeds import feed_path, read_feed, read_feeds
 from cuadre.sources.schemas import FEED_SCHEMAS
 
 # Risk segment codes the origination system is meant to use.
@@ -449,3 +449,92 @@ SELECT CentroCosto, num_rows, num_complete, expected_loss, total_provision,
        GREATEST(expected_loss - CAST(total_provision AS DOUBLE), 0.0) AS shortfall
 FROM g""",
 )
+
+
+def latest_risk_per_loan(risk: DataFrame, originations: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One risk row per loan known to originations or the ledger: the latest run.
+
+    The winner is the greatest (extracted_at, PD, LGD, EAD, Provision), a
+    grouped maximum with map-side combine; NaN PD and LGD become null after
+    the pick.
+    """
+    from cuadre.operators.history import latest_per_key
+    from cuadre.operators.risk import normalize_nan
+
+    known = originations.select("LoanID").unionByName(ledger.select("LoanID")).where(col("LoanID").isNotNull()).distinct()
+    kept = risk.join(known, "LoanID", "left_semi")
+    return normalize_nan(latest_per_key(kept, ["LoanID"], ["extracted_at", "PD", "LGD", "EAD", "Provision"]))
+
+
+def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio risk KPIs over each known loan's latest risk run, as one row.
+
+    ``num_loans`` loans with a risk row; ``total_ead`` and ``total_provision``
+    exact sums; ``expected_loss`` the sum of PD * LGD * EAD over rows with all
+    three (doubles per row, summed as decimals); ``coverage`` provision over
+    expected loss (null when 0); ``ead_weighted_pd`` the EAD-weighted mean PD
+    over rows with both; ``high_risk_ead_share`` the share of EAD whose PD lies
+    in the top bucket (above 0.07 up to 1).
+    """
+    originations, ledger, risk = read_feeds(spark, data_dir)
+    rows = latest_risk_per_loan(risk, originations, ledger)
+    ead = col("EAD").cast("double")
+    complete = col("PD").isNotNull() & col("LGD").isNotNull() & col("EAD").isNotNull()
+    product = (col("PD") * col("LGD") * ead).cast("decimal(38,10)")
+    weighted = (col("PD") * ead).cast("decimal(38,10)")
+    high = (col("PD") > 0.07) & (col("PD") <= 1.0)
+    agg = rows.agg(
+        F.count(F.lit(1)).alias("num_loans"),
+        money_sum_or_zero(col("EAD")).alias("total_ead"),
+        F.coalesce(F.sum(F.when(complete, product)), F.lit(0)).cast("double").alias("expected_loss"),
+        money_sum_or_zero(col("Provision")).alias("total_provision"),
+        F.sum(F.when(col("PD").isNotNull() & col("EAD").isNotNull(), weighted)).alias("__pd_ead"),
+        F.sum(F.when(col("PD").isNotNull(), col("EAD"))).alias("__ead_with_pd"),
+        F.sum(F.when(high, col("EAD"))).alias("__high_ead"),
+    )
+    total = F.col("total_ead").cast("double")
+    return agg.select(
+        "num_loans",
+        "total_ead",
+        "expected_loss",
+        "total_provision",
+        F.when(F.col("expected_loss") == 0, F.lit(None).cast("double"))
+        .otherwise(F.col("total_provision").cast("double") / F.col("expected_loss"))
+        .alias("coverage"),
+        F.when(F.coalesce(F.col("__ead_with_pd"), F.lit(0)) == 0, F.lit(None).cast("double"))
+        .otherwise(F.col("__pd_ead").cast("double") / F.col("__ead_with_pd").cast("double"))
+        .alias("ead_weighted_pd"),
+        F.when(total == 0, F.lit(None).cast("double"))
+        .otherwise(F.coalesce(F.col("__high_ead"), F.lit(0)).cast("double") / total)
+        .alias("high_risk_ead_share"),
+    )
+
+
+RISK_KPIS_SQL = """
+WITH known AS (SELECT LoanID FROM loan_originations WHERE LoanID IS NOT NULL
+               UNION SELECT LoanID FROM ledger_balances WHERE LoanID IS NOT NULL),
+ranked AS (
+  SELECT k.*, ROW_NUMBER() OVER (PARTITION BY k.LoanID ORDER BY k.extracted_at DESC, k.PD DESC NULLS LAST,
+                                  k.LGD DESC NULLS LAST, k.EAD DESC NULLS LAST, k.Provision DESC NULLS LAST) AS rn
+  FROM risk_parameters k WHERE k.LoanID IN (SELECT LoanID FROM known)),
+latest AS (
+  SELECT LoanID, CASE WHEN isnan(PD) THEN NULL ELSE PD END AS PD, CASE WHEN isnan(LGD) THEN NULL ELSE LGD END AS LGD,
+         EAD, Provision FROM ranked WHERE rn = 1),
+g AS (
+  SELECT COUNT(*) AS num_loans,
+         CAST(COALESCE(SUM(EAD), 0) AS DECIMAL(38,2)) AS total_ead,
+         CAST(COALESCE(SUM(CAST(PD * LGD * CAST(EAD AS DOUBLE) AS DECIMAL(38,10)))
+                       FILTER (WHERE PD IS NOT NULL AND LGD IS NOT NULL AND EAD IS NOT NULL), 0) AS DOUBLE) AS expected_loss,
+         CAST(COALESCE(SUM(Provision), 0) AS DECIMAL(38,2)) AS total_provision,
+         SUM(CAST(PD * CAST(EAD AS DOUBLE) AS DECIMAL(38,10))) FILTER (WHERE PD IS NOT NULL AND EAD IS NOT NULL) AS pd_ead,
+         SUM(EAD) FILTER (WHERE PD IS NOT NULL) AS ead_with_pd,
+         SUM(EAD) FILTER (WHERE PD > 0.07 AND PD <= 1.0) AS high_ead
+  FROM latest)
+SELECT num_loans, total_ead, expected_loss, total_provision,
+       CASE WHEN expected_loss = 0 THEN NULL ELSE CAST(total_provision AS DOUBLE) / expected_loss END AS coverage,
+       CASE WHEN COALESCE(ead_with_pd, 0) = 0 THEN NULL ELSE CAST(pd_ead AS DOUBLE) / CAST(ead_with_pd AS DOUBLE) END
+         AS ead_weighted_pd,
+       CASE WHEN CAST(total_ead AS DOUBLE) = 0 THEN NULL
+            ELSE CAST(COALESCE(high_ead, 0) AS DOUBLE) / CAST(total_ead AS DOUBLE) END AS high_risk_ead_share
+FROM g
+"""
