@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cuadre.config import DEFAULT_TOLERANCE, HOT_KEY_ROWS, LEDGER, RISK
 from cuadre.functions.columns import before_utc_midnight, col, decimal_lit, money_sum, ratio
-from cuadre.operators.reconcile import reconcile
+from cuadre.operators.reconcile import enrich, reconcile
 from cuadre.plans.core import ENRICHED_SQL, RECONCILED_SQL, enriched, reconciled, with_sql
 from cuadre.sources.feeds import feed_path, read_feed, read_feeds
 from cuadre.sources.schemas import FEED_SCHEMAS
@@ -252,12 +252,13 @@ def risk_coverage_by_segment(spark: SparkSession, data_dir: str, tolerance: Deci
     """Share of reconciled rows per segment whose loan has risk data, before fan-out.
 
     The risk feed is reduced to one row per loan with its row count before the
-    join, so enrichment's multiplication never happens here.
+    join, so enrichment's multiplication never happens here; the lookup join
+    spreads null-loan rows over several tasks.
     """
     originations, ledger, risk = read_feeds(spark, data_dir)
     rows = reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS)
-    per_loan = risk.groupBy(col("LoanID").alias("__loan")).agg(F.count(F.lit(1)).alias("__risk_rows"))
-    joined = rows.join(per_loan, rows["LoanID"] == per_loan["__loan"], "left")
+    per_loan = risk.groupBy("LoanID").agg(F.count(F.lit(1)).alias("__risk_rows"))
+    joined = enrich(rows, per_loan, key="LoanID", always_suffix=())
     return (
         joined.groupBy("RiesgoAsignado")
         .agg(

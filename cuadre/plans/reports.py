@@ -27,6 +27,7 @@ from cuadre.operators.reports import (
     portfolio_kpis as kpi_record,
     summary_metrics as summary_report,
 )
+from cuadre.operators.reconcile import enrich
 from cuadre.operators.risk import add_anomaly, anomaly_threshold as threshold_of
 from cuadre.plans.core import (
     DETAIL_SELECT_SQL,
@@ -232,25 +233,24 @@ def dq_outlier_report(
 
     ``any_quality_issue`` keeps covering only the seven original checks.
     Duplicate loans are found by counting rows per loan (map-side combined) and
-    joining the repeated loan numbers back, so no loan's rows are gathered in
-    one task.
+    joining the repeated loan numbers back with the null-key-spreading lookup
+    join, so neither a repeated loan nor the null-loan rows gather in one task.
     """
     rows = add_anomaly(enriched(spark, data_dir, tolerance), quantile=quantile)
     repeated = (
         rows.where(col("LoanID").isNotNull())
-        .groupBy(col("LoanID").alias("__dup"))
+        .groupBy("LoanID")
         .count()
         .where(F.col("count") > 1)
-        .select("__dup")
+        .select("LoanID", F.lit(True).alias("__repeated"))
     )
-    marked = rows.join(repeated, rows["LoanID"] == repeated["__dup"], "left")
-    checked = quality_flags(marked)
+    checked = quality_flags(enrich(rows, repeated, key="LoanID", always_suffix=()))
     return checked.select(
         "LoanID",
         *ENRICHED_CHECKS,
         "any_quality_issue",
         flag(col("anomaly")).alias("outlier_abs_difference"),
-        F.col("__dup").isNotNull().alias("duplicate_loan_id"),
+        flag(col("__repeated")).alias("duplicate_loan_id"),
     )
 
 
