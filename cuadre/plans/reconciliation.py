@@ -106,9 +106,9 @@ def unbooked_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         disbursed["__k_ClienteID"]
     )
     unbooked = ledger.join(disbursed, cond, "left_anti")
-    known = originations.where(col("LoanID").isNotNull()).select(col("LoanID").alias("__known")).distinct()
-    out = unbooked.join(known, unbooked["LoanID"] == known["__known"], "left")
-    return out.select(*[col(c) for c in ledger.columns], F.col("__known").isNotNull().alias("loan_known"))
+    known = originations.where(col("LoanID").isNotNull()).select("LoanID").distinct().withColumn("__known", F.lit(True))
+    out = enrich(unbooked, known, key="LoanID", always_suffix=())
+    return out.select(*[col(c) for c in ledger.columns], F.coalesce(F.col("__known"), F.lit(False)).alias("loan_known"))
 
 
 UNBOOKED_LEDGER_ROWS_SQL = """
