@@ -88,3 +88,21 @@ def test_daily_extract_kpis(spark, landing, scratch):
     first = got[dt.date(2026, 12, 1)]
     assert (first.num_rows, first.num_loans, first.num_null_balance) == (5, 3, 1)
     assert first.total_balance == D("9824.13")
+
+
+def test_watermark_closes_windows_and_drops_late_rows(spark, landing, scratch):
+    path, ledger = landing
+    # A made-up re-sent row for 1 December lands after all other days.
+    late = spark.createDataFrame(
+        [(9, 90, dt.date(2026, 11, 30), D("1.00"), "Norte", dt.datetime(2026, 12, 1, 5, 0))], LEDGER_SCHEMA
+    )
+    late.coalesce(1).write.parquet(f"{scratch}/landing/slice-999")
+    got = jobs.windowed_counts_stream(spark, path, f"{scratch}/windows", allowed_delay="2 days").collect()
+    by_window = {}
+    for r in got:
+        by_window[r.window_start.date()] = by_window.get(r.window_start.date(), 0) + r.num_rows
+    # Newest arrival 6 December 04:00, so the watermark stands at 4 December 04:00:
+    # windows ending by then are final, later ones stay open.
+    assert by_window == {dt.date(2026, 12, 1): 5, dt.date(2026, 12, 2): 5, dt.date(2026, 12, 3): 5}
+    per_day = {(r.window_start.date(), r.accounting_date): r.num_rows for r in got}
+    assert per_day[(dt.date(2026, 12, 1), dt.date(2026, 11, 30))] == 3
