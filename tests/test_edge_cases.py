@@ -136,3 +136,40 @@ def test_raising_tolerance_never_adds_mismatches(spark):
     feeds = edge_feeds(spark)
     counts = [enriched_from(*feeds, tolerance=D(t)).where("mismatch").count() for t in ("0", "500", "1000", "5000")]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_kpis_and_detail_without_anomaly_column(spark):
+    from cuadre.operators.reports import detail_report
+    from cuadre.operators.quality import quality_flags
+    from cuadre.plans.core import scored
+
+    rows = quality_flags(scored(enriched_from(*edge_feeds(spark))))
+    assert portfolio_kpis(rows).first().num_anomalies == 0
+    assert "anomaly" not in detail_report(rows).columns
+    assert len(detail_report(rows).columns) == 18
+
+
+def test_shared_non_key_column_gets_both_suffixes(spark):
+    from cuadre.operators.reconcile import reconcile
+
+    originations, ledger, _ = edge_feeds(spark)
+    left = originations.withColumnRenamed("FechaDesembolso", "Fecha")
+    cols = reconcile(left, ledger).columns
+    assert "Fecha_orig" in cols and "Fecha_cont" in cols and "Fecha" not in cols
+
+
+def test_customer_number_in_risk_feed_is_suffixed(spark):
+    from cuadre.operators.reconcile import enrich, reconcile
+
+    originations, ledger, risk = edge_feeds(spark)
+    with_customer = risk.withColumn("ClienteID", risk.LoanID * 10)
+    cols = enrich(reconcile(originations, ledger), with_customer).columns
+    assert cols.count("ClienteID") == 1 and "ClienteID_risk" in cols and "extracted_at_risk" in cols
+
+
+def test_grouped_reports_sort_by_dimension_nulls_last_then_flag(rows):
+    from cuadre.operators.reports import concentration
+
+    got = [(r.CentroCosto, r.mismatch) for r in concentration(rows, "CentroCosto").collect()]
+    assert got == [("León", True), ("Norte", False), ("Norte", True), ("Sur", False), ("Sur", True),
+                   (None, False), (None, True)]
