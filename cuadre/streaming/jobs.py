@@ -101,17 +101,21 @@ def mismatch_counts_stream(
     )
 
 
-def daily_extract_kpis_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def daily_extract_kpis_stream(
+    spark: SparkSession, landing_dir: str, work_dir: str, state_retention: str | None = None
+) -> DataFrame:
     """Per UTC arrival day: rows, distinct loans, rows without balance and balance total.
 
     Two stateful queries share the landing folder: one keeps the additive
-    totals per day, the other the distinct (day, loan) pairs. Every row counts
-    however late it lands, so no watermark drops state.
+    totals per day, the other the distinct (day, loan) pairs. By default every
+    row counts however late it lands, so no watermark drops state; see
+    :func:`cuadre.streaming.ledger.arrival_day_loans` for ``state_retention``.
     """
     ledger = ledger_stream(spark, landing_dir)
     run_batches(arrival_day_totals(ledger), per_batch_folder(f"{work_dir}/totals"), f"{work_dir}/checkpoint-totals", "complete").awaitTermination()
     ledger = ledger_stream(spark, landing_dir)
-    run_batches(arrival_day_loans(ledger), per_batch_folder(f"{work_dir}/loans"), f"{work_dir}/checkpoint-loans", "complete").awaitTermination()
+    loans = arrival_day_loans(ledger, state_retention)
+    run_batches(loans, per_batch_folder(f"{work_dir}/loans"), f"{work_dir}/checkpoint-loans", "complete").awaitTermination()
     return daily_extract_kpis(latest_batch(spark, f"{work_dir}/totals"), latest_batch(spark, f"{work_dir}/loans"))
 
 

@@ -110,16 +110,22 @@ def arrival_day_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def arrival_day_loans(ledger: DataFrame) -> DataFrame:
-    """Per UTC arrival day: distinct non-null loans, by de-duplicating (day, loan) in state."""
+def arrival_day_loans(ledger: DataFrame, state_retention: str | None = None) -> DataFrame:
+    """Per UTC arrival day: distinct non-null loans, by de-duplicating (day, loan) in state.
+
+    By default every (day, loan) pair stays in the state, so rows count however
+    late they land and the state grows with the stream. With
+    ``state_retention`` (for example ``"3 days"``) pairs are forgotten once the
+    newest arrival is that far ahead, which bounds the state; rows landing more
+    than ``state_retention`` behind the newest arrival are then not counted.
+    """
     day = utc_date(col("extracted_at"))
-    return (
-        ledger.where(col("LoanID").isNotNull())
-        .select(day.alias("day"), col("LoanID"))
-        .dropDuplicates(["day", "LoanID"])
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("num_loans"))
-    )
+    loans = ledger.where(col("LoanID").isNotNull()).select(col("extracted_at"), day.alias("day"), col("LoanID"))
+    if state_retention:
+        unique = loans.withWatermark("extracted_at", state_retention).dropDuplicatesWithinWatermark(["day", "LoanID"])
+    else:
+        unique = loans.dropDuplicates(["day", "LoanID"])
+    return unique.groupBy("day").agg(F.count(F.lit(1)).alias("num_loans"))
 
 
 def daily_extract_kpis(totals: DataFrame, loans: DataFrame) -> DataFrame:

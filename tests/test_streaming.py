@@ -106,3 +106,10 @@ def test_watermark_closes_windows_and_drops_late_rows(spark, landing, scratch):
     assert by_window == {dt.date(2026, 12, 1): 5, dt.date(2026, 12, 2): 5, dt.date(2026, 12, 3): 5}
     per_day = {(r.window_start.date(), r.accounting_date): r.num_rows for r in got}
     assert per_day[(dt.date(2026, 12, 1), dt.date(2026, 11, 30))] == 3
+
+
+def test_bounded_state_counts_in_order_arrivals_exactly(spark, landing, scratch):
+    path, _ = landing
+    exact = jobs.daily_extract_kpis_stream(spark, path, f"{scratch}/exact").collect()
+    bounded = jobs.daily_extract_kpis_stream(spark, path, f"{scratch}/bounded", state_retention="2 days").collect()
+    assert rows_of(exact) == rows_of(bounded)
