@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cuadre.config import DEFAULT_TOLERANCE, HOT_KEY_ROWS, LEDGER, RISK
 from cuadre.functions.columns import before_utc_midnight, col, decimal_lit, money_sum, ratio
+from cuadre.operators.quantiles import _null_safe_join
 from cuadre.operators.reconcile import enrich, reconcile
 from cuadre.plans.core import ENRICHED_SQL, RECONCILED_SQL, enriched, reconciled, with_sql
 from cuadre.sources.feeds import feed_path, read_feed, read_feeds
@@ -385,3 +386,115 @@ FROM ledger_balances
 WHERE Fecha IS NOT NULL
   AND extracted_at > CAST(Fecha AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 30 DAY
 """
+
+
+def _first_alone_mismatch(df: DataFrame, amount: str, tolerance: Decimal, name: str) -> DataFrame:
+    """Per (LoanID, ClienteID): earliest arrival of a row whose amount alone exceeds the tolerance."""
+    over = F.abs(F.coalesce(col(amount), F.lit(0).cast(dict(df.dtypes)[amount]))) > decimal_lit(tolerance)
+    return df.where(over).groupBy("LoanID", "ClienteID").agg(F.min("extracted_at").alias(name))
+
+
+def mismatch_aging(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = dt.date(2027, 1, 8),
+    days: int = 14,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+) -> DataFrame:
+    """How long each loan/customer pair mismatched at ``as_of`` has been mismatched.
+
+    Run dates are the ``days`` days ending at ``as_of``; the reconciliation of
+    a run date D uses the feed rows that arrived before D+1 at 00:00 UTC, as
+    the daily snapshot does. For every pair (null equal to null) mismatched on
+    ``as_of``, ``days_mismatched`` counts the consecutive run dates ending at
+    ``as_of`` on which it was mismatched, and ``first_mismatched`` is the first
+    of them.
+
+    Rows never disappear, so a few arrival times per pair decide its status at
+    any cut-off c. While only one side has arrived, the pair mismatches once a
+    row over the tolerance on its own has arrived (earliest such arrival per
+    feed). Once both sides have arrived, it mismatches once some mismatching
+    pair of rows exists, i.e. from the later arrival of the earliest such pair
+    (one reconciliation over all rows). These times come from grouped minimums
+    with map-side combine; the run dates are then evaluated per pair with array
+    expressions, without reconciling each date again.
+    """
+    originations, ledger, _ = read_feeds(spark, data_dir)
+    rows = reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS)
+    both_mismatch = col("mismatch") & (col("_merge") == "both")
+    per_pair = rows.groupBy("LoanID", "ClienteID").agg(
+        F.min("extracted_at_orig").alias("first_o"),
+        F.min("extracted_at_cont").alias("first_l"),
+        F.min(F.when(both_mismatch, F.greatest("extracted_at_orig", "extracted_at_cont"))).alias("m_pair"),
+    )
+    keys = ["LoanID", "ClienteID"]
+    per_pair = _null_safe_join(per_pair, _first_alone_mismatch(originations, "ImporteAprobado", tolerance, "m_o"), keys, "left")
+    per_pair = _null_safe_join(per_pair, _first_alone_mismatch(ledger, "SaldoContable", tolerance, "m_l"), keys, "left")
+
+    far = F.lit(dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc))
+    fo, fl = F.coalesce(col("first_o"), far), F.coalesce(col("first_l"), far)
+    mo, ml, mp = (F.coalesce(col(c), far) for c in ("m_o", "m_l", "m_pair"))
+    run_dates = [as_of - dt.timedelta(days=days - 1 - i) for i in range(days)]
+    cutoffs = F.array(
+        *[F.lit(dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)) for d in run_dates]
+    )
+
+    def mismatched_at(c):
+        only_originations = (c <= fl) & (c > mo)
+        only_ledger = (c <= fo) & (c > ml)
+        both_sides = (c > fo) & (c > fl) & (c > mp)
+        return only_originations | only_ledger | both_sides
+
+    status = F.transform(cutoffs, mismatched_at)
+    latest_first = F.reverse(F.col("__status"))
+    streak = F.coalesce(F.nullif(F.array_position(latest_first, F.lit(False)), F.lit(0)) - 1, F.lit(days)).cast("int")
+    out = per_pair.withColumn("__status", status).where(F.element_at("__status", -1))
+    return out.select(
+        "LoanID",
+        "ClienteID",
+        streak.alias("days_mismatched"),
+        F.date_sub(F.lit(as_of), streak - 1).alias("first_mismatched"),
+    )
+
+
+def mismatch_aging_sql(as_of: dt.date = dt.date(2027, 1, 8), days: int = 14) -> str:
+    """SQL of :func:`mismatch_aging` by brute force: one reconciliation per run date."""
+    first = as_of - dt.timedelta(days=days - 1)
+    return f"""
+WITH dates AS (SELECT CAST(d AS DATE) AS run_date FROM generate_series(DATE '{first}', DATE '{as_of}', INTERVAL 1 DAY) t(d)),
+rec AS (
+  SELECT dates.run_date, r.* FROM dates, LATERAL (
+    SELECT COALESCE(o.LoanID, l.LoanID) AS LoanID, COALESCE(o.ClienteID, l.ClienteID) AS ClienteID,
+           ABS(COALESCE(o.ImporteAprobado, 0) - COALESCE(l.SaldoContable, 0)) > 1000.00 AS mismatch
+    FROM (SELECT * FROM loan_originations
+          WHERE extracted_at < CAST(dates.run_date + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC') o
+    FULL OUTER JOIN (SELECT * FROM ledger_balances
+          WHERE extracted_at < CAST(dates.run_date + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC') l
+      ON o.LoanID IS NOT DISTINCT FROM l.LoanID AND o.ClienteID IS NOT DISTINCT FROM l.ClienteID) r),
+status AS (SELECT run_date, LoanID, ClienteID, BOOL_OR(mismatch) AS bad FROM rec GROUP BY ALL),
+last_good AS (
+  SELECT s.LoanID, s.ClienteID,
+         MAX(g.run_date) AS good_date
+  FROM status s
+  LEFT JOIN status g ON g.LoanID IS NOT DISTINCT FROM s.LoanID AND g.ClienteID IS NOT DISTINCT FROM s.ClienteID
+       AND NOT g.bad
+  WHERE s.run_date = DATE '{as_of}' AND s.bad
+  GROUP BY s.LoanID, s.ClienteID)
+SELECT lg.LoanID, lg.ClienteID,
+       CAST(DATE '{as_of}' - GREATEST(COALESCE(lg.good_date, DATE '{first}' - 1),
+            COALESCE((SELECT MAX(d.run_date) FROM dates d
+                      WHERE NOT EXISTS (SELECT 1 FROM status x WHERE x.run_date = d.run_date
+                                          AND x.LoanID IS NOT DISTINCT FROM lg.LoanID
+                                          AND x.ClienteID IS NOT DISTINCT FROM lg.ClienteID)), DATE '{first}' - 1))
+            AS INTEGER) AS days_mismatched,
+       CAST(GREATEST(COALESCE(lg.good_date, DATE '{first}' - 1),
+            COALESCE((SELECT MAX(d.run_date) FROM dates d
+                      WHERE NOT EXISTS (SELECT 1 FROM status x WHERE x.run_date = d.run_date
+                                          AND x.LoanID IS NOT DISTINCT FROM lg.LoanID
+                                          AND x.ClienteID IS NOT DISTINCT FROM lg.ClienteID)), DATE '{first}' - 1))
+            + 1 AS DATE) AS first_mismatched
+FROM last_good lg
+"""
+
+
+MISMATCH_AGING_SQL = mismatch_aging_sql()
