@@ -53,3 +53,13 @@ def test_scan_reads_only_needed_columns(spark, odd_dir):
 def test_top_k_per_centre_limits_before_the_shuffle(spark, odd_dir):
     plan = plan_of(ana.top_mismatches_per_center(spark, odd_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_grouped_reports_share_one_aggregation(spark, odd_dir, scratch):
+    from cuadre.plans.portfolio import run_portfolio
+    from cuadre.sources.feeds import read_feeds
+
+    run = run_portfolio(*read_feeds(spark, odd_dir), f"{scratch}/run")
+    plan = plan_of(run.reports["concentration_by_risk_segment"])
+    assert plan.count("Expand") == 1
+    assert plan.count("FileScan parquet") == 1
