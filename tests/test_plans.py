@@ -23,6 +23,10 @@ ROW_JOBS = [
     rep.concentration_by_pd_bucket,
     ana.top_mismatches_per_center,
     ana.tolerance_sweep,
+    ana.risk_kpis,
+    ana.provision_coverage_by_center,
+    rec.mismatch_aging,
+    rec.risk_coverage_by_segment,
 ]
 
 
