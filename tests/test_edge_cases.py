@@ -173,3 +173,11 @@ def test_grouped_reports_sort_by_dimension_nulls_last_then_flag(rows):
     got = [(r.CentroCosto, r.mismatch) for r in concentration(rows, "CentroCosto").collect()]
     assert got == [("León", True), ("Norte", False), ("Norte", True), ("Sur", False), ("Sur", True),
                    (None, False), (None, True)]
+
+
+def test_sql_null_semantics_leave_null_keys_unpaired(spark):
+    from cuadre.operators.reconcile import reconcile
+
+    originations, ledger, _ = edge_feeds(spark)
+    rows = reconcile(originations, ledger, null_safe=False, hot_key_rows=2).where("LoanID IS NULL").collect()
+    assert sorted(r._merge for r in rows) == ["left_only", "right_only"]
