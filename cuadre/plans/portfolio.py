@@ -184,27 +184,33 @@ def write_reports(run: PortfolioRun, output_dir: str, parallel_writes: int = 4)
     """Write the twelve reports of a run into ``output_dir``; return data rows per report."""
     run.reports["kpis"] = run.reports["kpis"].cache()
 
-    spark = run.rows.sparkSession
-
-    def write(name: str) -> int:
+    small = [name for name in REPORTS if name not in ROW_REPORTS and not name.startswith("kpis_")]
+    # Row counts of the small reports in one job; they come from cached aggregates.
+    counted = [run.reports[n].groupBy().count().select(F.lit(n).alias("report"), "count") for n in small]
+    tally = counted[0]
+    for part in counted[1:]:
+        tally = tally.unionByName(part)
+    counts = {r.report: r["count"] for r in tally.collect()}
+
+    def write(name: str) -> None:
         if name == "kpis_json":
             write_json_record(run.reports["kpis"], f"{output_dir}/kpis.json")
-            return 1
-        if name == "kpis_csv":
+        elif name == "kpis_csv":
             write_csv(run.reports["kpis"], f"{output_dir}/kpis.csv", single_file=True)
-            return 1
-        write_csv(run.reports[name], f"{output_dir}/{name}", single_file=name not in ROW_REPORTS)
-        if name in ROW_REPORTS:
-            # One row per staged enriched row; counting the staged Parquet reads only footers.
-            return run.rows.count()
-        return spark.read.option("header", True).csv(f"{output_dir}/{name}").count()
+        else:
+            write_csv(run.reports[name], f"{output_dir}/{name}", single_file=name not in ROW_REPORTS)
 
     # Row-level reports are big jobs that use the whole cluster; the aggregated
     # ones are small and latency-bound, so they are submitted concurrently.
-    counts = {name: write(name) for name in ROW_REPORTS}
-    small = [name for name in REPORTS if name not in ROW_REPORTS]
+    for name in ROW_REPORTS:
+        write(name)
+    # Both row-level reports hold one row per staged enriched row; counting the
+    # staged Parquet reads only its footers.
+    counts.update(dict.fromkeys(ROW_REPORTS, run.rows.count()))
+    rest = [name for name in REPORTS if name not in ROW_REPORTS]
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        counts.update(zip(small, pool.map(write, small)))
+        list(pool.map(write, rest))
+    counts.update({"kpis_json": 1, "kpis_csv": 1})
     run.reports["kpis"].unpersist()
     return {name: counts[name] for name in REPORTS}
 
