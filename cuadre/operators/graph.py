@@ -47,6 +47,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(e: DataFrame) -> tuple[int, int | None]:
+    """Row count and sum of row hashes; equal for equal edge sets, whatever their order."""
+    row = e.agg(F.count("*").alias("n"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component of every node that has at least one edge.
 
@@ -54,12 +60,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Returns ``node`` and ``component``, the smallest node of its component.
     """
     e = materialize(_canonical(edges), "components-edges")
+    before = _fingerprint(e)
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)), "components-edges")
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if before[0] == 0:
+            break
+        e = materialize(_small_star(_large_star(e)), "components-edges")
+        after = _fingerprint(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     members = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
