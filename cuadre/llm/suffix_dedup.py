@@ -39,6 +39,7 @@ LENGTH = 100
 GRAM, ANCHOR = 56, 12
 #: Bytes of text hashed together, and documents sampled for the splitters.
 CHUNK_BYTES, SAMPLED_DOCUMENTS = 8_000_000, 2_000
+BROADCAST_BYTES = 64_000_000
 
 SPANS = "doc_id long, spans binary, rest binary"
 _EMPTY = np.zeros((0, 2), np.int64)
@@ -295,7 +296,10 @@ def _unpack_runs(packed: bytes) -> np.ndarray:
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
-    return docs.join(F.broadcast(spans) if spans.count() <= BROADCAST_ROWS // 2 else spans, "doc_id", how)
+    """Texts with their spans; these are broadcast only below a counted number of rows and bytes."""
+    size = spans.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.length("spans")), F.lit(0)).alias("bytes")).first()
+    small = size["rows"] <= BROADCAST_ROWS // 2 and size["bytes"] <= BROADCAST_BYTES
+    return docs.join(F.broadcast(spans) if small else spans, "doc_id", how)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
