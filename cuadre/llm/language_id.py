@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,12 +130,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent.value.predict(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
+            found = [sent.value.predict(t.as_py()) for t in batch.column(1)]
+            columns = [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInPandas(predict, RESULT)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(predict, RESULT)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -163,11 +165,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model = fit_documents(documents(spark, data_dir))
     sent = spark.sparkContext.broadcast(model)
 
-    def keep(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch[[_kept(t, sent.value) for t in batch["text"]]]
+            yield batch.filter(pa.array([_kept(t.as_py(), sent.value) for t in batch.column("text")], pa.bool_()))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def _kept(text: str | None, model: LanguageModel) -> bool:

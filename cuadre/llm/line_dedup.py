@@ -137,5 +137,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Corpus stage: drop lines that an earlier document holds; documents left without text go."""
-    kept = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(BLANKS)) != ""))
-    return kept.select(*docs.columns)
+    row = F.struct(*docs.columns).alias("row")
+    kept = drop_repeated_lines(docs.select("doc_id", "text", row)).where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(BLANKS)) != ""))
+    text = F.when(F.col("row.text").isNotNull(), F.col("text")).alias("text")
+    return kept.select(*[text if c == "text" else F.col(f"row.{c}") for c in docs.columns])
