@@ -10,6 +10,7 @@ changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -59,28 +60,16 @@ def latest_per_key(
     return best.select(*[F.col(f"__best.__p{i}").alias(c) for i, c in enumerate(payload)])
 
 
-def merge_latest(
-    current: DataFrame | None,
-    arrivals: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    drop_null_keys: bool = False,
-) -> DataFrame:
-    """Upsert ``arrivals`` into ``current``: the winner per key over both."""
-    combined = arrivals if current is None else current.unionByName(arrivals)
-    return latest_per_key(combined, keys, order, drop_null_keys)
-
-
 class CurrentStateTable:
-    """A current-state table kept as committed versions in one folder.
-
-    Version ``n`` lives in ``<path>/v=<n>`` and counts only once its marker is
-    written to ``<path>/_commits``. Each merge reads the latest committed
-    version, folds the arrivals in with :func:`merge_latest` and writes the
-    next version. A stop before the marker leaves the version uncommitted, and
-    the rerun writes it again; merging a batch a second time gives the same
-    rows, as the merge is idempotent. One job writes a table at a time; the
-    object tracks the version it committed last.
+    """A current-state table kept as the winners of each arrival day, in one folder.
+
+    ``merge`` writes the winning rows of every arrival day into that day's own
+    partition, so its cost follows the arrivals and not the table, and merging a
+    day again replaces its part. ``read`` folds the parts into one row per key.
+    ``compact`` folds all parts so far into a base, which counts once its marker is
+    written; days merged later, even old ones again, go to a new set of parts and
+    are folded with the base on read. Folding the same rows twice changes nothing,
+    so no stop or rerun does. One job writes a table at a time.
     """
 
     def __init__(
@@ -96,34 +85,55 @@ class CurrentStateTable:
         self.keys = list(keys)
         self.order = list(order)
         self.drop_null_keys = drop_null_keys
-        self._known: int | None = None
 
-    def latest_version(self) -> int | None:
-        """The newest committed version; read from the commit markers once, then tracked."""
-        if self._known is not None:
-            return self._known
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            commits = self.spark.read.parquet(f"{self.path}/_commits")
+            return self.spark.read.parquet(path)
         except AnalysisException:
             return None
-        self._known = commits.agg(F.max("version")).first()[0]
-        return self._known
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={version}")
-
-    def merge(self, batch_id: str, arrivals: DataFrame) -> int:
-        """Upsert ``arrivals`` and commit a new version; returns its number."""
-        latest = self.latest_version()
-        current = self.read(latest)
-        merged = merge_latest(current, arrivals.select(*(current.columns if current is not None else arrivals.columns)),
-                              self.keys, self.order, self.drop_null_keys)
-        version = (latest or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        marker = self.spark.createDataFrame([(version, batch_id)], "version int, batch string")
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/n={version}")
-        self._known = version
-        return version
+    def base_version(self) -> int:
+        """Number of the newest complete base; 0 if there is none."""
+        markers = self._read(f"{self.path}/bases")
+        return 0 if markers is None else markers.agg(F.max("version")).first()[0]
+
+    def _parts(self, version: int) -> DataFrame | None:
+        return self._read(f"{self.path}/after-{version}")
+
+    def days(self) -> list[dt.date]:
+        """Arrival days merged since the newest base."""
+        parts = self._parts(self.base_version())
+        return [] if parts is None else sorted(r[0] for r in parts.select("arrival_day").distinct().collect())
+
+    def merge(self, arrivals: DataFrame) -> None:
+        """Write each arrival day's winners as that day's part, all days in one job."""
+        day = "arrival_day"
+        rows = arrivals.withColumn(day, utc_date(col("extracted_at")))
+        if self.drop_null_keys:
+            rows = rows.dropna(subset=self.keys)
+        winners = latest_per_key(rows, [*self.keys, day], self.order)
+        (
+            winners.hint("rebalance", day)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(day)
+            .parquet(f"{self.path}/after-{self.base_version()}")
+        )
+
+    def read(self) -> DataFrame | None:
+        """One row per key: the winner over the base and all later parts."""
+        version = self.base_version()
+        parts = self._parts(version)
+        base = self._read(f"{self.path}/base-{version}") if version else None
+        rows = parts.drop("arrival_day") if parts is not None else None
+        if base is not None:
+            rows = base if rows is None else base.unionByName(rows)
+        return None if rows is None else latest_per_key(rows, self.keys, self.order)
+
+    def compact(self) -> None:
+        """Fold everything merged so far into a new base."""
+        current, version = self.read(), self.base_version() + 1
+        if current is not None:
+            current.write.mode("overwrite").parquet(f"{self.path}/base-{version}")
+            marker = self.spark.createDataFrame([(version,)], "version int")
+            marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/bases/n={version}")

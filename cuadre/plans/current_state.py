@@ -1,22 +1,18 @@
 """Current-state tables of the feeds, maintained from daily arrivals.
 
-Arrivals are grouped into batches of whole UTC days of ``extracted_at`` and
-merged oldest first into a versioned table (see
+Each UTC day of ``extracted_at`` is one batch with its own committed part (see
 :class:`cuadre.operators.history.CurrentStateTable`). The winner per key is
-fixed by a total order, so the table does not depend on how days are grouped
-into batches, and rerunning a batch or resuming after a stop changes nothing.
+fixed by a total order, so rerunning a day or resuming after a stop changes
+nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cuadre.config import LEDGER, ORIGINATIONS
-from cuadre.functions.columns import col, utc_date
 from cuadre.operators.history import CurrentStateTable
 from cuadre.session import fresh_work_dir
 from cuadre.sources.feeds import feed_path, read_feed
@@ -29,32 +25,8 @@ ORIGINATION_KEYS = ("LoanID",)
 ORIGINATION_ORDER = ("extracted_at", "ImporteAprobado", "ClienteID")
 
 
-def day_batches(arrivals: DataFrame, num_batches: int) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive ranges of whole UTC arrival days covering all arrivals, oldest first."""
-    bounds = arrivals.agg(
-        F.min(utc_date(col("extracted_at"))).alias("lo"), F.max(utc_date(col("extracted_at"))).alias("hi")
-    ).first()
-    if bounds["lo"] is None:
-        return []
-    lo, hi = bounds["lo"], bounds["hi"]
-    span = (hi - lo).days + 1
-    size = max(1, -(-span // max(1, num_batches)))
-    out = []
-    start = lo
-    while start <= hi:
-        end = min(hi, start + dt.timedelta(days=size - 1))
-        out.append((start, end))
-        start = end + dt.timedelta(days=1)
-    return out
-
-
-def merge_arrivals(
-    table: CurrentStateTable, arrivals: DataFrame, batches: Sequence[tuple[dt.date, dt.date]]
-) -> None:
-    """Merge each batch of whole arrival days into ``table``, oldest first."""
-    day = utc_date(col("extracted_at"))
-    for lo, hi in batches:
-        table.merge(f"{lo.isoformat()}..{hi.isoformat()}", arrivals.where(day.between(F.lit(lo), F.lit(hi))))
+# A table with more daily parts than this is compacted.
+MAX_PARTS = 365
 
 
 def _current_state(
@@ -64,24 +36,22 @@ def _current_state(
     keys: Sequence[str],
     order: Sequence[str],
     drop_null_keys: bool,
-    num_batches: int,
     table_path: str | None,
 ) -> DataFrame:
     arrivals = read_feed(spark, feed_path(data_dir, feed), FEED_SCHEMAS[feed])
     table = CurrentStateTable(spark, table_path or fresh_work_dir(spark, f"{feed}-current"), keys, order, drop_null_keys)
-    batches = day_batches(arrivals, num_batches)
-    merge_arrivals(table, arrivals, batches)
-    # Rerunning the last batch leaves the table as it is.
-    merge_arrivals(table, arrivals, batches[-1:])
+    table.merge(arrivals)
+    if len(table.days()) > MAX_PARTS:
+        table.compact()
     current = table.read()
     return current.select(*arrivals.columns) if current is not None else arrivals.limit(0)
 
 
 def ledger_current_state_merge(
-    spark: SparkSession, data_dir: str, num_batches: int = 4, table_path: str | None = None
+    spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
     """Current ledger: one row per (LoanID, ClienteID, CentroCosto), latest arrival winning."""
-    return _current_state(spark, data_dir, LEDGER, LEDGER_KEYS, LEDGER_ORDER, False, num_batches, table_path)
+    return _current_state(spark, data_dir, LEDGER, LEDGER_KEYS, LEDGER_ORDER, False, table_path)
 
 
 LEDGER_CURRENT_STATE_MERGE_SQL = """
@@ -94,11 +64,11 @@ WHERE rn = 1
 
 
 def originations_current_state_merge(
-    spark: SparkSession, data_dir: str, num_batches: int = 4, table_path: str | None = None
+    spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
     """Current originations: one row per non-null LoanID, corrected re-sends replacing earlier ones."""
     return _current_state(
-        spark, data_dir, ORIGINATIONS, ORIGINATION_KEYS, ORIGINATION_ORDER, True, num_batches, table_path
+        spark, data_dir, ORIGINATIONS, ORIGINATION_KEYS, ORIGINATION_ORDER, True, table_path
     )
 
 

@@ -1,16 +1,11 @@
-"""Current-state merges give the same table however arrivals are batched, and on reruns."""
+"""Current-state tables: one part per arrival day; reruns, stops and compaction change nothing."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cuadre.operators.history import CurrentStateTable, latest_per_key
-from cuadre.plans.current_state import (
-    LEDGER_KEYS,
-    LEDGER_ORDER,
-    ORIGINATION_KEYS,
-    ORIGINATION_ORDER,
-    day_batches,
-    merge_arrivals,
-)
+from cuadre.plans.current_state import LEDGER_KEYS, LEDGER_ORDER, ORIGINATION_KEYS, ORIGINATION_ORDER
 from cuadre.sources.feeds import read_feeds
 from tests.oracle import rows_of
 
@@ -19,26 +14,34 @@ def _rows(df):
     return rows_of(df.collect())
 
 
-def test_batching_does_not_change_the_ledger_table(spark, odd_dir, scratch):
+def test_one_batch_per_arrival_day_and_reruns(spark, odd_dir, scratch):
     _, ledger, _ = read_feeds(spark, odd_dir)
-    once = latest_per_key(ledger, LEDGER_KEYS, LEDGER_ORDER)
+    want = _rows(latest_per_key(ledger, LEDGER_KEYS, LEDGER_ORDER))
+    days = sorted(r[0] for r in ledger.select(F.to_date("extracted_at")).distinct().collect())
     table = CurrentStateTable(spark, f"{scratch}/ledger", LEDGER_KEYS, LEDGER_ORDER)
-    batches = day_batches(ledger, 7)
-    merge_arrivals(table, ledger, batches)
-    assert _rows(table.read().select(*ledger.columns)) == rows_of(once.collect())
-    merge_arrivals(table, ledger, batches[2:4])
-    assert _rows(table.read().select(*ledger.columns)) == rows_of(once.collect())
+    early = ledger.where(F.to_date("extracted_at") <= F.lit(days[len(days) // 2]))
+    table.merge(early)  # a run that stopped half way
+    table.merge(ledger)
+    assert table.days() == days
+    assert _rows(table.read().select(*ledger.columns)) == want
+    for day in (days[0], days[-1]):
+        table.merge(ledger.where(F.to_date("extracted_at") == F.lit(day)))
+        assert _rows(table.read().select(*ledger.columns)) == want
 
 
-def test_uncommitted_version_is_ignored(spark, odd_dir, scratch):
+def test_compaction_keeps_the_table_and_takes_late_days(spark, odd_dir, scratch):
     originations, _, _ = read_feeds(spark, odd_dir)
+    cut = originations.agg(F.percentile_approx("extracted_at", 0.5)).first()[0]
     table = CurrentStateTable(spark, f"{scratch}/orig", ORIGINATION_KEYS, ORIGINATION_ORDER, drop_null_keys=True)
-    batches = day_batches(originations, 3)
-    merge_arrivals(table, originations, batches[:1])
-    # A stopped run left data of version 2 without its commit marker.
-    originations.limit(5).write.mode("overwrite").parquet(f"{scratch}/orig/v=2")
-    assert table.latest_version() == 1
-    merge_arrivals(table, originations, batches[1:])
+    assert table.read() is None
+    table.merge(originations.where(F.col("extracted_at") >= F.lit(cut)))
+    table.compact()
+    assert table.days() == []
+    # A stopped compaction left a base without its marker.
+    originations.limit(5).write.parquet(f"{scratch}/orig/base-2")
+    table.merge(originations.where(F.col("extracted_at") < F.lit(cut)))
     expected = latest_per_key(originations, ORIGINATION_KEYS, ORIGINATION_ORDER, drop_null_keys=True)
-    assert _rows(table.read().select(*originations.columns)) == rows_of(expected.collect())
-    assert table.read().where("LoanID IS NULL").count() == 0
+    assert _rows(table.read().select(*originations.columns)) == _rows(expected)
+    table.compact()
+    assert table.base_version() == 2
+    assert _rows(table.read().select(*originations.columns)) == _rows(expected)
