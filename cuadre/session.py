@@ -34,6 +34,10 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -48,14 +52,18 @@ def shared_root(spark: SparkSession) -> str:
     It is the session's ``spark.checkpoint.dir``. When that is unset, a
     ``cuadre-work`` folder under the session's warehouse directory is used:
     the warehouse holds the catalog's tables, so it is on storage the whole
-    cluster reaches. A machine-local temporary folder is never used.
+    cluster reaches. On a cluster a ``file:`` warehouse is refused, as executors
+    on other machines could not read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         active = spark.sparkContext.getCheckpointDir()
         root = active.rsplit("/", 1)[0] if active else None
     if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cuadre-work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"{warehouse}/cuadre-work"
     return root.rstrip("/")
 
 

@@ -44,7 +44,7 @@ def ledger_reconciliation(
     originations: DataFrame,
     work_dir: str,
     tolerance: Decimal = DEFAULT_TOLERANCE,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Reconcile landed ledger rows against the originations; append results to a file sink."""
     stream, static = reconcile_ledger_stream(ledger_stream(spark, landing_dir, max_files_per_trigger), originations, tolerance)
@@ -70,14 +70,16 @@ def ledger_reconciliation_stop_and_resume(
     """
     stream, static = reconcile_ledger_stream(ledger_stream(spark, landing_dir, 1), originations, tolerance)
     first = run_to_files(stream, f"{work_dir}/sink", f"{work_dir}/checkpoint", available_now=False)
-    deadline = time.monotonic() + wait_seconds
-    while time.monotonic() < deadline:
-        progress = first.lastProgress
-        if progress is not None and progress.get("batchId", -1) >= 0 and progress.get("numInputRows", 0) > 0:
-            break
-        first.awaitTermination(0.2)
-    first.stop()
-    static.unpersist()
+    deadline, committed = time.monotonic() + wait_seconds, False
+    try:
+        while not committed and time.monotonic() < deadline:
+            first.awaitTermination(0.2)
+            committed = any(p["numInputRows"] > 0 for p in first.recentProgress)
+    finally:
+        first.stop()
+        static.unpersist()
+    if not committed:
+        raise TimeoutError(f"no batch was committed within {wait_seconds:g} seconds")
     return ledger_reconciliation(spark, landing_dir, originations, work_dir, tolerance)
 
 
@@ -87,9 +89,10 @@ def mismatch_counts_stream(
     originations: DataFrame,
     work_dir: str,
     tolerance: Decimal = DEFAULT_TOLERANCE,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-centre running counts; every micro-batch publishes the updated counts."""
-    reconciled, static = reconcile_ledger_stream(ledger_stream(spark, landing_dir), originations, tolerance)
+    reconciled, static = reconcile_ledger_stream(ledger_stream(spark, landing_dir, max_files_per_trigger), originations, tolerance)
     counts = mismatch_counts_by_center(reconciled)
     run_batches(counts, per_batch_folder(f"{work_dir}/counts"), f"{work_dir}/checkpoint", "complete").awaitTermination()
     static.unpersist()
@@ -102,7 +105,11 @@ def mismatch_counts_stream(
 
 
 def daily_extract_kpis_stream(
-    spark: SparkSession, landing_dir: str, work_dir: str, state_retention: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    state_retention: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per UTC arrival day: rows, distinct loans, rows without balance and balance total.
 
@@ -111,29 +118,39 @@ def daily_extract_kpis_stream(
     row counts however late it lands, so no watermark drops state; see
     :func:`cuadre.streaming.ledger.arrival_day_loans` for ``state_retention``.
     """
-    ledger = ledger_stream(spark, landing_dir)
+    ledger = ledger_stream(spark, landing_dir, max_files_per_trigger)
     run_batches(arrival_day_totals(ledger), per_batch_folder(f"{work_dir}/totals"), f"{work_dir}/checkpoint-totals", "complete").awaitTermination()
-    ledger = ledger_stream(spark, landing_dir)
+    ledger = ledger_stream(spark, landing_dir, max_files_per_trigger)
     loans = arrival_day_loans(ledger, state_retention)
     run_batches(loans, per_batch_folder(f"{work_dir}/loans"), f"{work_dir}/checkpoint-loans", "complete").awaitTermination()
     return daily_extract_kpis(latest_batch(spark, f"{work_dir}/totals"), latest_batch(spark, f"{work_dir}/loans"))
 
 
-def late_ledger_alerts_stream(spark: SparkSession, landing_dir: str, work_dir: str, allowed_lag_days: int = 30) -> DataFrame:
+def late_ledger_alerts_stream(
+    spark: SparkSession, landing_dir: str, work_dir: str, allowed_lag_days: int = 30, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Alerts for ledger rows landing more than ``allowed_lag_days`` after their accounting date."""
-    alerts = late_ledger_alerts(ledger_stream(spark, landing_dir), allowed_lag_days)
+    alerts = late_ledger_alerts(ledger_stream(spark, landing_dir, max_files_per_trigger), allowed_lag_days)
     run_to_files(alerts, f"{work_dir}/alerts", f"{work_dir}/checkpoint").awaitTermination()
     return _files(spark, f"{work_dir}/alerts")
 
 
-def dedupe_ledger_stream(spark: SparkSession, landing_dir: str, work_dir: str, allowed_delay: str = "1 day") -> DataFrame:
+def dedupe_ledger_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    allowed_delay: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Each distinct landed ledger row once, in a file sink."""
-    unique = dedupe_ledger(ledger_stream(spark, landing_dir), allowed_delay)
+    unique = dedupe_ledger(ledger_stream(spark, landing_dir, max_files_per_trigger), allowed_delay)
     run_to_files(unique, f"{work_dir}/unique", f"{work_dir}/checkpoint").awaitTermination()
     return _files(spark, f"{work_dir}/unique")
 
 
-def quarantine_ledger_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def quarantine_ledger_stream(
+    spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Validate landed ledger rows; clean rows and quarantined rows go to separate sinks."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -141,14 +158,19 @@ def quarantine_ledger_stream(spark: SparkSession, landing_dir: str, work_dir: st
         clean.write.mode("overwrite").parquet(f"{work_dir}/clean/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch_id={batch_id}")
 
-    run_batches(ledger_stream(spark, landing_dir), route, f"{work_dir}/checkpoint").awaitTermination()
+    run_batches(ledger_stream(spark, landing_dir, max_files_per_trigger), route, f"{work_dir}/checkpoint").awaitTermination()
     return _files(spark, f"{work_dir}/quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def windowed_counts_stream(
-    spark: SparkSession, landing_dir: str, work_dir: str, window: str = "1 day", allowed_delay: str = "2 days"
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    window: str = "1 day",
+    allowed_delay: str = "2 days",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rows per accounting day in arrival windows closed by the watermark; final windows only."""
-    counts = windowed_accounting_counts(ledger_stream(spark, landing_dir), window, allowed_delay)
+    counts = windowed_accounting_counts(ledger_stream(spark, landing_dir, max_files_per_trigger), window, allowed_delay)
     run_to_files(counts, f"{work_dir}/windows", f"{work_dir}/checkpoint").awaitTermination()
     return _files(spark, f"{work_dir}/windows")

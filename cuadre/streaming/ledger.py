@@ -29,13 +29,15 @@ from cuadre.operators.reconcile import reconcile_stream
 from cuadre.sources.schemas import LEDGER_SCHEMA
 
 
-def ledger_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The ledger landing folder as a stream with the declared schema."""
-    return (
-        spark.readStream.schema(LEDGER_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+def ledger_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ledger landing folder as a stream with the declared schema.
+
+    A micro-batch takes all files that have landed, unless ``max_files_per_trigger`` bounds it.
+    """
+    reader = spark.readStream.schema(LEDGER_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def reconcile_ledger_stream(
@@ -146,14 +148,16 @@ def late_ledger_alerts(ledger: DataFrame, allowed_lag_days: int = 30) -> DataFra
     return late_rows(ledger, "Fecha", allowed_lag_days)
 
 
-def dedupe_ledger(ledger: DataFrame, allowed_delay: str = "1 day") -> DataFrame:
-    """First occurrence of each distinct ledger row.
+def dedupe_ledger(ledger: DataFrame, allowed_delay: str | None = None) -> DataFrame:
+    """First occurrence of each distinct ledger row, in whatever order files land.
 
-    Repeats are exact copies and share ``extracted_at``; the watermark on
-    ``extracted_at`` lets the state of rows older than ``allowed_delay`` behind
-    the newest arrival be dropped, which bounds the state.
+    Every distinct row stays in the state, which grows with the stream; sessions
+    of :func:`cuadre.session.build_session` keep it on disk. ``allowed_delay``
+    bounds it by a watermark on ``extracted_at``, at a price: rows that land
+    further behind the newest arrival are then lost.
     """
-    return ledger.withWatermark("extracted_at", allowed_delay).dropDuplicates(list(ledger.columns))
+    rows = ledger.withWatermark("extracted_at", allowed_delay) if allowed_delay else ledger
+    return rows.dropDuplicates(list(ledger.columns))
 
 
 def windowed_accounting_counts(ledger: DataFrame, window: str = "1 day", allowed_delay: str = "2 days") -> DataFrame:

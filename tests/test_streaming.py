@@ -70,6 +70,21 @@ def test_dedupe_keeps_one_copy(spark, landing, scratch):
     assert rows_of(got.collect()) == rows_of(ledger.distinct().collect())
 
 
+def test_dedupe_loses_no_row_when_old_files_land_last(spark, landing, scratch):
+    _, ledger = landing
+    for i, back in enumerate(range(8, -1, -2)):
+        days = ledger.where(F.dayofmonth("extracted_at").between(back, back + 1))
+        days.coalesce(1).write.parquet(f"{scratch}/newest-first/slice-{i}")
+    got = jobs.dedupe_ledger_stream(spark, f"{scratch}/newest-first/*/*.parquet", f"{scratch}/job", max_files_per_trigger=1)
+    assert rows_of(got.collect()) == rows_of(ledger.distinct().collect())
+
+
+def test_a_batch_takes_all_landed_files(spark, landing, scratch):
+    path, _ = landing
+    jobs.quarantine_ledger_stream(spark, path, f"{scratch}/job")
+    assert spark.read.parquet(f"{scratch}/job/clean").select("batch_id").distinct().count() == 1
+
+
 def test_late_alerts_and_quarantine(spark, landing, scratch):
     path, ledger = landing
     alerts = jobs.late_ledger_alerts_stream(spark, path, f"{scratch}/alerts")
@@ -97,7 +112,7 @@ def test_watermark_closes_windows_and_drops_late_rows(spark, landing, scratch):
         [(9, 90, dt.date(2026, 11, 30), D("1.00"), "Norte", dt.datetime(2026, 12, 1, 5, 0))], LEDGER_SCHEMA
     )
     late.coalesce(1).write.parquet(f"{scratch}/landing/slice-999")
-    got = jobs.windowed_counts_stream(spark, path, f"{scratch}/windows", allowed_delay="2 days").collect()
+    got = jobs.windowed_counts_stream(spark, path, f"{scratch}/windows", allowed_delay="2 days", max_files_per_trigger=1).collect()
     by_window = {}
     for r in got:
         by_window[r.window_start.date()] = by_window.get(r.window_start.date(), 0) + r.num_rows
