@@ -28,20 +28,25 @@ def main(argv: list[str] | None = None) -> None:
     snap.add_argument("--data", required=True, help="folder holding the three feeds")
     snap.add_argument("--date", required=True, type=dt.date.fromisoformat, help="run date, YYYY-MM-DD")
     snap.add_argument("--table", required=True, help="folder of the partitioned snapshot table")
+    run.add_argument("--ordered", action="store_true", help="sort the detail report by loan and customer")
     for p in (run, snap):
+        p.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="how the feeds are stored")
         p.add_argument("--tolerance", type=Decimal, default=DEFAULT_TOLERANCE)
         p.add_argument("--quantile", type=float, default=DEFAULT_QUANTILE)
     args = parser.parse_args(argv)
 
+    from cuadre.operators.reports import detail_report
     from cuadre.plans import portfolio
     from cuadre.sources.feeds import read_feeds
 
     spark = build_session()
-    originations, ledger, risk = read_feeds(spark, args.data)
+    originations, ledger, risk = read_feeds(spark, args.data, args.format)
     if args.command == "run":
         result = portfolio.run_portfolio(
             originations, ledger, risk, fresh_work_dir(spark, "cli-run"), args.tolerance, args.quantile
         )
+        if args.ordered:
+            result.reports["reconciliation_report"] = detail_report(result.rows, ordered=True)
         counts = portfolio.write_reports(result, args.output)
         print(json.dumps({"output": args.output, "rows": counts}))
     else:

@@ -16,7 +16,6 @@ from cuadre.sources.schemas import (
     RISK_SCHEMA,
 )
 from cuadre.sources.sinks import (
-    overwrite_partitions,
     publish_table,
     read_csv_report,
     read_json_record,
@@ -33,7 +32,6 @@ __all__ = [
     "check_columns",
     "conform",
     "feed_path",
-    "overwrite_partitions",
     "publish_table",
     "read_csv_report",
     "read_feed",

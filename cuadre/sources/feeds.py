@@ -9,6 +9,8 @@ PD and LGD into nulls.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,33 +40,28 @@ def check_columns(available: Iterable[str], schema: T.StructType, what: str) ->
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
-def conform(df: DataFrame, schema: T.StructType, what: str = "feed", keep: Sequence[str] = ()) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, what: str = "feed") -> DataFrame:
     """Select the schema's columns by name, in schema order, cast to their types."""
     check_columns(df.columns, schema, what)
-    return df.select(
-        *[_quoted(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *[_quoted(k) for k in keep]
-    )
+    return df.select(*[_quoted(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_feed(spark: SparkSession, path: str, schema: T.StructType, row_id: str | None = None) -> DataFrame:
-    """Read a Parquet feed and conform it to its declared schema.
+def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet feed and conform it to its declared schema."""
+    return conform(spark.read.parquet(path), schema, path)
 
-    With ``row_id``, a column of that name holds a stable identity of each row:
-    a hash of its file and its position in the file, the same on every read.
-    """
-    raw = spark.read.parquet(path)
-    if row_id is None:
-        return conform(raw, schema, path)
-    ident = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(row_id)
-    return conform(raw.select("*", ident), schema, path, keep=[row_id])
 
+def read_feeds(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three feeds of a data folder: originations, ledger, risk.
 
-def read_feeds(
-    spark: SparkSession, data_dir: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three feeds of a data folder: originations, ledger, risk."""
+    With ``file_format="csv"`` each feed is ``<name>.csv``, a file or a folder of headed extracts.
+    """
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"unknown feed format {file_format}")
     originations, ledger, risk = (
         read_feed(spark, feed_path(data_dir, name), FEED_SCHEMAS[name])
+        if file_format == "parquet"
+        else read_feed_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", FEED_SCHEMAS[name])
         for name in (ORIGINATIONS, LEDGER, RISK)
     )
     return originations, ledger, risk
@@ -78,6 +75,9 @@ def _parse(raw: Column, field: T.StructField, null_tokens: Sequence[str]) -> Col
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         typed = F.nanvl(typed, F.lit(None).cast(field.dataType))
     failed = value.isNotNull() & value.try_cast(field.dataType).isNull()
+    if isinstance(field.dataType, T.DecimalType):
+        # more decimals than the column holds would be rounded away
+        failed = failed | F.coalesce(value.try_cast(T.DecimalType(38, 18)) != value.try_cast(field.dataType), F.lit(False))
     message = F.concat(
         F.lit(f"cannot parse {field.name} as {field.dataType.simpleString()}: "),
         value,
@@ -93,21 +93,25 @@ def read_feed_csv(
 ) -> DataFrame:
     """Read headed UTF-8 CSV extracts into the declared schema.
 
-    The header of the first file names the columns; every other file must carry
-    the same header (Spark checks it per file). Required columns are checked
-    before any row is read. Fields equal to one of ``null_tokens`` become null,
+    Every file's own header names its columns, in any order. Required columns are
+    checked before any row is read. Quotes inside quoted text are doubled, and
+    quoted text may hold line breaks, so a file is read by one task: large feeds
+    come as many files. Fields equal to one of ``null_tokens`` become null,
     including NaN in floating-point columns. Text keeps its case, blanks and
-    Unicode form. A value that cannot be parsed as its type fails the job.
+    Unicode form. A value that cannot be parsed as its type, or holds more decimals
+    than its column, fails the job.
     """
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    check_columns(header.columns, schema, path)
-    as_text = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
-    raw = (
-        spark.read.schema(as_text)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    return raw.select([_parse(_quoted(f.name), f, null_tokens) for f in schema.fields])
+    options = {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": True}
+    files = spark.read.options(**options).csv(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda f: tuple(spark.read.options(**options).csv(f).columns), files))
+    parts = []
+    for header in sorted(set(headers)):
+        check_columns(header, schema, path)
+        as_text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        own = [f for f, h in zip(files, headers) if h == header]
+        raw = spark.read.schema(as_text).options(**options, enforceSchema=False, mode="FAILFAST").csv(own)
+        parts.append(raw.select([_parse(_quoted(f.name), f, null_tokens) for f in schema.fields]))
+    if not parts:
+        raise ValueError(f"{path} holds no files")
+    return reduce(DataFrame.unionByName, parts)

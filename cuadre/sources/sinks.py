@@ -7,8 +7,6 @@ of part files; aggregated reports are small and are written as one part file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +17,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     Decimal money is written in plain notation; text keeps its surrounding
     blanks; a null is an empty field and an empty string is written quoted
-    (``""``), so the two stay apart. ``single_file`` is meant for aggregated
+    (``""``), so the two stay apart. Quotes in text are doubled and line breaks
+    stay inside the quotes. ``single_file`` is meant for aggregated
     reports whose size does not grow with the data.
     """
     out = df.coalesce(1) if single_file else df
@@ -27,6 +26,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         out.write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -43,6 +43,8 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         spark.read.schema(schema)
         .option("header", True)
         .option("nullValue", "\u0000")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -82,19 +84,3 @@ def publish_table(
         writer = writer.option("path", path)
     writer.saveAsTable(table)
     return df.sparkSession.table(table)
-
-
-def overwrite_partitions(
-    df: DataFrame, path: str, partition_cols: Sequence[str], file_format: str = "parquet"
-) -> None:
-    """Write ``df`` into a partitioned folder, replacing only the partitions it holds.
-
-    Dynamic partition overwrite keeps every partition ``df`` has no rows for.
-    """
-    (
-        df.write.format(file_format)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .save(path)
-    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadre.sources.feeds import read_feed_csv
 from cuadre.sources.schemas import LEDGER_SCHEMA, RISK_SCHEMA
+from cuadre.sources.sinks import read_csv_report, write_csv
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -64,3 +65,38 @@ def test_unparsable_value_fails(spark, scratch):
     )
     with pytest.raises(Exception, match="cannot parse LoanID"):
         read_feed_csv(spark, folder, RISK_SCHEMA).collect()
+
+
+RISK_HEADER = "LoanID,PD,LGD,EAD,Provision,extracted_at\n"
+
+
+def test_doubled_quotes_commas_and_line_breaks_in_text(spark, scratch):
+    folder = _write(
+        _local(scratch),
+        "ledger.csv",
+        "LoanID,ClienteID,Fecha,SaldoContable,CentroCosto,extracted_at\n"
+        '1,7,2026-12-01,1.00,"Centro ""Sur"" alta",2026-12-02T04:00:00Z\n'
+        '2,7,2026-12-01,1.00,"a ""b"", c\nd",2026-12-02T04:00:00Z\n',
+    )
+    rows = read_feed_csv(spark, folder, LEDGER_SCHEMA).orderBy("LoanID").collect()
+    assert [r.CentroCosto for r in rows] == ['Centro "Sur" alta', 'a "b", c\nd']
+
+
+def test_each_file_binds_by_its_own_header(spark, scratch):
+    folder = _write(_local(scratch), "a.csv", RISK_HEADER + "1,0.1,0.2,10.00,1.00,2026-01-01T00:00:00Z\n")
+    _write(folder, "b.csv", "extracted_at,Provision,EAD,LGD,PD,LoanID\n2026-01-01T00:00:00Z,3.00,30.00,0.4,0.3,2\n")
+    rows = read_feed_csv(spark, folder, RISK_SCHEMA).orderBy("LoanID").collect()
+    assert [(r.LoanID, r.PD, r.LGD, str(r.EAD), str(r.Provision)) for r in rows] == [(1, 0.1, 0.2, "10.00", "1.00"), (2, 0.3, 0.4, "30.00", "3.00")]
+
+
+def test_more_decimals_than_the_column_holds_fail(spark, scratch):
+    folder = _write(_local(scratch), "risk.csv", RISK_HEADER + "1,0.1,0.2,1.005,1.000,2026-01-01T00:00:00Z\n")
+    with pytest.raises(Exception, match="cannot parse EAD"):
+        read_feed_csv(spark, folder, RISK_SCHEMA).collect()
+
+
+def test_written_text_reads_back_equal(spark, scratch):
+    rows = [("a", 'say "no", or\nnot'), ("b", ""), ("c", None), ("d", ' "" ')]
+    df = spark.createDataFrame(rows, "k string, v string")
+    write_csv(df, f"{scratch}/report", single_file=True)
+    assert sorted(tuple(r) for r in read_csv_report(spark, f"{scratch}/report", df.schema).collect()) == rows
