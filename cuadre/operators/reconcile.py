@@ -31,12 +31,13 @@ from cuadre.config import (
     RISK_SUFFIX,
 )
 from cuadre.functions.columns import col, decimal_lit
+from cuadre.session import materialize
 
 LEFT_MARK = "__in_left"
 RIGHT_MARK = "__in_right"
 
-# Most salts a hot key group is split into.
-MAX_SALTS = 1024
+# Hot key groups are broadcast up to this many; more are joined by shuffle.
+_BROADCAST_KEYS = 100_000
 
 
 def key_match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_safe: bool) -> Column:
@@ -80,8 +81,8 @@ def add_mismatch(
 
 
 def _check_how(how: str) -> None:
-    if how not in ("full", "right", "left"):
-        raise ValueError("how must be 'full', 'right' or 'left'")
+    if how not in ("full", "right", "left", "inner"):
+        raise ValueError("how must be 'full', 'right', 'left' or 'inner'")
 
 
 @dataclass
@@ -172,7 +173,7 @@ def reconcile(
 
     Repeated keys multiply rows, as a join does; nothing is deduplicated.
     ``how="right"`` (or ``"left"``) keeps only rows that have a right-side (or
-    left-side) row.
+    left-side) row, ``"inner"`` only those with both.
 
     With ``hot_key_rows``, key groups holding at least that many rows on either
     side are matched apart (see :func:`match_with_hot_keys`), so no single task
@@ -246,7 +247,7 @@ def enrich(
         joined = match_with_hot_keys(df, rhs, pairs, null_safe, "left", hot_key_rows)
         return joined.drop("__lookup_key")
     if null_key_salts > 1:
-        spread = F.when(col(key).isNull(), F.pmod(F.monotonically_increasing_id(), F.lit(null_key_salts)))
+        spread = F.when(col(key).isNull(), F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.lit(null_key_salts)))
         lhs = df.withColumn("__null_salt", spread.otherwise(F.lit(0)).cast("int"))
         every = F.when(
             F.col("__lookup_key").isNull(), F.sequence(F.lit(0), F.lit(null_key_salts - 1))
@@ -297,28 +298,28 @@ def match_with_hot_keys(
 ) -> DataFrame:
     """Outer match that splits key groups of ``hot_key_rows`` or more rows.
 
-    One aggregation counts rows per key and side. At most (rows / hot_key_rows)
-    keys can be hot, so the hot set is small and is broadcast. Cold keys take the
+    One aggregation counts rows per key and side and writes the hot keys, at most
+    (rows / hot_key_rows) of them; they are broadcast if few. Cold keys take the
     ordinary shuffled join. Hot keys present on one side only cannot match and
     bypass the join. Hot keys present on both sides are salted: the larger side's
     rows are scattered over ``s`` salts and the smaller side's rows are copied to
     every salt, with ``s = ceil(larger side / hot_key_rows)``, so each pair is
     produced exactly once and no task holds more than about ``hot_key_rows`` rows
-    of the larger side. Null keys count as one key each when ``null_safe``.
+    of the larger side. A row's salt is a hash of its content, so a task that runs
+    again gives it the same one. Null keys count as one key each when ``null_safe``.
     """
     names = [f"__key{i}" for i in range(len(pairs))]
     counts = _key_counts(lhs, rhs, pairs)
     if not null_safe:
         counts = counts.dropna(subset=names)
-    hot_rows = counts.where((F.col("__nl") >= hot_key_rows) | (F.col("__nr") >= hot_key_rows)).collect()
-    if not hot_rows:
+    hot = materialize(counts.where((F.col("__nl") >= hot_key_rows) | (F.col("__nr") >= hot_key_rows)), "hot-keys")
+    hot_keys = hot.count()
+    if not hot_keys:
         return lhs.join(rhs, key_match(lhs, rhs, pairs, null_safe), how)
-    spark = lhs.sparkSession
-    hot = spark.createDataFrame(hot_rows, counts.schema).withColumn(
-        "__salts",
-        F.least(F.lit(MAX_SALTS), F.ceil(F.greatest("__nl", "__nr") / F.lit(hot_key_rows))).cast("int"),
-    ).withColumn("__scatter_left", F.col("__nl") >= F.col("__nr"))
-    hot = F.broadcast(hot)
+    salts = F.ceil(F.greatest("__nl", "__nr") / F.lit(hot_key_rows)).cast("int")
+    hot = hot.withColumn("__salts", salts).withColumn("__scatter_left", F.col("__nl") >= F.col("__nr"))
+    if hot_keys <= _BROADCAST_KEYS:
+        hot = F.broadcast(hot)
 
     def side(df: DataFrame, own: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(hot[n]) for c, n in zip(own, names)])
@@ -331,12 +332,15 @@ def match_with_hot_keys(
     parts = [left_cold.join(right_cold, key_match(left_cold, right_cold, pairs, null_safe), how)]
 
     salt_range = F.sequence(F.lit(0), F.col("__salts") - 1)
-    one_salt = F.array(F.pmod(F.monotonically_increasing_id(), F.col("__salts")).cast("int"))
+
+    def one_salt(df: DataFrame) -> Column:
+        return F.array(F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.col("__salts")).cast("int"))
+
     left_both = left_hot.where(F.col("__nr") > 0).withColumn(
-        "__salt", F.explode(F.when(F.col("__scatter_left"), one_salt).otherwise(salt_range))
+        "__salt", F.explode(F.when(F.col("__scatter_left"), one_salt(lhs)).otherwise(salt_range))
     )
     right_both = right_hot.where(F.col("__nl") > 0).withColumn(
-        "__salt", F.explode(F.when(F.col("__scatter_left"), salt_range).otherwise(one_salt))
+        "__salt", F.explode(F.when(F.col("__scatter_left"), salt_range).otherwise(one_salt(rhs)))
     )
     helpers = ["__nl", "__nr", "__salts", "__scatter_left", "__salt"]
     cond = key_match(left_both, right_both, pairs, null_safe) & (left_both["__salt"] == right_both["__salt"])
