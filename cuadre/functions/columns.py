@@ -75,9 +75,8 @@ def utc_day_start(day: Column) -> Column:
 
 
 def before_utc_midnight(ts: Column, day: dt.date) -> Column:
-    """True when ``ts`` lies before 00:00 UTC of ``day``."""
-    cutoff = (day - dt.date(1970, 1, 1)).days * MICROS_PER_DAY
-    return F.unix_micros(ts) < F.lit(cutoff)
+    """True when ``ts`` lies before 00:00 UTC of ``day``; a plain comparison, so file scans can skip by it."""
+    return ts < F.lit(dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc))
 
 
 def pd_bucket(pd_col: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadre.config import DEFAULT_QUANTILE
 from cuadre.functions.columns import col, flag, nan_to_null, pd_bucket, risk_mismatch_score
-from cuadre.operators.quantiles import _BROADCAST_ROWS, _null_safe_join, exact_quantile_value, exact_quantiles
+from cuadre.operators.quantiles import exact_quantile_value
 from cuadre.session import materialize
 
 
@@ -67,27 +67,3 @@ def add_anomaly(
     rows = materialize(df, "anomaly-rows") if materialize_input else df
     threshold, _ = anomaly_threshold(rows, value, quantile, materialize_input=False)
     return flag_above(rows, value, threshold, name)
-
-
-def group_thresholds(
-    df: DataFrame, by: Sequence[str], value: str = "abs_difference", quantile: float = DEFAULT_QUANTILE
-) -> DataFrame:
-    """Exact quantile of ``value`` within each group: ``by``, num_values, threshold."""
-    return exact_quantiles(df, value, [quantile], by=by).select(
-        *[col(b) for b in by], "num_values", F.col("value").alias("threshold")
-    )
-
-
-def flag_above_group_threshold(
-    df: DataFrame, thresholds: DataFrame, by: Sequence[str], value: str = "abs_difference", name: str = "anomaly"
-) -> DataFrame:
-    """Flag rows above their own group's threshold (joined null-safely by group).
-
-    The thresholds frame has one row per group; it is broadcast when the number
-    of groups is within the broadcast bound.
-    """
-    groups = thresholds.count()
-    joined = _null_safe_join(
-        df, thresholds.select(*by, "threshold"), list(by), how="left", small_right=groups <= _BROADCAST_ROWS
-    )
-    return joined.withColumn(name, flag(col(value).cast("double") > F.col("threshold"))).drop("threshold")

@@ -380,23 +380,21 @@ def stratified_audit_sample(
 ) -> DataFrame:
     """A reproducible Bernoulli sample of mismatched detail rows, kept per cost centre.
 
-    Every input row carries a stable identity (its file and position in the
-    file); each detail row's identity is that of the origination, ledger and
-    risk rows it came from. A row is kept when a seeded hash of its identity,
-    read as a uniform number in [0, 1), falls below ``fraction``. Rows are
-    therefore drawn independently, and the same seed and input give the same
-    sample however the data is partitioned. Each centre's sample size follows
+    A row's identity is a hash of its content and its number among identical
+    rows. It is kept when a seeded hash of that identity, read as a uniform
+    number in [0, 1), falls below ``fraction``. Rows are therefore drawn
+    independently, and the same seed and rows give the same sample wherever the
+    files lie and however they are partitioned. Each centre's sample size follows
     a binomial law around ``fraction`` times its rows.
     """
     from cuadre.operators.sampling import bernoulli_keep
     from cuadre.operators.reports import detail_report
     from cuadre.plans.core import enriched_from
 
-    originations = read_feed(spark, feed_path(data_dir, ORIGINATIONS), FEED_SCHEMAS[ORIGINATIONS], row_id="__oid")
-    ledger = read_feed(spark, feed_path(data_dir, LEDGER), FEED_SCHEMAS[LEDGER], row_id="__lid")
-    risk = read_feed(spark, feed_path(data_dir, RISK), FEED_SCHEMAS[RISK], row_id="__rid")
-    rows = flagged(enriched_from(originations, ledger, risk, tolerance), quantile).where(col("mismatch"))
-    kept = rows.where(bernoulli_keep([col("__oid"), col("__lid"), col("__rid")], fraction, seed))
+    rows = flagged(enriched_from(*read_feeds(spark, data_dir), tolerance), quantile).where(col("mismatch"))
+    content = rows.withColumn("__content", F.xxhash64(*[col(c) for c in rows.columns]))
+    number = F.row_number().over(Window.partitionBy("__content").orderBy("__content"))
+    kept = content.withColumn("__number", number).where(bernoulli_keep([col("__content"), col("__number")], fraction, seed))
     return detail_report(kept)
 
 
@@ -455,15 +453,15 @@ def latest_risk_per_loan(risk: DataFrame, originations: DataFrame, ledger: DataF
     """One risk row per loan known to originations or the ledger: the latest run.
 
     The winner is the greatest (extracted_at, PD, LGD, EAD, Provision), a
-    grouped maximum with map-side combine; NaN PD and LGD become null after
-    the pick.
+    grouped maximum with map-side combine; NaN PD and LGD count as null, so a
+    usable value of the same run wins.
     """
     from cuadre.operators.history import latest_per_key
     from cuadre.operators.risk import normalize_nan
 
     known = originations.select("LoanID").unionByName(ledger.select("LoanID")).where(col("LoanID").isNotNull()).distinct()
     kept = risk.join(known, "LoanID", "left_semi")
-    return normalize_nan(latest_per_key(kept, ["LoanID"], ["extracted_at", "PD", "LGD", "EAD", "Provision"]))
+    return latest_per_key(normalize_nan(kept), ["LoanID"], ["extracted_at", "PD", "LGD", "EAD", "Provision"])
 
 
 def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,8 +512,9 @@ RISK_KPIS_SQL = """
 WITH known AS (SELECT LoanID FROM loan_originations WHERE LoanID IS NOT NULL
                UNION SELECT LoanID FROM ledger_balances WHERE LoanID IS NOT NULL),
 ranked AS (
-  SELECT k.*, ROW_NUMBER() OVER (PARTITION BY k.LoanID ORDER BY k.extracted_at DESC, k.PD DESC NULLS LAST,
-                                  k.LGD DESC NULLS LAST, k.EAD DESC NULLS LAST, k.Provision DESC NULLS LAST) AS rn
+  SELECT k.*, ROW_NUMBER() OVER (PARTITION BY k.LoanID ORDER BY k.extracted_at DESC,
+                                  CASE WHEN NOT isnan(k.PD) THEN k.PD END DESC NULLS LAST,
+                                  CASE WHEN NOT isnan(k.LGD) THEN k.LGD END DESC NULLS LAST, k.EAD DESC NULLS LAST, k.Provision DESC NULLS LAST) AS rn
   FROM risk_parameters k WHERE k.LoanID IN (SELECT LoanID FROM known)),
 latest AS (
   SELECT LoanID, CASE WHEN isnan(PD) THEN NULL ELSE PD END AS PD, CASE WHEN isnan(LGD) THEN NULL ELSE LGD END AS LGD,

@@ -224,13 +224,13 @@ def portfolio_reconciliation_run(
 ) -> DataFrame:
     """The daily run: write every report to ``output_dir`` and return the detail rows.
 
-    Without ``output_dir`` the reports go to a new folder under the shared
-    working folder.
+    Without ``output_dir`` the reports go to ``cuadre-reports`` under the shared
+    working folder, where each run replaces those of the run before.
     """
     work = fresh_work_dir(spark, "portfolio-run")
     originations, ledger, risk = read_feeds(spark, data_dir)
     run = run_portfolio(originations, ledger, risk, work, tolerance, quantile)
-    write_reports(run, output_dir or f"{work}/reports")
+    write_reports(run, output_dir or f"{shared_root(spark)}/cuadre-reports")
     return run.detail
 
 
@@ -245,7 +245,7 @@ def report_bundle(
     work = fresh_work_dir(spark, "report-bundle")
     originations, ledger, risk = read_feeds(spark, data_dir)
     run = run_portfolio(originations, ledger, risk, work, tolerance, quantile)
-    counts = write_reports(run, output_dir or f"{work}/reports")
+    counts = write_reports(run, output_dir or f"{shared_root(spark)}/cuadre-report-bundle")
     return spark.createDataFrame([(name, counts[name]) for name in REPORTS], "report string, num_rows bigint")
 
 

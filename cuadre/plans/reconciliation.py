@@ -10,14 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.config import DEFAULT_TOLERANCE, HOT_KEY_ROWS, LEDGER, RISK
-from cuadre.functions.columns import before_utc_midnight, col, decimal_lit, money_sum, ratio
+from cuadre.functions.columns import before_utc_midnight, col, decimal_lit, money_sum, ratio, utc_date, utc_day_start
 from cuadre.operators.quantiles import _null_safe_join
 from cuadre.operators.reconcile import enrich, reconcile
-from cuadre.plans.core import ENRICHED_SQL, RECONCILED_SQL, enriched, reconciled, with_sql
+from cuadre.plans.core import ENRICHED_SQL, RECONCILED_SQL, enrich_reconciled, enriched, reconciled, with_sql
 from cuadre.sources.feeds import feed_path, read_feed, read_feeds
 from cuadre.sources.schemas import FEED_SCHEMAS
 
@@ -292,10 +292,12 @@ GROUP BY r.RiesgoAsignado""",
 
 def ead_ledger_gap(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     """Matched rows whose risk exposure differs from the ledger balance by more than ``tolerance``."""
-    rows = enriched(spark, data_dir, tolerance)
+    originations, ledger, risk = read_feeds(spark, data_dir)
+    matched = reconcile(originations, ledger, tolerance=tolerance, how="inner", hot_key_rows=HOT_KEY_ROWS)
+    rows = enrich_reconciled(matched, risk)
     gap = col("EAD") - col("SaldoContable")
     return (
-        rows.where((col("_merge") == "both") & col("EAD").isNotNull())
+        rows.where(col("EAD").isNotNull())
         .select("LoanID", "ClienteID", "SaldoContable", "EAD", gap.alias("ead_gap"), "CentroCosto")
         .where(F.abs(F.col("ead_gap")) > decimal_lit(tolerance))
     )
@@ -398,26 +400,24 @@ def mismatch_aging(
     spark: SparkSession,
     data_dir: str,
     as_of: dt.date = dt.date(2027, 1, 8),
-    days: int = 14,
     tolerance: Decimal = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """How long each loan/customer pair mismatched at ``as_of`` has been mismatched.
 
-    Run dates are the ``days`` days ending at ``as_of``; the reconciliation of
-    a run date D uses the feed rows that arrived before D+1 at 00:00 UTC, as
-    the daily snapshot does. For every pair (null equal to null) mismatched on
-    ``as_of``, ``days_mismatched`` counts the consecutive run dates ending at
-    ``as_of`` on which it was mismatched, and ``first_mismatched`` is the first
-    of them.
+    The reconciliation of a run date D uses the feed rows that arrived before
+    D+1 at 00:00 UTC, as the daily snapshot does. For every pair (null equal to
+    null) mismatched on ``as_of``, ``days_mismatched`` counts the consecutive run
+    dates ending at ``as_of`` on which it was mismatched, however many, and
+    ``first_mismatched`` is the first of them.
 
     Rows never disappear, so a few arrival times per pair decide its status at
     any cut-off c. While only one side has arrived, the pair mismatches once a
     row over the tolerance on its own has arrived (earliest such arrival per
     feed). Once both sides have arrived, it mismatches once some mismatching
     pair of rows exists, i.e. from the later arrival of the earliest such pair
-    (one reconciliation over all rows). These times come from grouped minimums
-    with map-side combine; the run dates are then evaluated per pair with array
-    expressions, without reconciling each date again.
+    (one reconciliation over all rows). The streak starts on the day of that
+    arrival, or already on the day of the one-sided one if the run date before
+    was still mismatched one-sided. No run date is reconciled again.
     """
     originations, ledger, _ = read_feeds(spark, data_dir)
     rows = reconcile(originations, ledger, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS)
@@ -434,67 +434,48 @@ def mismatch_aging(
     far = F.lit(dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc))
     fo, fl = F.coalesce(col("first_o"), far), F.coalesce(col("first_l"), far)
     mo, ml, mp = (F.coalesce(col(c), far) for c in ("m_o", "m_l", "m_pair"))
-    run_dates = [as_of - dt.timedelta(days=days - 1 - i) for i in range(days)]
-    cutoffs = F.array(
-        *[F.lit(dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)) for d in run_dates]
-    )
-
-    def mismatched_at(c):
-        only_originations = (c <= fl) & (c > mo)
-        only_ledger = (c <= fo) & (c > ml)
-        both_sides = (c > fo) & (c > fl) & (c > mp)
-        return only_originations | only_ledger | both_sides
-
-    status = F.transform(cutoffs, mismatched_at)
-    latest_first = F.reverse(F.col("__status"))
-    streak = F.coalesce(F.nullif(F.array_position(latest_first, F.lit(False)), F.lit(0)) - 1, F.lit(days)).cast("int")
-    out = per_pair.withColumn("__status", status).where(F.element_at("__status", -1))
-    return out.select(
-        "LoanID",
-        "ClienteID",
-        streak.alias("days_mismatched"),
-        F.date_sub(F.lit(as_of), streak - 1).alias("first_mismatched"),
+    cutoff = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc))
+
+    def one_sided(c: Column) -> tuple[Column, Column]:
+        return (c <= fl) & (c > mo), (c <= fo) & (c > ml)
+
+    pair_day = utc_date(mp)
+    alone_o, alone_l = one_sided(cutoff)
+    before_o, before_l = one_sided(utc_day_start(pair_day))
+    both_sides = (cutoff > fo) & (cutoff > fl) & (cutoff > mp)
+    first = (
+        F.when(alone_o | (both_sides & before_o), utc_date(mo))
+        .when(alone_l | (both_sides & before_l), utc_date(ml))
+        .when(both_sides, pair_day)
     )
-
-
-def mismatch_aging_sql(as_of: dt.date = dt.date(2027, 1, 8), days: int = 14) -> str:
-    """SQL of :func:`mismatch_aging` by brute force: one reconciliation per run date."""
-    first = as_of - dt.timedelta(days=days - 1)
-    return f"""
-WITH dates AS (SELECT CAST(d AS DATE) AS run_date FROM generate_series(DATE '{first}', DATE '{as_of}', INTERVAL 1 DAY) t(d)),
-rec AS (
-  SELECT dates.run_date, r.* FROM dates, LATERAL (
-    SELECT COALESCE(o.LoanID, l.LoanID) AS LoanID, COALESCE(o.ClienteID, l.ClienteID) AS ClienteID,
-           ABS(COALESCE(o.ImporteAprobado, 0) - COALESCE(l.SaldoContable, 0)) > 1000.00 AS mismatch
-    FROM (SELECT * FROM loan_originations
-          WHERE extracted_at < CAST(dates.run_date + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC') o
-    FULL OUTER JOIN (SELECT * FROM ledger_balances
-          WHERE extracted_at < CAST(dates.run_date + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC') l
-      ON o.LoanID IS NOT DISTINCT FROM l.LoanID AND o.ClienteID IS NOT DISTINCT FROM l.ClienteID) r),
-status AS (SELECT run_date, LoanID, ClienteID, BOOL_OR(mismatch) AS bad FROM rec GROUP BY ALL),
-last_good AS (
-  SELECT s.LoanID, s.ClienteID,
-         MAX(g.run_date) AS good_date
-  FROM status s
-  LEFT JOIN status g ON g.LoanID IS NOT DISTINCT FROM s.LoanID AND g.ClienteID IS NOT DISTINCT FROM s.ClienteID
-       AND NOT g.bad
-  WHERE s.run_date = DATE '{as_of}' AND s.bad
-  GROUP BY s.LoanID, s.ClienteID)
-SELECT lg.LoanID, lg.ClienteID,
-       CAST(DATE '{as_of}' - GREATEST(COALESCE(lg.good_date, DATE '{first}' - 1),
-            COALESCE((SELECT MAX(d.run_date) FROM dates d
-                      WHERE NOT EXISTS (SELECT 1 FROM status x WHERE x.run_date = d.run_date
-                                          AND x.LoanID IS NOT DISTINCT FROM lg.LoanID
-                                          AND x.ClienteID IS NOT DISTINCT FROM lg.ClienteID)), DATE '{first}' - 1))
-            AS INTEGER) AS days_mismatched,
-       CAST(GREATEST(COALESCE(lg.good_date, DATE '{first}' - 1),
-            COALESCE((SELECT MAX(d.run_date) FROM dates d
-                      WHERE NOT EXISTS (SELECT 1 FROM status x WHERE x.run_date = d.run_date
-                                          AND x.LoanID IS NOT DISTINCT FROM lg.LoanID
-                                          AND x.ClienteID IS NOT DISTINCT FROM lg.ClienteID)), DATE '{first}' - 1))
-            + 1 AS DATE) AS first_mismatched
-FROM last_good lg
+    out = per_pair.withColumn("first_mismatched", first).where(F.col("first_mismatched").isNotNull())
+    days = (F.datediff(F.lit(as_of), F.col("first_mismatched")) + 1).cast("int")
+    return out.select("LoanID", "ClienteID", days.alias("days_mismatched"), "first_mismatched")
+
+
+# The status of a pair is worked out anew at the end of every day on which a row of it arrived.
+MISMATCH_AGING_SQL = """
+WITH o AS (SELECT LoanID, ClienteID, COALESCE(ImporteAprobado, 0) AS amount, CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS d
+           FROM loan_originations),
+l AS (SELECT LoanID, ClienteID, COALESCE(SaldoContable, 0) AS amount, CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS d
+      FROM ledger_balances),
+days AS (SELECT DISTINCT LoanID, ClienteID, d FROM (SELECT * FROM o UNION ALL SELECT * FROM l) WHERE d <= DATE '2027-01-08'),
+with_o AS (SELECT e.LoanID, e.ClienteID, e.d, COUNT(o.d) AS n, COALESCE(BOOL_OR(ABS(o.amount) > 1000.00), FALSE) AS over
+           FROM days e LEFT JOIN o ON e.LoanID IS NOT DISTINCT FROM o.LoanID AND e.ClienteID IS NOT DISTINCT FROM o.ClienteID AND o.d <= e.d
+           GROUP BY ALL),
+with_l AS (SELECT e.LoanID, e.ClienteID, e.d, COUNT(l.d) AS n, COALESCE(BOOL_OR(ABS(l.amount) > 1000.00), FALSE) AS over
+           FROM days e LEFT JOIN l ON e.LoanID IS NOT DISTINCT FROM l.LoanID AND e.ClienteID IS NOT DISTINCT FROM l.ClienteID AND l.d <= e.d
+           GROUP BY ALL),
+pairs AS (SELECT o.LoanID, o.ClienteID, MIN(GREATEST(o.d, l.d)) AS d
+          FROM o JOIN l ON o.LoanID IS NOT DISTINCT FROM l.LoanID AND o.ClienteID IS NOT DISTINCT FROM l.ClienteID
+          WHERE ABS(o.amount - l.amount) > 1000.00 GROUP BY ALL),
+status AS (
+  SELECT a.LoanID, a.ClienteID, a.d,
+         CASE WHEN a.n > 0 AND b.n > 0 THEN COALESCE(p.d <= a.d, FALSE) WHEN a.n > 0 THEN a.over ELSE b.over END AS bad
+  FROM with_o a
+  JOIN with_l b ON a.LoanID IS NOT DISTINCT FROM b.LoanID AND a.ClienteID IS NOT DISTINCT FROM b.ClienteID AND a.d = b.d
+  LEFT JOIN pairs p ON a.LoanID IS NOT DISTINCT FROM p.LoanID AND a.ClienteID IS NOT DISTINCT FROM p.ClienteID),
+good AS (SELECT *, MAX(CASE WHEN NOT bad THEN d END) OVER (PARTITION BY LoanID, ClienteID) AS last_good FROM status),
+streak AS (SELECT LoanID, ClienteID, MIN(d) AS first_mismatched FROM good WHERE d > COALESCE(last_good, DATE '0001-01-01') GROUP BY ALL)
+SELECT LoanID, ClienteID, CAST(DATE '2027-01-08' - first_mismatched + 1 AS INTEGER) AS days_mismatched, first_mismatched FROM streak
 """
-
-
-MISMATCH_AGING_SQL = mismatch_aging_sql()

@@ -85,10 +85,8 @@ def anomaly_flags(
     spark: SparkSession, data_dir: str, quantile: float = DEFAULT_QUANTILE, tolerance: Decimal = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """Each enriched row flagged when its absolute difference exceeds the exact quantile."""
-    rows = enriched(spark, data_dir, tolerance)
-    return add_anomaly(rows, quantile=quantile).select(
-        "LoanID", "ClienteID", "_merge", "abs_difference", "mismatch", "anomaly"
-    )
+    rows = enriched(spark, data_dir, tolerance).select("LoanID", "ClienteID", "_merge", "abs_difference", "mismatch")
+    return add_anomaly(rows, quantile=quantile)
 
 
 ANOMALY_FLAGS_SQL = with_sql(FLAGGED_SQL, "SELECT LoanID, ClienteID, _merge, abs_difference, mismatch, anomaly FROM flagged")
@@ -140,7 +138,7 @@ def approx_anomaly_threshold(
     ``rank_error`` requires) and the exact count; a second counts rows above
     the estimate.
     """
-    rows = enriched(spark, data_dir, tolerance).select(col("abs_difference").cast("double").alias("v"))
+    rows = materialize(enriched(spark, data_dir, tolerance).select(col("abs_difference").cast("double").alias("v")), "differences")
     accuracy = int(round(10 / rank_error))
     head = rows.agg(F.percentile_approx("v", quantile, accuracy).alias("t"), F.count(F.lit(1)).alias("n")).first()
     threshold, n = head["t"], head["n"]

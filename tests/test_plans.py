@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadre.plans import analysis as ana
 from cuadre.plans import reconciliation as rec
@@ -67,3 +68,30 @@ def test_grouped_reports_share_one_aggregation(spark, odd_dir, scratch):
     plan = plan_of(run.reports["concentration_by_risk_segment"])
     assert plan.count("Expand") == 1
     assert plan.count("FileScan parquet") == 1
+
+
+def test_arrival_cut_offs_reach_the_scans(spark, odd_dir):
+    from cuadre.plans.reconciliation import reconciliation_status_changes
+
+    plan = reconciliation_status_changes(spark, odd_dir)._jdf.queryExecution().toString()
+    assert "LessThan(extracted_at," in plan
+
+
+def test_only_needed_columns_are_written_for_the_flags(spark, odd_dir):
+    from cuadre.plans.reports import anomaly_flags
+
+    flags = anomaly_flags(spark, odd_dir)
+    assert len(spark.read.parquet(*flags.inputFiles()).columns) <= 6
+
+
+def test_salts_follow_content_not_row_order(spark):
+    from cuadre.operators.reconcile import enrich
+
+    rows = spark.range(200).selectExpr("cast(null as long) k", "id v")
+    lookup = spark.createDataFrame([(1, "x")], "k long, w string")
+
+    def salted(df):
+        plan = enrich(df, lookup, key="k")._jdf.queryExecution().analyzed().toString()
+        return "monotonically" not in plan and "xxhash64(k" in plan
+
+    assert salted(rows) and salted(rows.orderBy(F.desc("v")))

@@ -36,3 +36,12 @@ def test_sample_counts_per_centre_are_binomial(spark, odd_dir):
     for centre, size in n.items():
         assert abs(k.get(centre, 0) - size * f) <= 4 * math.sqrt(size * f * (1 - f)) + 1, centre
     assert sample.columns == population.columns
+
+
+def test_the_sample_does_not_depend_on_where_files_lie(spark, odd_dir, scratch):
+    for feed in ("loan_originations", "ledger_balances", "risk_parameters"):
+        spark.read.parquet(f"{odd_dir}/{feed}.parquet").repartition(5).write.parquet(f"{scratch}/{feed}.parquet")
+    here = stratified_audit_sample(spark, odd_dir, fraction=0.1, seed=3)
+    there = stratified_audit_sample(spark, scratch, fraction=0.1, seed=3)
+    assert here.count() > 0
+    assert rows_of(here.collect()) == rows_of(there.collect())
