@@ -26,15 +26,18 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.text import documents, join_counted, mix, shingle_set
+from cuadre.llm.text import documents, join_counted, mix, pack_runs, shingle_set, unpack_runs
 from cuadre.operators.graph import connected_components
 from cuadre.session import materialize
 
 #: Members of the enumerated subsets, and sets of a family that one task compares with as many others.
-SUBSET, BLOCK = 2, 256
+SUBSET, BLOCK = 2, 2048
+#: Keys that a task connects at once before it sends them.
+KEYS_HELD = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -126,6 +129,63 @@ def _packed(i: int, members: np.ndarray) -> tuple:
     return [i], [members.tobytes()]
 
 
+def _chain(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sets with equal keys as a chain of (id, next id), and where each key's first set stands."""
+    order = np.lexsort((ids, keys))
+    same = keys[order][1:] == keys[order][:-1]
+    edges = np.stack((ids[order[:-1]][same], ids[order[1:]][same]), 1)
+    return np.unique(edges, axis=0), order[np.append(True, ~same)] if len(order) else order
+
+
+def _shared_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """Edges (src, dst) that connect all sets with a key in common, one less than the sets of each key.
+
+    Each task first connects its own sets and then sends only the first set of every
+    key, so a key of many sets is small before it is moved. Keys travel packed,
+    dealt out by their remainder.
+    """
+    parts = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    names = ["part", "keys", "ids"]
+
+    def pack(held: list[tuple[int, np.ndarray]], number: int) -> pa.RecordBatch:
+        keys = np.concatenate([k for _, k in held])
+        ids = np.repeat(np.array([i for i, _ in held], np.int64), [len(k) for _, k in held])
+        edges, first = _chain(keys, ids)
+        keys, ids = keys[first], ids[first]
+        part = (keys % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((ids, part))
+        ends = np.searchsorted(part[order], np.arange(parts + 1))
+        rows = [(p, keys[order[a:b]].tobytes(), pack_runs(ids[order[a:b]])) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        rows.append((-1 - number % parts, b"", edges.tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], names=names)
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, number = [], 0, TaskContext.get().partitionId()
+        for batch in batches:
+            for i, text in zip(batch.column(0), batch.column(1)):
+                keys = rule.keys(shingle_set(text.as_py(), rule.words))
+                if len(keys):
+                    held.append((i.as_py(), keys))
+                    size += len(keys)
+                if size >= KEYS_HELD:
+                    yield pack(held, number)
+                    held, size = [], 0
+        if held:
+            yield pack(held, number)
+
+    def connect(table: pa.Table) -> pa.Table:
+        if table.column("part")[0].as_py() < 0:
+            edges = np.concatenate([np.frombuffer(e.as_py(), np.int64) for e in table.column("ids")]).reshape(-1, 2)
+        else:
+            keys = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")])
+            edges = _chain(keys, np.concatenate([unpack_runs(i.as_py()) for i in table.column("ids")]))[0]
+        return pa.table([pa.array(edges[:, 0]), pa.array(edges[:, 1])], names=["src", "dst"])
+
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
+    packed = texts.mapInArrow(keyed, "part int, keys binary, ids binary")
+    return packed.groupBy("part").applyInArrow(connect, "src long, dst long")
+
+
 def linked(a: pd.DataFrame, b: pd.DataFrame, percent: int) -> list[tuple[int, int, int]]:
     """Links between the sets of two blocks (or within one, if ``a is b``).
 
@@ -183,16 +243,9 @@ def similar_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     sizes = {r["n"]: r["c"] for r in kinds.groupBy("n").agg(F.count("*").alias("c")).collect()}
     rule = Similarity(rule.words, rule.percent, cheapest_boundary(sizes, rule))
 
-    def keyed(i: int, members: np.ndarray) -> tuple:
-        keys = rule.keys(members).view(np.int64)
-        return keys, np.full(len(keys), i, np.int64)
-
     repeats = materialize(members.where("doc_id <> id").select("doc_id"), "set-copies")
     singles = join_counted(docs, repeats, "doc_id", "left_anti")
-    keys = _sets(singles, rule.words, keyed, "key long, id long")
-    before = F.lag("id").over(Window.partitionBy("key").orderBy("id"))
-    shared = keys.select("id", before.alias("before")).where("before <> id")
-    families = connected_components(shared.select(F.col("id").alias("src"), F.col("before").alias("dst")))
+    families = connected_components(_shared_keys(singles, rule))
     families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     counted = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     families = materialize(families.join(counted, "family").join(members.select("doc_id", "copies"), "doc_id"), "set-families")

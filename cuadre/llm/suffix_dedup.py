@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.text import BROADCAST_ROWS, documents, mix, substring_hashes, window_minima
+from cuadre.llm.text import BROADCAST_ROWS, documents, mix, pack_runs, substring_hashes, unpack_runs, window_minima
 from cuadre.session import materialize
 
 LENGTH = 100
@@ -214,7 +214,7 @@ def _sort_suffixes(docs: DataFrame, keys_of: Keys, finish: Finish, earlier: bool
             name, rows = task << 32 | number, []
             for r in np.flatnonzero(np.diff(edges)).tolist():
                 mine = order[edges[r] : edges[r + 1]]
-                rows.append((name, r, keys[mine].tobytes(), _pack_runs(owner[mine]), b""))
+                rows.append((name, r, keys[mine].tobytes(), pack_runs(owner[mine]), b""))
             # what puts the marks back in place: ids, lengths, counts, spans, positions, ranges
             steps = np.diff(np.concatenate([h[3] for h in held]), prepend=0).astype(np.int32)
             lengths = np.array([len(h[1]) for h in held], np.int64)
@@ -239,7 +239,7 @@ def _sort_suffixes(docs: DataFrame, keys_of: Keys, finish: Finish, earlier: bool
         if number < 0:
             return table
         keys = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
-        owners = np.concatenate([_unpack_runs(d.as_py()) for d in table.column("docs")])
+        owners = np.concatenate([unpack_runs(d.as_py()) for d in table.column("docs")])
         edge = bounds.value.keys
         below = int(edge[number - 1]) if 0 < number <= len(edge) else None
         above = int(edge[number]) if number < len(edge) else None
@@ -284,17 +284,6 @@ _NAMES = ["part", "range", "keys", "docs", "more"]
 _TYPES = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 
 
-def _pack_runs(owner: np.ndarray) -> bytes:
-    """Successive equal numbers as (number, count) pairs."""
-    first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-    return np.stack((owner[first], np.diff(np.append(first, len(owner)))), 1).tobytes()
-
-
-def _unpack_runs(packed: bytes) -> np.ndarray:
-    runs = np.frombuffer(packed, np.int64).reshape(-1, 2)
-    return np.repeat(runs[:, 0], runs[:, 1])
-
-
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
     """Texts with their spans; these are broadcast only below a counted number of rows and bytes."""
     size = spans.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.length("spans")), F.lit(0)).alias("bytes")).first()

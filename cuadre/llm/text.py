@@ -115,3 +115,14 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
         out, span = np.minimum(out[:-span], out[span:]), 2 * span
     rest = width - span
     return np.minimum(out[: len(out) - rest], out[rest:]) if rest else out
+
+
+def pack_runs(owner: np.ndarray) -> bytes:
+    """Successive equal numbers as (number, count) pairs."""
+    first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+    return np.stack((owner[first], np.diff(np.append(first, len(owner)))), 1).tobytes()
+
+
+def unpack_runs(packed: bytes) -> np.ndarray:
+    runs = np.frombuffer(packed, np.int64).reshape(-1, 2)
+    return np.repeat(runs[:, 0], runs[:, 1])
