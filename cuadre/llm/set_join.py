@@ -192,15 +192,18 @@ def linked(a: pd.DataFrame, b: pd.DataFrame, percent: int) -> list[tuple[int, in
     Returns (id, id, 0) for links that connect components, and (id, id, number of
     linked documents) for each set.
     """
-    both = a if a is b else pd.concat([a, b], ignore_index=True)
+    within = a is b
+    a = a.sort_values("members", key=lambda m: m.str.len(), ignore_index=True)
+    b = a if within else b.sort_values("members", key=lambda m: m.str.len(), ignore_index=True)
+    both = a if within else pd.concat([a, b], ignore_index=True)
     ids, copies = both["id"].to_numpy(), both["copies"].to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in both["members"]]
     sizes = np.array([len(s) for s in sets])
     numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     marked = np.zeros(int(numbers.max()) + 1, np.int32)
-    first_b = 0 if a is b else int(starts[len(a)])
-    others = np.arange(0 if a is b else len(a), len(both))
+    ends = starts + sizes
+    first = 0 if within else len(a)
     root = list(range(len(both)))
 
     def top(i: int) -> int:
@@ -210,14 +213,20 @@ def linked(a: pd.DataFrame, b: pd.DataFrame, percent: int) -> list[tuple[int, in
 
     rows, degree = [], np.zeros(len(both), np.int64)
     for i in range(len(a)):
-        mine = numbers[starts[i] : starts[i] + sizes[i]]
+        # sorted by size, the sets that are neither too small nor too large lie together
+        low = first + np.searchsorted(sizes[first:] * 100, sizes[i] * percent, "left")
+        high = first + np.searchsorted(sizes[first:] * percent, sizes[i] * 100, "right")
+        if low >= high:
+            continue
+        others = np.arange(low, high)
+        mine = numbers[starts[i] : ends[i]]
         marked[mine] = 1
-        common = np.add.reduceat(marked[numbers[first_b:]], starts[others] - first_b)
+        common = np.add.reduceat(marked[numbers[starts[low] : ends[high - 1]]], starts[others] - starts[low])
         marked[mine] = 0
         near = others[100 * common >= percent * (sizes[i] + sizes[others] - common)]
         near = near[ids[near] != ids[i]]
         degree[i] += copies[near].sum()
-        if a is not b:
+        if not within:
             degree[near] += copies[i]
         for j in near.tolist():
             if (x := top(i)) != (y := top(j)):
