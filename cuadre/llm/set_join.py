@@ -10,8 +10,8 @@ differ, which gives both kinds of key:
   scanned for them.
 
 The size at which one gives way to the other is where the keys cost least on
-the given sizes. Sets that share keys form families; within a family every pair
-is compared exactly, in blocks, and only the links that connect components leave
+the given sizes. Sets that share keys, and whose sizes and sketches allow them to be
+similar, form families; within a family every pair is compared exactly, in blocks, and only the links that connect components leave
 the task, so a group of copies never becomes a table of pairs.
 """
 
@@ -30,14 +30,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.text import documents, join_counted, mix, pack_runs, shingle_set, unpack_runs
+from cuadre.llm.text import documents, join_counted, mix, shingle_set
 from cuadre.operators.graph import connected_components
 from cuadre.session import materialize
 
 #: Members of the enumerated subsets, and sets of a family that one task compares with as many others.
 SUBSET, BLOCK = 2, 2048
-#: Keys that a task connects at once before it sends them.
-KEYS_HELD = 2_000_000
+#: Members of the sets whose keys a task holds before it sends them, and sets among them that make a key a crowded one.
+MEMBERS_HELD, CROWD = 3_000_000, 1000
+#: Most members of a share, on average; more would fill the sketch.
+SHARE = 350
+#: A share of a set as sent with its keys: id, number of keys, size of the set, number of its shares, and sketch.
+SET = np.dtype([("id", "<i8"), ("keys", "<i4"), ("n", "<i4"), ("shares", "<i4"), ("sketch", "<u8", 4)])
 
 
 @dataclass(frozen=True)
@@ -61,43 +65,54 @@ class Similarity:
         return level
 
     @lru_cache(maxsize=None)
-    def cells(self, level: int) -> tuple[int, int]:
-        """Cells for the sets of a class, and how many may be empty without their sets being joined on those."""
+    def cells(self, level: int) -> tuple[int, int, int]:
+        """Shares that the sets of a class are dealt into, cells of a share, and how many of those may be empty without being used.
+
+        Members that differ between similar sets are at most an even part in one of the
+        shares, which then has a cell with equal content.
+        """
         low = 1
         for _ in range(level):
             low = low * 100 // self.percent + 1
         high = low * 100 // self.percent
-        differ = 2 * high * (100 - self.percent) // (100 + self.percent)
-        empty = 2 + math.ceil(3 * (differ + 1) * math.exp(-low / (differ + 1)))
-        return differ + 1 + empty, empty
+        shares = -(-high // SHARE)
+        differ = 2 * high * (100 - self.percent) // (100 + self.percent) // shares
+        empty = 2 + math.ceil(3 * (differ + 1) * math.exp(-low / shares / (differ + 1)))
+        return shares, differ + 1 + empty, empty
 
     def subset_keys(self, members: np.ndarray) -> np.ndarray:
         first = members[: self.prefix(len(members))]
         pairs = np.array(list(combinations(range(len(first)), SUBSET)), np.int64).reshape(-1, SUBSET)
         return mix(first[pairs[:, 0]] * np.uint64(3) + mix(first[pairs[:, 1]]))
 
-    def cell_keys(self, members: np.ndarray, level: int) -> np.ndarray:
-        cells, empty = self.cells(level)
+    def cell_keys(self, members: np.ndarray, level: int, share: int) -> np.ndarray:
+        _, cells, empty = self.cells(level)
         cell = ((members >> np.uint64(20)) % np.uint64(cells)).astype(np.int64)
         sums = np.zeros(cells, np.uint64)
         np.add.at(sums, cell, mix(members))
-        keys = mix(sums + np.arange(cells, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level << 40))
+        place = np.arange(cells, dtype=np.uint64) + np.uint64((level << 48) + (share << 24))
+        keys = mix(sums + mix(place))
         filled = np.bincount(cell, minlength=cells) > 0
         return keys[filled] if cells - filled.sum() <= empty else keys
 
-    def keys(self, members: np.ndarray) -> np.ndarray:
-        n, found = len(members), []
-        if n <= self.boundary:
-            found.append(self.subset_keys(members))
+    def keys(self, members: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(number of shares, members of one share, its keys); similar sets have a key in common in a share that differs little."""
+        n = len(members)
+        if 0 < n <= self.boundary:
+            yield 1, members, np.unique(self.subset_keys(members))
         if n * 100 > self.boundary * self.percent or n > self.boundary:
-            found += [self.cell_keys(members, level) for level in (self.level(n), self.level(n) + 1)]
-        return np.unique(np.concatenate(found)) if n else np.zeros(0, np.uint64)
+            for level in (self.level(n), self.level(n) + 1):
+                shares = self.cells(level)[0]
+                dealt = (members >> np.uint64(40)) % np.uint64(shares)
+                for share in range(shares):
+                    mine = members[dealt == share] if shares > 1 else members
+                    yield shares, mine, np.unique(self.cell_keys(mine, level, share))
 
 
 def cheapest_boundary(sizes: dict[int, int], rule: Similarity) -> int:
     """The boundary with the fewest keys for sets of these sizes (size: how many sets)."""
     small = {n: c * math.comb(rule.prefix(n), SUBSET) for n, c in sizes.items() if n}
-    large = {n: c * sum(rule.cells(rule.level(n) + k)[0] for k in (0, 1)) for n, c in sizes.items() if n}
+    large = {n: c * sum(math.prod(rule.cells(rule.level(n) + k)[:2]) for k in (0, 1)) for n, c in sizes.items() if n}
 
     def cost(b: int) -> int:
         return sum(v for n, v in small.items() if n <= b) + sum(v for n, v in large.items() if n * 100 > b * rule.percent)
@@ -129,33 +144,98 @@ def _packed(i: int, members: np.ndarray) -> tuple:
     return [i], [members.tobytes()]
 
 
-def _chain(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sets with equal keys as a chain of (id, next id), and where each key's first set stands."""
-    order = np.lexsort((ids, keys))
-    same = keys[order][1:] == keys[order][:-1]
-    edges = np.stack((ids[order[:-1]][same], ids[order[1:]][same]), 1)
-    return np.unique(edges, axis=0), order[np.append(True, ~same)] if len(order) else order
+def _sketch(members: np.ndarray) -> np.ndarray:
+    """256 parity bits; two sketches differ in at most as many bits as their sets differ in members."""
+    odd = np.bincount(((members >> np.uint64(8)) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets can be similar and differ by no more than an even part in this share; true for size 0, which stands for many."""
+    n, m = a["n"].astype(np.int64), b["n"].astype(np.int64)
+    differ = np.bitwise_count(a["sketch"] ^ b["sketch"]).sum(-1, dtype=np.int64)
+    fits = (100 * np.minimum(n, m) >= percent * np.maximum(n, m)) & (differ * a["shares"] * (100 + percent) <= (n + m) * (100 - percent))
+    return fits | (n == 0) | (m == 0)
+
+
+def signed_keys(i: int, members: np.ndarray, rule: Similarity) -> list[tuple]:
+    """(id, size, shares, sketch, keys) for each share of a set."""
+    return [(i, len(members), shares, _sketch(mine), keys) for shares, mine, keys in rule.keys(members)] if len(members) else []
+
+
+def pack_keys(held: list[tuple], parts: int, hot: int) -> tuple[list[tuple[int, bytes, bytes]], np.ndarray]:
+    """Keys of (id, size, shares, sketch, keys) dealt out by remainder, as rows (part, keys, sets), and edges between sets.
+
+    Sets that share a key with at least ``hot`` others are connected here, and only the
+    first one is sent for that key, with size 0.
+    """
+    sets = np.zeros(2 * len(held), SET)
+    for at, (i, n, shares, sketch, _) in enumerate(held):
+        sets[2 * at : 2 * at + 2] = (i, 0, n, shares, sketch)
+    sets["n"][1::2] = 0
+    keys = np.concatenate([h[-1] for h in held])
+    owner = np.repeat(np.arange(len(held)) * 2, [len(h[-1]) for h in held])
+    order = np.argsort(keys, kind="stable")
+    keys, owner = keys[order], owner[order]
+    first = np.append(True, keys[1:] != keys[:-1])
+    count = np.diff(np.append(np.flatnonzero(first), len(keys)))
+    crowded = np.repeat(count > hot, count)
+    next_one = np.flatnonzero(crowded & ~first)
+    edges = np.unique(np.stack((sets["id"][owner[next_one - 1]], sets["id"][owner[next_one]]), 1), axis=0)
+    owner = owner + crowded
+    keys, owner = keys[first | ~crowded], owner[first | ~crowded]
+    part = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((owner, part))
+    keys, owner, ends = (keys[order] // np.uint64(parts)).astype(np.uint32), owner[order], np.searchsorted(part[order], np.arange(parts + 1))
+    rows = []
+    for p, (a, b) in enumerate(zip(ends, ends[1:])):
+        if b > a:
+            at, counts = np.unique(owner[a:b], return_counts=True)
+            sent = sets[at]
+            sent["keys"] = counts
+            rows.append((p, keys[a:b].tobytes(), sent.tobytes()))
+    return rows, edges
+
+
+def connect_keys(keys: np.ndarray, sets: np.ndarray, percent: int) -> np.ndarray:
+    """Edges that connect all sets which share a key and may be similar; ``sets`` lists the owners of successive keys."""
+    at = np.repeat(np.arange(len(sets)), sets["keys"])
+    order = np.lexsort((sets["n"][at], keys))
+    keys, at = keys[order], at[order]
+    same = keys[1:] == keys[:-1]
+    fits = np.zeros(len(same), bool)
+    fits[same] = _may_link(sets[at[:-1][same]], sets[at[1:][same]], percent)
+    edges = [np.stack((at[:-1][fits], at[1:][fits]), 1)]
+    # neighbours that do not fit may still be connected with other sets of their list
+    starts = np.flatnonzero(np.append(True, ~same))
+    broken = np.logical_or.reduceat(np.append(same & ~fits, False), starts)
+    ends = np.append(starts[1:], len(at))
+    lists = np.flatnonzero(broken & (ends - starts > 2))
+    lists = lists[np.unique(np.add.reduceat(mix(at.astype(np.uint64) + np.uint64(1)), starts)[lists], return_index=True)[1]]
+    for a, b in zip(starts[lists], ends[lists]):
+        left, front = at[a:b], []
+        while len(left):
+            if not front:
+                front, left = [left[0]], left[1:]
+            one = front.pop()
+            near = _may_link(sets[one], sets[left], percent)
+            found, left = left[near], left[~near]
+            front += found.tolist()
+            edges.append(np.stack((np.full(len(found), one), found), 1))
+    return np.unique(sets["id"][np.concatenate(edges)], axis=0)
 
 
 def _shared_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Edges (src, dst) that connect all sets with a key in common, one less than the sets of each key.
+    """Edges (src, dst) that connect all sets which have a key in common and may be similar by size and sketch.
 
-    Each task first connects its own sets and then sends only the first set of every
-    key, so a key of many sets is small before it is moved. Keys travel packed,
-    dealt out by their remainder.
+    Without the sketches, texts that share a frequent passage would hang together by
+    chance keys. Keys travel packed, with the sizes and sketches of their sets.
     """
     parts = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    names = ["part", "keys", "ids"]
-
-    def pack(held: list[tuple[int, np.ndarray]], number: int) -> pa.RecordBatch:
-        keys = np.concatenate([k for _, k in held])
-        ids = np.repeat(np.array([i for i, _ in held], np.int64), [len(k) for _, k in held])
-        edges, first = _chain(keys, ids)
-        keys, ids = keys[first], ids[first]
-        part = (keys % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((ids, part))
-        ends = np.searchsorted(part[order], np.arange(parts + 1))
-        rows = [(p, keys[order[a:b]].tobytes(), pack_runs(ids[order[a:b]])) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+    names = ["part", "keys", "sets"]
+
+    def pack(held: list[tuple], number: int) -> pa.RecordBatch:
+        rows, edges = pack_keys(held, parts, CROWD)
         rows.append((-1 - number % parts, b"", edges.tobytes()))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], names=names)
 
@@ -163,26 +243,25 @@ def _shared_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
         held, size, number = [], 0, TaskContext.get().partitionId()
         for batch in batches:
             for i, text in zip(batch.column(0), batch.column(1)):
-                keys = rule.keys(shingle_set(text.as_py(), rule.words))
-                if len(keys):
-                    held.append((i.as_py(), keys))
-                    size += len(keys)
-                if size >= KEYS_HELD:
+                members = shingle_set(text.as_py(), rule.words)
+                held += signed_keys(i.as_py(), members, rule)
+                size += len(members)
+                if size >= MEMBERS_HELD:
                     yield pack(held, number)
                     held, size = [], 0
         if held:
             yield pack(held, number)
 
     def connect(table: pa.Table) -> pa.Table:
+        sent = b"".join(table.column("sets").to_pylist())
         if table.column("part")[0].as_py() < 0:
-            edges = np.concatenate([np.frombuffer(e.as_py(), np.int64) for e in table.column("ids")]).reshape(-1, 2)
+            edges = np.frombuffer(sent, np.int64).reshape(-1, 2)
         else:
-            keys = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")])
-            edges = _chain(keys, np.concatenate([unpack_runs(i.as_py()) for i in table.column("ids")]))[0]
+            edges = connect_keys(np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32), np.frombuffer(sent, SET), rule.percent)
         return pa.table([pa.array(edges[:, 0]), pa.array(edges[:, 1])], names=["src", "dst"])
 
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    packed = texts.mapInArrow(keyed, "part int, keys binary, ids binary")
+    packed = texts.mapInArrow(keyed, "part int, keys binary, sets binary")
     return packed.groupBy("part").applyInArrow(connect, "src long, dst long")
 
 

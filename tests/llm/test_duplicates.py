@@ -81,6 +81,24 @@ def test_families_larger_than_a_block(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == expected_components(texts, 3, 90)
 
 
+@pytest.mark.parametrize(("hot", "size"), [(5, 200), (1000, 200), (1000, 3000)])
+def test_a_frequent_passage_does_not_connect_texts_but_near_copies_do(hot, size):
+    rng, rule = np.random.default_rng(1), set_join.Similarity()
+    passage = rng.integers(0, 2**63, size * 3 // 10, dtype=np.uint64)
+    texts = [np.unique(np.append(passage, rng.integers(0, 2**63, size * 7 // 10, dtype=np.uint64))) for _ in range(300)]
+    texts += [np.append(texts[0][k : k + size * 9 // 10], rng.integers(0, 2**63, 4, dtype=np.uint64)) for k in range(20)]
+    rows, edges = set_join.pack_keys([k for i, m in enumerate(texts) for k in set_join.signed_keys(i, m, rule)], 3, hot)
+    found = [edges]
+    for _, keys, sets in rows:
+        found.append(set_join.connect_keys(np.frombuffer(keys, np.uint32), np.frombuffer(sets, set_join.SET), rule.percent))
+    root = list(range(len(texts)))
+    for a, b in np.concatenate(found).tolist():
+        root = [root[a] if r == root[b] else r for r in root]
+    assert len({root[i] for i in (0, *range(300, 320))}) == 1
+    if hot == 1000:
+        assert len({root[i] for i in range(300)}) > 290
+
+
 def expected_cuts(texts, length=100):
     seen, out = set(), {}
     for i, text in sorted(texts.items()):
