@@ -18,6 +18,7 @@ the task, so a group of copies never becomes a table of pairs.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -95,18 +96,22 @@ class Similarity:
         filled = np.bincount(cell, minlength=cells) > 0
         return keys[filled] if cells - filled.sum() <= empty else keys
 
-    def keys(self, members: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(number of shares, members of one share, its keys); similar sets have a key in common in a share that differs little."""
-        n = len(members)
-        if 0 < n <= self.boundary:
-            yield 1, members, np.unique(self.subset_keys(members))
-        if n * 100 > self.boundary * self.percent or n > self.boundary:
-            for level in (self.level(n), self.level(n) + 1):
-                shares = self.cells(level)[0]
-                dealt = (members >> np.uint64(40)) % np.uint64(shares)
-                for share in range(shares):
-                    mine = members[dealt == share] if shares > 1 else members
-                    yield shares, mine, np.unique(self.cell_keys(mine, level, share))
+    def levels(self, n: int) -> tuple[int, ...]:
+        """Size classes in which a set of size n gets keys; -1 stands for enumerated subsets."""
+        small = (-1,) if 0 < n <= self.boundary else ()
+        return small + ((self.level(n), self.level(n) + 1) if n * 100 > self.boundary * self.percent else ())
+
+    def keys(self, members: np.ndarray) -> Iterator[tuple[tuple[int, int], int, np.ndarray, np.ndarray]]:
+        """((size class, share), number of shares, members of the share, its keys); similar sets have a key in common in a share that differs little."""
+        for level in self.levels(len(members)):
+            if level < 0:
+                yield (-1, 0), 1, members, np.unique(self.subset_keys(members))
+                continue
+            shares = self.cells(level)[0]
+            dealt = (members >> np.uint64(40)) % np.uint64(shares)
+            for share in range(shares):
+                mine = members[dealt == share] if shares > 1 else members
+                yield (level, share), shares, mine, np.unique(self.cell_keys(mine, level, share))
 
 
 def cheapest_boundary(sizes: dict[int, int], rule: Similarity) -> int:
@@ -120,6 +125,25 @@ def cheapest_boundary(sizes: dict[int, int], rule: Similarity) -> int:
     return min(sorted({0, *(n for n in sizes if rule.prefix(n) < 40)}), key=cost)
 
 
+def key_lanes(sizes: dict[int, int], rule: Similarity) -> dict[tuple[int, int], tuple[float, float]]:
+    """Start and width, between 0 and 1, of the stretch that each (size class, share) gets for its keys.
+
+    Widths follow the number of keys, so equal cuts of the whole are equal work, and
+    the keys of one share of a set fall into few cuts.
+    """
+    load: Counter[tuple[int, int]] = Counter()
+    for n, count in sizes.items():
+        for level in rule.levels(n):
+            shares, keys = rule.cells(level)[:2] if level >= 0 else (1, math.comb(rule.prefix(n), SUBSET))
+            for share in range(shares):
+                load[level, share] += count * keys
+    total, start, lanes = load.total(), 0, {}
+    for lane, keys in sorted(load.items()):
+        lanes[lane] = (start / total, keys / total)
+        start += keys
+    return lanes
+
+
 def _sets(docs: DataFrame, words: int, make: Callable[[int, np.ndarray], list[tuple]], schema: str) -> DataFrame:
     """Rows that ``make`` gives for the id and the set of each text."""
     names = [f.split()[0] for f in schema.split(",")]
@@ -159,23 +183,23 @@ def _may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 
 def signed_keys(i: int, members: np.ndarray, rule: Similarity) -> list[tuple]:
-    """(id, size, shares, sketch, keys) for each share of a set."""
-    return [(i, len(members), shares, _sketch(mine), keys) for shares, mine, keys in rule.keys(members)] if len(members) else []
+    """(id, size, shares, sketch, (size class, share), keys) for each share of a set."""
+    return [(i, len(members), shares, _sketch(mine), lane, keys) for lane, shares, mine, keys in rule.keys(members)] if len(members) else []
 
 
-def pack_keys(held: list[tuple], parts: int, hot: int) -> tuple[list[tuple[int, bytes, bytes]], np.ndarray]:
-    """Keys of (id, size, shares, sketch, keys) dealt out by remainder, as rows (part, keys, sets), and edges between sets.
+def pack_keys(held: list[tuple], parts: int, hot: int, lanes: dict) -> tuple[list[tuple[int, bytes, bytes]], np.ndarray]:
+    """Keys of ``signed_keys`` dealt out by their place on the lanes, as rows (part, keys, sets), and edges between sets.
 
     Sets that share a key with at least ``hot`` others are connected here, and only the
     first one is sent for that key, with size 0.
     """
     sets = np.zeros(2 * len(held), SET)
-    for at, (i, n, shares, sketch, _) in enumerate(held):
+    for at, (i, n, shares, sketch, _, _) in enumerate(held):
         sets[2 * at : 2 * at + 2] = (i, 0, n, shares, sketch)
     sets["n"][1::2] = 0
     keys = np.concatenate([h[-1] for h in held])
     owner = np.repeat(np.arange(len(held)) * 2, [len(h[-1]) for h in held])
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, owner = keys[order], owner[order]
     first = np.append(True, keys[1:] != keys[:-1])
     count = np.diff(np.append(np.flatnonzero(first), len(keys)))
@@ -184,9 +208,11 @@ def pack_keys(held: list[tuple], parts: int, hot: int) -> tuple[list[tuple[int,
     edges = np.unique(np.stack((sets["id"][owner[next_one - 1]], sets["id"][owner[next_one]]), 1), axis=0)
     owner = owner + crowded
     keys, owner = keys[first | ~crowded], owner[first | ~crowded]
-    part = (keys % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((owner, part))
-    keys, owner, ends = (keys[order] // np.uint64(parts)).astype(np.uint32), owner[order], np.searchsorted(part[order], np.arange(parts + 1))
+    start, width = np.array([lanes.get(h[-2], (0.0, 1.0)) for h in held]).T
+    place = start[owner // 2] + width[owner // 2] * (keys / 2.0**64)
+    part = np.minimum(place * parts, parts - 1).astype(np.int64)
+    order = np.argsort(part * len(sets) + owner)
+    keys, owner, ends = keys[order].astype(np.uint32), owner[order], np.searchsorted(part[order], np.arange(parts + 1))
     rows = []
     for p, (a, b) in enumerate(zip(ends, ends[1:])):
         if b > a:
@@ -225,7 +251,7 @@ def connect_keys(keys: np.ndarray, sets: np.ndarray, percent: int) -> np.ndarray
     return np.unique(sets["id"][np.concatenate(edges)], axis=0)
 
 
-def _shared_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
+def _shared_keys(docs: DataFrame, rule: Similarity, lanes: dict[tuple[int, int], tuple[float, float]]) -> DataFrame:
     """Edges (src, dst) that connect all sets which have a key in common and may be similar by size and sketch.
 
     Without the sketches, texts that share a frequent passage would hang together by
@@ -235,7 +261,7 @@ def _shared_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
     names = ["part", "keys", "sets"]
 
     def pack(held: list[tuple], number: int) -> pa.RecordBatch:
-        rows, edges = pack_keys(held, parts, CROWD)
+        rows, edges = pack_keys(held, parts, CROWD, lanes)
         rows.append((-1 - number % parts, b"", edges.tobytes()))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], names=names)
 
@@ -333,7 +359,7 @@ def similar_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
 
     repeats = materialize(members.where("doc_id <> id").select("doc_id"), "set-copies")
     singles = join_counted(docs, repeats, "doc_id", "left_anti")
-    families = connected_components(_shared_keys(singles, rule))
+    families = connected_components(_shared_keys(singles, rule, key_lanes(sizes, rule)))
     families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     counted = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     families = materialize(families.join(counted, "family").join(members.select("doc_id", "copies"), "doc_id"), "set-families")

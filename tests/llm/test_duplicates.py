@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -87,7 +89,8 @@ def test_a_frequent_passage_does_not_connect_texts_but_near_copies_do(hot, size)
     passage = rng.integers(0, 2**63, size * 3 // 10, dtype=np.uint64)
     texts = [np.unique(np.append(passage, rng.integers(0, 2**63, size * 7 // 10, dtype=np.uint64))) for _ in range(300)]
     texts += [np.append(texts[0][k : k + size * 9 // 10], rng.integers(0, 2**63, 4, dtype=np.uint64)) for k in range(20)]
-    rows, edges = set_join.pack_keys([k for i, m in enumerate(texts) for k in set_join.signed_keys(i, m, rule)], 3, hot)
+    lanes = set_join.key_lanes(Counter(map(len, texts)), rule)
+    rows, edges = set_join.pack_keys([k for i, m in enumerate(texts) for k in set_join.signed_keys(i, m, rule)], 3, hot, lanes)
     found = [edges]
     for _, keys, sets in rows:
         found.append(set_join.connect_keys(np.frombuffer(keys, np.uint32), np.frombuffer(sets, set_join.SET), rule.percent))
