@@ -86,15 +86,25 @@ class Similarity:
         pairs = np.array(list(combinations(range(len(first)), SUBSET)), np.int64).reshape(-1, SUBSET)
         return mix(first[pairs[:, 0]] * np.uint64(3) + mix(first[pairs[:, 1]]))
 
-    def cell_keys(self, members: np.ndarray, level: int, share: int) -> np.ndarray:
-        _, cells, empty = self.cells(level)
-        cell = ((members >> np.uint64(20)) % np.uint64(cells)).astype(np.int64)
-        sums = np.zeros(cells, np.uint64)
-        np.add.at(sums, cell, mix(members))
-        place = np.arange(cells, dtype=np.uint64) + np.uint64((level << 48) + (share << 24))
-        keys = mix(sums + mix(place))
-        filled = np.bincount(cell, minlength=cells) > 0
-        return keys[filled] if cells - filled.sum() <= empty else keys
+    @lru_cache(maxsize=None)
+    def cuts(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes at which the cells of all shares start, but the first, and a number for each cell's place."""
+        shares, cells, _ = self.cells(level)
+        starts = [(k << 64) // (shares * cells) for k in range(1, shares * cells)]
+        return np.array(starts, np.uint64), mix(np.arange(shares * cells, dtype=np.uint64) + np.uint64(level << 48))
+
+    def cell_keys(self, members: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Members and keys of each share; sorted members lie cell after cell."""
+        shares, cells, empty = self.cells(level)
+        starts, places = self.cuts(level)
+        ends = np.concatenate(([0], np.searchsorted(members, starts), [len(members)]))
+        sums = np.append(np.uint64(0), np.cumsum(mix(members)))[ends]
+        keys = mix(sums[1:] - sums[:-1] + places).reshape(shares, cells)
+        filled = (ends[1:] > ends[:-1]).reshape(shares, cells)
+        for share in range(shares):
+            some = filled[share]
+            mine = members[ends[share * cells] : ends[(share + 1) * cells]]
+            yield mine, keys[share][some] if cells - some.sum() <= empty else keys[share]
 
     def levels(self, n: int) -> tuple[int, ...]:
         """Size classes in which a set of size n gets keys; -1 stands for enumerated subsets."""
@@ -107,11 +117,8 @@ class Similarity:
             if level < 0:
                 yield (-1, 0), 1, members, np.unique(self.subset_keys(members))
                 continue
-            shares = self.cells(level)[0]
-            dealt = (members >> np.uint64(40)) % np.uint64(shares)
-            for share in range(shares):
-                mine = members[dealt == share] if shares > 1 else members
-                yield (level, share), shares, mine, np.unique(self.cell_keys(mine, level, share))
+            for share, (mine, keys) in enumerate(self.cell_keys(members, level)):
+                yield (level, share), self.cells(level)[0], mine, keys
 
 
 def cheapest_boundary(sizes: dict[int, int], rule: Similarity) -> int:

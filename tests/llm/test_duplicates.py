@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
-
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -86,9 +84,9 @@ def test_families_larger_than_a_block(spark, monkeypatch):
 @pytest.mark.parametrize(("hot", "size"), [(5, 200), (1000, 200), (1000, 3000)])
 def test_a_frequent_passage_does_not_connect_texts_but_near_copies_do(hot, size):
     rng, rule = np.random.default_rng(1), set_join.Similarity()
-    passage = rng.integers(0, 2**63, size * 3 // 10, dtype=np.uint64)
-    texts = [np.unique(np.append(passage, rng.integers(0, 2**63, size * 7 // 10, dtype=np.uint64))) for _ in range(300)]
-    texts += [np.append(texts[0][k : k + size * 9 // 10], rng.integers(0, 2**63, 4, dtype=np.uint64)) for k in range(20)]
+    passage = rng.integers(0, 2**64, size * 3 // 10, dtype=np.uint64)
+    texts = [np.unique(np.append(passage, rng.integers(0, 2**64, size * 7 // 10, dtype=np.uint64))) for _ in range(300)]
+    texts += [np.unique(np.append(texts[0][k : k + size * 9 // 10], rng.integers(0, 2**64, 4, dtype=np.uint64))) for k in range(20)]
     lanes = set_join.key_lanes(Counter(map(len, texts)), rule)
     rows, edges = set_join.pack_keys([k for i, m in enumerate(texts) for k in set_join.signed_keys(i, m, rule)], 3, hot, lanes)
     found = [edges]
