@@ -17,7 +17,7 @@ such sorts narrow the work down:
    as a whole, and no other copy needs it;
 3. every suffix that is left.
 
-Only keys, positions and spans are moved, never texts.
+Only keys, positions and spans are moved, and no texts but those of repeated ids.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.text import BROADCAST_ROWS, documents, mix, pack_runs, substring_hashes, unpack_runs, window_minima
+from cuadre.llm.text import BROADCAST_ROWS, documents, mix, one_row_per_id, pack_runs, substring_hashes, unpack_runs, window_minima
 from cuadre.session import materialize
 
 LENGTH = 100
@@ -314,9 +314,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (bytes: a cut
     may fall inside a character). A null text is empty. Rows without an id are left
-    out; of repeated rows of one id only the smallest text counts for the others.
+    out. Repeated rows of one id count once, with their smallest text: it alone is
+    compared with other documents, and the result has one row for the id.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = one_row_per_id(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     spans = repeated_spans(docs)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.session import materialize
+
 #: The six characters that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
@@ -40,6 +42,23 @@ def join_counted(big: DataFrame, small: DataFrame, on: str | list[str], how: str
     return big.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on, how)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """One row of each doc_id: that with the smallest text, then the smallest other columns; null texts come last.
+
+    Rows without an id all stay. Only ids are counted for this, and only rows whose
+    id repeats are moved.
+    """
+    counted = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("copies"))
+    repeated = materialize(counted.where("copies > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    order = F.struct(F.col("text").isNull().alias("missing"), F.struct("text", *rest).alias("row"))
+    first = join_counted(docs, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(order).alias("first"))
+    first = materialize(first.select("doc_id", "first.row.*").select(*docs.columns), "first-rows")
+    return join_counted(docs, repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(first)
+
+
 # --- hashing of byte arrays; all arithmetic is modulo 2^64 ---
 
 _MULTIPLIER = 0x9E3779B97F4A7C15

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cuadre.llm import line_dedup, set_join, suffix_dedup
-from tests.llm.odd_texts import corpus, documents
+from tests.llm.odd_texts import corpus, documents, sentences
 
 BLANKS = " \t\n\x0b\f\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -121,6 +121,16 @@ def test_repeated_substrings_match_brute_force(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept), r.kept_sha256) for r in found} == expected_cuts(texts)
 
 
+def test_repeated_rows_of_an_id_keep_one_whole_text(spark):
+    a, b, c = (" ".join(sentences(seed, 4)) for seed in (11, 12, 13))
+    small, large = sorted((b, f"{b[:-1]} {a}"))
+    rows = [(1, a), (1, a), (2, large), (2, small), (3, None), (3, c), (4, c)]
+    found = [(r.doc_id, bytes(r.kept).decode()) for r in suffix_dedup.remove_repeats(documents(spark, rows)).collect()]
+    expected = expected_cuts({1: a, 2: small, 3: c, 4: c})
+    assert sorted(found) == [(i, expected[i][3].decode()) for i in (1, 2, 3, 4)]
+    assert dict(found)[1] == a and dict(found)[3] == c and dict(found)[4] == ""
+
+
 def test_a_string_over_several_ranges_is_marked_once_first():
     rng = np.random.default_rng(0)
     keys = np.where(rng.random(4000) < 0.5, 7, rng.integers(0, 500, 4000)).astype(np.uint64)
