@@ -6,7 +6,10 @@ then the cells next to it, in the order in which they are estimated to hold
 neighbours: by the squared distances to the cell borders that must be crossed.
 The candidates of all tables are merged and ranked by their exact inner
 products. Vectors get one more component that makes their lengths equal, so the
-largest inner products are the smallest distances.
+largest inner products are the smallest distances. This is done in bands of
+similar length, each with its own longest vector: scaled by a much longer one,
+vectors would all fall almost into one point. A query whose cells hold too few
+candidates is compared with every vector.
 
 The defaults reach a recall above 0.9 for 20 neighbours on unit vectors of 64
 nearly independent components, the hardest case; there a query visits cells with
@@ -39,6 +42,8 @@ class Index:
 
 #: Vectors and queries that one task compares.
 ROWS, QUERIES = 10_000, 2_000
+#: Longest to shortest vector of a band.
+BAND = 2.0
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -66,13 +71,28 @@ def probe_order(inside: np.ndarray, probes: int) -> np.ndarray:
     return np.array(found)
 
 
-def search(x: np.ndarray, ids: np.ndarray, q: np.ndarray, query_ids: np.ndarray, longest: float, k: int, index: Index) -> pd.DataFrame:
-    """The ``k`` nearest candidates of every query among the vectors ``x``."""
+def lengths(x: np.ndarray) -> np.ndarray:
+    """Length of every vector; squares of very large or small numbers do not leave the range."""
+    peak = np.abs(x).max(1)
+    return peak * np.sqrt(((x / peak[:, None]) ** 2).sum(1))
+
+
+def longest_in_band(size: np.ndarray) -> np.ndarray:
+    """For every length the largest of its band; a band spans a factor of ``BAND``, counted from the largest of all."""
+    logs = np.log(size)
+    band = np.floor((logs.max() - logs) / np.log(BAND)).astype(np.int64)
+    longest = np.zeros(band.max() + 1)
+    np.maximum.at(longest, band, size)
+    return longest[band]
+
+
+def search(x: np.ndarray, ids: np.ndarray, q: np.ndarray, query_ids: np.ndarray, k: int, index: Index) -> pd.DataFrame:
+    """The ``k`` nearest candidates of every query among the vectors ``x``; fewer only if there are fewer vectors."""
     rng = np.random.default_rng(index.seed)
     m, dim = index.projections, x.shape[1]
-    level = x / longest
+    level = x / longest_in_band(lengths(x))[:, None]
     level = np.hstack((level, np.sqrt(np.maximum(0, 1 - (level**2).sum(1, keepdims=True)))))
-    asked = np.hstack((q / np.sqrt((q**2).sum(1, keepdims=True)), np.zeros((len(q), 1))))
+    asked = np.hstack((q / lengths(q)[:, None], np.zeros((len(q), 1))))
     candidate = np.zeros((len(q), len(x)), bool)
     weights = 1021 ** np.arange(m, dtype=np.int64)  # cells as numbers
     for _ in range(index.tables):
@@ -86,7 +106,10 @@ def search(x: np.ndarray, ids: np.ndarray, q: np.ndarray, query_ids: np.ndarray,
             place = np.minimum(np.searchsorted(cells, to), len(cells) - 1)
             visited[i, place[cells[place] == to]] = True
         candidate |= visited[:, cell_of]
-    candidate &= query_ids[:, None] != ids[None, :]
+    other = query_ids[:, None] != ids[None, :]
+    candidate &= other
+    few = candidate.sum(1) < k
+    candidate[few] = other[few]
     rows = []
     for at in range(0, len(q), 256):
         scores = np.where(candidate[at : at + 256], q[at : at + 256] @ x.T, -np.inf)
@@ -106,7 +129,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, index: Index =
     Both tables have vec_id and embedding. Vectors that are null, zero, or hold a
     null or a number that is not finite take no part, nor do rows without an id;
     only vectors of equal length are compared. A query is never its own
-    neighbour. Ties go to the smaller vec_id. Repeated rows count once.
+    neighbour. Ties go to the smaller vec_id. Repeated rows count once. A query gets
+    fewer than ``k`` only if there are fewer other vectors.
     """
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
     fit = f"vec_id is not null and embedding is not null and {finite} and exists(embedding, x -> x <> 0)"
@@ -116,9 +140,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, index: Index =
     copies = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
     x = materialize(x.withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     q = materialize(queries.where(fit).selectExpr(*columns).dropDuplicates(["vec_id"]), "queries")
-    size = x.agg(F.count("*").alias("n"), F.max(F.aggregate("v", F.lit(0.0), lambda a, b: a + b * b)).alias("longest")).first()
-    slices, blocks = -(-size["n"] // ROWS) or 1, -(-q.count() // QUERIES) or 1
-    longest = float(np.sqrt(size["longest"] or 1.0)) * (1 + 1e-12)
+    slices, blocks = -(-x.count() // ROWS) or 1, -(-q.count() // QUERIES) or 1
 
     def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         placed = table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
@@ -127,7 +149,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, index: Index =
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if not len(a) or not len(b):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search(np.stack(a["v"]), a["vec_id"].to_numpy(), np.stack(b["v"]), b["vec_id"].to_numpy(), longest, k, index)
+        return search(np.stack(a["v"]), a["vec_id"].to_numpy(), np.stack(b["v"]), b["vec_id"].to_numpy(), k, index)
 
     rows, asked = dealt(x, "slice", slices, "block", blocks), dealt(q, "block", blocks, "slice", slices)
     found = rows.cogroup(asked).applyInPandas(compare, FOUND)

@@ -132,6 +132,29 @@ def test_neighbours_recall_ties_and_unfit_vectors(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("spread", ["one long", "many lengths"])
+def test_neighbours_of_vectors_of_very_different_lengths(spread):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((3000, 32))
+    x /= np.sqrt((x**2).sum(1, keepdims=True))
+    x *= np.exp(rng.uniform(-4, 4, (3000, 1))) if spread == "many lengths" else 1
+    x[7] *= 1000 if spread == "one long" else 1
+    ids, asked = np.arange(3000), np.arange(0, 3000, 20)
+    found = neighbours.search(x, ids, x[asked], asked, 20, neighbours.Index())
+    assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == len(asked)
+    scores = x[asked] @ x.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    near = found.groupby("query_id")["vec_id"].agg(set)
+    assert np.mean([len(near[i] & set(b)) / 20 for i, b in zip(asked, best.tolist())]) >= 0.9
+
+
+def test_few_vectors_are_all_neighbours():
+    x = np.random.default_rng(5).standard_normal((15, 64))
+    found = neighbours.search(x, np.arange(15), x, np.arange(15), 20, neighbours.Index(tables=1, probes=1))
+    assert (found.groupby("query_id").size() == 14).all()
+
+
 def test_probes_come_in_order_of_cost():
     inside = np.array([0.1, 0.6, 0.45])
     steps = neighbours.probe_order(inside, 27)
