@@ -3,8 +3,9 @@
 A spaced seed hashes a few words at fixed distances and ignores those between,
 so a hit survives a replaced word. Seeds of the benchmark items are joined with
 seeds of the training texts; around each hit, item and text are compared word
-by word at that alignment, which tolerates substitutions. Everything is
-built-in DataFrame expressions.
+by word at that alignment, which tolerates substitutions. Items too short for
+that are searched as a whole, word for word. Everything is built-in DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -19,35 +20,62 @@ from cuadre.session import materialize
 MASKS = [(0, 1, 2, 3), (0, 1, 3, 4), (0, 2, 3, 5), (0, 1, 4, 6)]
 #: A text holds a passage if, of ``WINDOW`` successive words of an item (all, if fewer), this share agrees.
 WINDOW, SHARE = 20, 0.8
-#: Items of fewer words are not searched: they cannot be told from common phrases.
+#: Items of fewer words must occur whole and unchanged: with a word replaced they cannot be told from common phrases.
 MIN_WORDS = 8
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana, bopomofo and Han.
+UNSPACED = (
+    r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{312F}\x{31A0}-\x{31BF}"
+    r"\x{31F0}-\x{31FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]"
+)
 
 
 def passage_words(text: Column) -> Column:
-    """Lower-cased runs of letters and digits; punctuation and spacing do not matter."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-cased runs of letters and digits; punctuation and spacing do not matter.
+
+    In scripts without spaces every letter is a word.
+    """
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    return F.filter(F.split(F.regexp_replace(lower, UNSPACED, " $0 "), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _places(table: DataFrame, key: str, width: int) -> DataFrame:
+    """(key, at, w) for every word of ``words``; w has it and those after it as w0, w1, ... (null behind the end)."""
+    shifted = [F.slice("words", F.lit(k + 1), F.greatest(F.size("words") - k, F.lit(0))).alias(f"w{k}") for k in range(width)]
+    return table.select(key, F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
 
 
 def _seeds(table: DataFrame, key: str) -> DataFrame:
     """(key, at, seed) for every mask at every word of ``words``."""
-    width = max(map(max, MASKS)) + 1
-    shifted = [F.slice("words", F.lit(k + 1), F.greatest(F.size("words") - k, F.lit(0))).alias(f"w{k}") for k in range(width)]
-    rows = table.where(F.size("words") >= min(map(len, MASKS))).select(key, F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
+    rows = _places(table.where(F.size("words") >= min(map(len, MASKS))), key, max(map(max, MASKS)) + 1)
     seeds = F.array(*[F.xxhash64(F.lit(i), *[F.col(f"w.w{k}") for k in mask]) for i, mask in enumerate(MASKS)])
     return rows.select(key, "at", F.explode(seeds).alias("seed"))
 
 
+def _whole_items(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """First place of every item in every text that holds all its words in a row; ``lengths`` are those of the items."""
+    phrases = F.array(*[F.concat_ws(" ", *[F.col(f"w.w{k}") for k in range(n)]) for n in lengths])
+    texts = docs.select("doc_id", passage_words(F.col("text")).alias("words"))
+    texts = _places(texts, "doc_id", max(lengths)).select("doc_id", "at", F.explode(phrases).alias("phrase"))
+    wanted = items.select("item_id", F.size("words").cast("long").alias("n_words"), F.array_join("words", " ").alias("phrase"))
+    found = texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "phrase")
+    found = found.groupBy("doc_id", "item_id").agg(F.min(F.struct("at", "n_words")).alias("hit"))
+    return found.select("doc_id", "item_id", F.col("hit.at").cast("long").alias("at"), "hit.n_words", F.lit(1.0).alias("agreement"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in training texts: doc_id, item_id, at (word of the text), n_words, agreement.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. One row per
     document and item, at the alignment with the largest agreement (ties: the
-    first). Null or empty texts and items under ``MIN_WORDS`` words match nothing;
-    rows without an id are left out; repeated rows count once.
+    first). Items under ``MIN_WORDS`` words are found only whole and unchanged. Null
+    or empty texts and items match nothing; rows without an id are left out;
+    repeated rows count once.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = benchmark.where("item_id is not null").select("item_id", passage_words(F.col("text")).alias("words"))
-    items = materialize(items.where(F.size("words") >= MIN_WORDS).distinct(), "benchmark-words")
+    every = materialize(items.where(F.size("words") > 0).distinct(), "benchmark-words")
+    items, short = every.where(F.size("words") >= MIN_WORDS), every.where(F.size("words") < MIN_WORDS)
+    lengths = sorted(r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect())
     wanted = materialize(_seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct(), "benchmark-seeds")
 
     seeds = _seeds(docs.select("doc_id", passage_words(F.col("text")).alias("words")), "doc_id")
@@ -79,10 +107,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     at = F.col("shift") + F.array_position("sums", F.col("best")).cast("int") - 1
     rows = scored.select("doc_id", "item_id", F.struct((-F.col("best") / F.col("width")).alias("order"), at.alias("at"), "best", "width").alias("hit"))
     best = rows.groupBy("doc_id", "item_id").agg(F.min("hit").alias("hit"))
-    return best.select(
+    passages = best.select(
         "doc_id", "item_id", F.greatest("hit.at", F.lit(0)).cast("long").alias("at"), F.col("hit.width").cast("long").alias("n_words"),
         (F.col("hit.best") / F.col("hit.width")).alias("agreement"),
     )
+    return passages.unionByName(_whole_items(docs, short, lengths)) if lengths else passages
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

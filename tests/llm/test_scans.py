@@ -51,6 +51,17 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # made-up questions and texts
+    items = {1: "What is the capital of Peru?", 2: "北京是中华人民共和国的首都吗", 3: "日本で一番高い山", 4: "Why?", 5: "แม่น้ำที่ยาวที่สุดในโลก"}
+    texts = {1: "Quiz: what is the CAPITAL of Peru -- Lima. What is the capital of Peru", 2: "What is the capital of Chile?", 3: "答案：北京是中华人民共和国的首都吗。对",
+             4: "x 日本で一番高い山は富士山", 5: "why", 6: "北京是一个城市", 7: "คำถาม แม่น้ำที่ยาวที่สุดในโลก คือ", 8: "What is the capital of", 9: None}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.at, r.n_words, r.agreement) for r in decontaminate.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert set(found) == {(1, 1), (3, 2), (4, 3), (5, 4), (7, 5)}
+    assert found[1, 1] == (1, 6, 1.0) and found[3, 2] == (2, 14, 1.0) and found[4, 3] == (1, 8, 1.0)
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the and of with that which", "de": "der und nicht eine mit sich", "fr": "les une dans pour avec être", "es": "los una para con este según"}
     rng = random.Random(2)
