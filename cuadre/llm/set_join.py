@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.text import documents, join_counted, mix, shingle_set
+from cuadre.llm.text import documents, join_counted, mix, one_row_per_id, shingle_set
 from cuadre.operators.graph import connected_components
 from cuadre.session import materialize
 
@@ -399,6 +399,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Corpus stage: of each group of near-duplicates (five words, 80 percent) keep the document with the smallest id."""
+    """Corpus stage: of each group of near-duplicates (five words, 80 percent) keep the document with the smallest id.
+
+    Of repeated rows of one id only the first by text, then by the other columns, stays.
+    """
+    docs = one_row_per_id(docs)
     found = similar_sets(docs, Similarity()).where("component_id <> doc_id").select("doc_id")
     return join_counted(docs, materialize(found, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)

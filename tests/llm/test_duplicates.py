@@ -74,6 +74,15 @@ def test_near_duplicates_match_all_pairs(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == expected_components(texts, words, percent)
 
 
+def test_near_duplicate_stage_keeps_one_row_of_a_repeated_id(spark):
+    s = sentences(21, 12)
+    a, b = " ".join(s[:6]), " ".join(s[6:])
+    docs = documents(spark, [(1, a), (1, a), (2, a), (3, b), (3, None), (None, b), (None, b)])
+    kept = set_join.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text, r.key) for r in kept.collect()) == sorted([(0, b, "k"), (0, b, "k"), (1, a, "k"), (3, b, "k")])
+
+
 def test_families_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(set_join, "BLOCK", 4)
     texts = {k: " ".join(f"w{j}" for j in range(k, 60 + k)) for k in range(25)}
