@@ -166,6 +166,14 @@ def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]
         yield text
 
 
+def decoded_sha256(ids: Iterable[int], tokens: dict[int, bytes]) -> str:
+    """Digest of the decoded text in UTF-8, fed piece by piece."""
+    digest = hashlib.sha256()
+    for text in decode_stream(ids, tokens):
+        digest.update(text.encode())
+    return digest.hexdigest()
+
+
 _ENCODERS: dict[tuple[str, str], Encoder] = {}
 
 
@@ -201,8 +209,7 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTE
                     ids = encoder.encode(text.as_py() or "")
                     numbers = array("I")
                     numbers.frombytes(ids)
-                    decoded = b"".join(map(tokens.__getitem__, numbers))
-                    rows.append((len(numbers), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(), ids))
+                    rows.append((len(numbers), hashlib.sha256(ids).hexdigest(), decoded_sha256(numbers, tokens), ids))
                 counts, of_ids, of_text, raw = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(counts, pa.int64()), pa.array(of_ids), pa.array(of_text), pa.array(raw, pa.binary())],

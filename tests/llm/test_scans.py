@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -94,10 +95,12 @@ def test_ids_equal_the_reference_encoder_and_decode_back(spark, rank_file):
         assert ids.tolist() == known.encode_ordinary(text)
         assert r.n_tokens == len(ids)
         assert "".join(byte_bpe.decode_stream(ids, names)) == text
+        assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_a_cut_character_is_replaced_when_decoding():
     assert "".join(byte_bpe.decode_stream([0, 1], {0: b"a\xc3", 1: b"b"})) == "a�b"
+    assert byte_bpe.decoded_sha256([0, 1], {0: b"a\xc3", 1: b"b"}) == hashlib.sha256("a�b".encode()).hexdigest()
 
 
 def test_scores_are_probabilities_and_counts_are_exact(spark):
