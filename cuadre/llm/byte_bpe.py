@@ -20,6 +20,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import regex
@@ -31,8 +32,8 @@ from cuadre.llm.text import documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts in Latin letters only are split by the standard library, with the same classes spelled out up to this character.
 LATIN_END = 0x250
-#: Bounds of one worker's memory; a full table is emptied and grows anew.
-MAX_PIECES, MAX_PIECE_CHARS, MAX_BORDERS = 1_200_000, 64, 1_000_000
+#: Bounds of one worker's memory, some 100 MB in all: pieces and borders of one generation, and the longest piece kept.
+MAX_PIECES, MAX_PIECE_CHARS, MAX_BORDERS = 200_000, 64, 150_000
 _NEVER = 1 << 40
 
 OUTPUT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids binary"
@@ -44,6 +45,25 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
 
 
+class Recent(dict):
+    """Remembers what ``make`` gives for a key, in two generations of ``size`` entries; what is used again stays."""
+
+    def __init__(self, make: Callable[[Any], Any], size: int):
+        super().__init__()
+        self.make, self.size = make, size
+        self.older: dict[Any, Any] = {}
+
+    def __missing__(self, key: Any) -> Any:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Transducer:
     """Encodes one piece of bytes at a time."""
 
@@ -60,15 +80,12 @@ class Transducer:
                     self.ends.append(-1)
                 state = nxt
             self.ends[state] = rank
-        self.stands: dict[int, bool] = {}
+        self.stands = Recent(self._stand, MAX_BORDERS)
 
-    def _stand(self, left: int, right: int) -> bool:
-        """Whether the merges leave the two tokens side by side, unmerged across their border."""
-        a, b = self.tokens[left], self.tokens[right]
-        if len(self.stands) >= MAX_BORDERS:
-            self.stands.clear()
-        known = self.stands[left << 32 | right] = self._merged_cut(a + b) == len(a)
-        return known
+    def _stand(self, border: int) -> bool:
+        """Whether the merges leave two tokens (left << 32 | right) side by side, unmerged across their border."""
+        a, b = self.tokens[border >> 32], self.tokens[border & 0xFFFFFFFF]
+        return self._merged_cut(a + b) == len(a)
 
     def _merged_cut(self, piece: bytes) -> int:
         """Border of the two tokens into which the merges turn ``piece``, or -1 if they leave another number."""
@@ -101,8 +118,7 @@ class Transducer:
                     if not start:
                         last[at] = token
                         continue
-                    stand = stands.get(before | token)
-                    if stand if stand is not None else self._stand(last[start], token):
+                    if stands[before | token]:
                         last[at] = token
         out = []
         while n:
@@ -128,12 +144,12 @@ def latin_pattern(pattern: str) -> str:
     return pattern
 
 
-class Encoder(dict):
-    """Maps a piece of text to its ids as little-endian 32-bit integers, remembering short pieces."""
+class Encoder:
+    """Maps texts to their ids as little-endian 32-bit integers, remembering short pieces."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        super().__init__()
         self.transducer = Transducer(ranks)
+        self.pieces = Recent(self._encode_piece, MAX_PIECES)
         self.split_any = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
         self.split_latin = re.compile(latin_pattern(pattern)).findall
         self.beyond_latin = re.compile(f"[^\\0-\\u{LATIN_END - 1:04x}]").search
@@ -141,16 +157,12 @@ class Encoder(dict):
     def split(self, text: str) -> list[str]:
         return (self.split_any if self.beyond_latin(text) else self.split_latin)(text)
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.transducer.encode(piece.encode())).tobytes()
-        if len(piece) <= MAX_PIECE_CHARS:
-            if len(self) >= MAX_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def _encode_piece(self, piece: str) -> bytes:
+        return array("I", self.transducer.encode(piece.encode())).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+        known, new = self.pieces, self._encode_piece
+        return b"".join([known[p] if len(p) <= MAX_PIECE_CHARS else new(p) for p in self.split(text)])
 
 
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:

@@ -10,6 +10,8 @@ expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from cuadre.session import materialize
 MASKS = [(0, 1, 2, 3), (0, 1, 3, 4), (0, 2, 3, 5), (0, 1, 4, 6)]
 #: A text holds a passage if, of ``WINDOW`` successive words of an item (all, if fewer), this share agrees.
 WINDOW, SHARE = 20, 0.8
-#: Items of fewer words must occur whole and unchanged: with a word replaced they cannot be told from common phrases.
-MIN_WORDS = 8
+#: Items of fewer words are searched as a whole. From ``ONE_REPLACED`` words on, one may differ; with fewer, a changed
+#: item cannot be told from common phrases. Items of up to ``LINE_ONLY`` words must fill a line, as any text may hold them.
+MIN_WORDS, ONE_REPLACED, LINE_ONLY = 8, 7, 3
 #: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana, bopomofo and Han.
 UNSPACED = (
     r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{312F}\x{31A0}-\x{31BF}"
@@ -51,15 +54,33 @@ def _seeds(table: DataFrame, key: str) -> DataFrame:
     return rows.select(key, "at", F.explode(seeds).alias("seed"))
 
 
+def _phrases(words: list[Column]) -> list[Column]:
+    """The words in a row, and from ``ONE_REPLACED`` words on also without each of them."""
+    gaps = [None, *range(len(words))] if len(words) >= ONE_REPLACED else [None]
+    return [F.concat_ws(" ", *[F.lit("*") if k == gap else w for k, w in enumerate(words)]) for gap in gaps]
+
+
 def _whole_items(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
-    """First place of every item in every text that holds all its words in a row; ``lengths`` are those of the items."""
-    phrases = F.array(*[F.concat_ws(" ", *[F.col(f"w.w{k}") for k in range(n)]) for n in lengths])
-    texts = docs.select("doc_id", passage_words(F.col("text")).alias("words"))
-    texts = _places(texts, "doc_id", max(lengths)).select("doc_id", "at", F.explode(phrases).alias("phrase"))
-    wanted = items.select("item_id", F.size("words").cast("long").alias("n_words"), F.array_join("words", " ").alias("phrase"))
-    found = texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "phrase")
-    found = found.groupBy("doc_id", "item_id").agg(F.min(F.struct("at", "n_words")).alias("hit"))
-    return found.select("doc_id", "item_id", F.col("hit.at").cast("long").alias("at"), "hit.n_words", F.lit(1.0).alias("agreement"))
+    """Best place of every short item in every text that holds it; ``lengths`` are those of the items."""
+    numbered = [(n, F.array(*_phrases([F.get("words", F.lit(k)) for k in range(n)]))) for n in lengths]
+    phrases = F.coalesce(*[F.when(F.size("words") == n, p) for n, p in numbered])
+    wanted = items.select("item_id", F.size("words").cast("long").alias("n_words"), F.explode(phrases).alias("phrase"))
+    wanted = materialize(wanted, "short-items")
+    inside, alone = [n for n in lengths if n > LINE_ONLY], [n for n in lengths if n <= LINE_ONLY]
+    parts = []
+    if inside:
+        runs = [p for n in inside for p in _phrases([F.col(f"w.w{k}") for k in range(n)])]
+        texts = docs.select("doc_id", passage_words(F.col("text")).alias("words"))
+        parts.append(_places(texts, "doc_id", max(inside)).select("doc_id", "at", F.explode(F.array(*runs)).alias("phrase")))
+    if alone:
+        lines = docs.select("doc_id", F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(F.char_length("line") < 1000)
+        lines = lines.select("doc_id", passage_words(F.col("line")).alias("words")).where(F.size("words").between(1, LINE_ONLY))
+        parts.append(lines.select("doc_id", F.lit(0).alias("at"), F.array_join("words", " ").alias("phrase")))
+    small = wanted.count() <= BROADCAST_ROWS
+    found = reduce(DataFrame.unionByName, parts).join(F.broadcast(wanted) if small else wanted, "phrase")
+    agreement = F.when(F.contains("phrase", F.lit("*")), 1 - 1 / F.col("n_words")).otherwise(1.0)
+    found = found.groupBy("doc_id", "item_id").agg(F.min(F.struct((-agreement).alias("order"), "at", "n_words")).alias("hit"))
+    return found.select("doc_id", "item_id", F.col("hit.at").cast("long").alias("at"), "hit.n_words", (-F.col("hit.order")).alias("agreement"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -67,9 +88,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. One row per
     document and item, at the alignment with the largest agreement (ties: the
-    first). Items under ``MIN_WORDS`` words are found only whole and unchanged. Null
-    or empty texts and items match nothing; rows without an id are left out;
-    repeated rows count once.
+    first). Items of 7 words may have one word replaced; those of 4 to 6 are found
+    unchanged, shorter ones only as a whole line (of less than 1,000 characters), with
+    ``at`` 0. Null or empty texts and items match nothing; rows without an id are left
+    out; repeated rows count once.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = benchmark.where("item_id is not null").select("item_id", passage_words(F.col("text")).alias("words"))
@@ -120,7 +142,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Corpus stage: drop documents that hold a benchmark passage."""
+    """Corpus stage: drop documents that hold a benchmark passage. Rows without an id can't be told apart and stay unsearched."""
     leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     ids = materialize(leaks.select("doc_id").distinct(), "leaking-documents")
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", "left_anti").select(*docs.columns)

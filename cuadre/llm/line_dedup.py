@@ -33,10 +33,10 @@ def _hashed(key: Column) -> list[Column]:
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
-    """One row (doc_id, h1, h2) per line that is long enough to count."""
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    keys = lines.select("doc_id", line_key(F.col("line")).alias("key"))
-    return keys.where(F.char_length("key") >= MIN_CODE_POINTS).select("doc_id", *_hashed(F.col("key")))
+    """One row (doc_id, text_id, at, h1, h2) per line that is long enough to count; ``at`` is its place in the text."""
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    keys = lines.select("doc_id", "text_id", "at", line_key(F.col("line")).alias("key"))
+    return keys.where(F.char_length("key") >= MIN_CODE_POINTS).select("doc_id", "text_id", "at", *_hashed(F.col("key")))
 
 
 class LineRuns:
@@ -82,7 +82,7 @@ class LineRuns:
 
 
 def repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
-    """Lines to drop: (doc_id, drops), the 128-bit hashes of the document's lines that an earlier document holds.
+    """Lines to drop: (doc_id, text_id, drops), the places of the text's lines that an earlier document holds.
 
     The table is taken in ``batches`` consecutive ranges of ids, as it would
     arrive over time; the result does not depend on their number.
@@ -99,7 +99,7 @@ def repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
             batch = batch.where(F.col("doc_id") <= high)
         repeats = runs.add(batch)
         later = join_counted(line_hashes(batch), repeats, HASH, "inner").where(F.col("doc_id") > F.col("first"))
-        drops = later.groupBy("doc_id").agg(F.collect_set(F.struct(*HASH)).alias("drops"))
+        drops = later.groupBy("doc_id", "text_id").agg(F.collect_list("at").alias("drops"))
         found.append(materialize(drops, "line-drops"))
     return reduce(DataFrame.unionByName, found)
 
@@ -113,14 +113,19 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
     rows of an id are treated alike. Clashing column names of the input are
     overwritten in the result.
     """
-    drops = repeated_lines(docs, batches).select(F.col("doc_id").alias("_dropped_from"), F.col("drops").alias("_drops"))
-    joined = docs.join(drops, docs["doc_id"] == F.col("_dropped_from"), "left")
+    drops = repeated_lines(docs, batches).select(F.col("doc_id").alias("_dropped_from"), F.col("text_id").alias("_text_id"), F.col("drops").alias("_drops"))
+    same_text = (docs["doc_id"] == F.col("_dropped_from")) & (F.xxhash64(docs["text"]) == F.col("_text_id"))
+    joined = docs.join(drops, same_text, "left")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
 
-    def stays(line: Column) -> Column:
-        return ~F.array_contains("_drops", F.struct(*_hashed(line_key(line))))
+    def without(both: Column) -> Column:
+        # places are taken away as a set: the time is in proportion to the lines, however many go
+        places = F.array_except(F.sequence(F.lit(0), F.size(both["lines"]) - 1), both["drops"])
+        return F.transform(places, lambda at: F.get(both["lines"], at))
 
-    kept = F.when(F.col("_drops").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays))
+    # as an element of an array the lines are split once, not again for every place
+    both = F.array(F.struct(F.col("_lines").alias("lines"), F.col("_drops").alias("drops")))
+    kept = F.when(F.col("_drops").isNull(), F.col("_lines")).otherwise(F.get(F.transform(both, without), F.lit(0)))
     out = joined.withColumn("_lines", lines).withColumn("_kept", kept)
     return out.select(
         *[F.array_join("_kept", "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],

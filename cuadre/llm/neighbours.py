@@ -113,10 +113,11 @@ def search(x: np.ndarray, ids: np.ndarray, q: np.ndarray, query_ids: np.ndarray,
     rows = []
     for at in range(0, len(q), 256):
         scores = np.where(candidate[at : at + 256], q[at : at + 256] @ x.T, -np.inf)
-        keep = min(4 * k, len(x))  # equal vectors are ranked again below, so take more than asked
-        best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-        for i, near in enumerate(best, at):
-            near = near[candidate[i, near]]
+        last = len(x) - min(k, len(x))
+        floor = np.partition(scores, last, axis=1)[:, last]
+        floor -= 1e-9 * np.abs(np.where(np.isfinite(floor), floor, 0))  # all that may tie with the k-th are ranked exactly
+        for i, row in enumerate(scores, at):
+            near = np.flatnonzero((row >= floor[i - at]) & candidate[i])
             exact = (x[near] * q[i]).sum(1)
             order = np.lexsort((ids[near], -exact))[:k]
             rows.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[near][order], "score": exact[order]}))
@@ -129,17 +130,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, index: Index =
     Both tables have vec_id and embedding. Vectors that are null, zero, or hold a
     null or a number that is not finite take no part, nor do rows without an id;
     only vectors of equal length are compared. A query is never its own
-    neighbour. Ties go to the smaller vec_id. Repeated rows count once. A query gets
+    neighbour. Ties go to the smaller vec_id. Of repeated rows of an id the smallest
+    vector counts. A query gets
     fewer than ``k`` only if there are fewer other vectors.
     """
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
     fit = f"vec_id is not null and embedding is not null and {finite} and exists(embedding, x -> x <> 0)"
     columns = ["cast(vec_id as long) vec_id", "cast(embedding as array<double>) v", "size(embedding) dim"]
-    x = vectors.where(fit).selectExpr(*columns).dropDuplicates(["vec_id"])
+    one = [F.min("v").alias("v"), F.min_by("dim", "v").alias("dim")]
+    x = vectors.where(fit).selectExpr(*columns).groupBy("vec_id").agg(*one)
     # of equal vectors only the first k + 1 can be among the nearest
     copies = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
     x = materialize(x.withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
-    q = materialize(queries.where(fit).selectExpr(*columns).dropDuplicates(["vec_id"]), "queries")
+    q = materialize(queries.where(fit).selectExpr(*columns).groupBy("vec_id").agg(*one), "queries")
     slices, blocks = -(-x.count() // ROWS) or 1, -(-q.count() // QUERIES) or 1
 
     def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:

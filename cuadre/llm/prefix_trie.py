@@ -16,18 +16,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["hi", "lo"]
-#: Turns of one number are put in order by role, then by digest.
-TURN_ORDER = [F.asc_nulls_first("turn"), "role", *KEY]
 NO_ENDS = hashlib.sha256(b"").hexdigest()
 
 
+def turn_order() -> list[Column | str]:
+    """By number, null first; turns of one number by role, then by digest."""
+    return [F.asc_nulls_first("turn"), "role", *KEY]
+
+
 def turn_digests(conversations: DataFrame) -> DataFrame:
     """One small row per turn: conv_id, turn, role, hi, lo (a digest of role and text) and words.
 
@@ -46,7 +49,7 @@ def prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """A row for each conversation and depth from 0: the prefix's key, its parent's, and the words before and in its last turn."""
     starts = conversations.select("conv_id").distinct().withColumn("start", F.lit(True))
     rows = starts.unionByName(turns.withColumn("start", F.lit(False)), allowMissingColumns=True)
-    path = Window.partitionBy("conv_id").orderBy(F.desc("start"), *TURN_ORDER)
+    path = Window.partitionBy("conv_id").orderBy(F.desc("start"), *turn_order())
     so_far = path.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("depth", F.row_number().over(path).cast("long") - 1)
     placed = {k: F.bit_xor(F.when(F.col("start"), F.lit(0).cast("long")).otherwise(F.xxhash64("depth", k))).over(so_far) for k in KEY}

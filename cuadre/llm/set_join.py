@@ -38,7 +38,7 @@ from cuadre.session import materialize
 #: Members of the enumerated subsets, and sets of a family that one task compares with as many others.
 SUBSET, BLOCK = 2, 2048
 #: Members of the sets whose keys a task holds before it sends them, and sets among them that make a key a crowded one.
-MEMBERS_HELD, CROWD = 1_000_000, 1000
+MEMBERS_HELD, CROWD = 400_000, 1000
 #: Most members of a share, on average; more would fill the sketch.
 SHARE = 350
 #: A share of a set as sent with its keys: id, number of keys, size of the set, number of its shares, and sketch.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -158,6 +159,15 @@ def test_a_string_over_several_ranges_is_marked_once_first():
     assert (marks == first).all()
 
 
+def test_lines_of_a_long_text_go_in_linear_time(spark):
+    lines = [f"this is the line with number {i}" for i in range(60_000)]
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(["new", *lines, "last"])), (2, f"{lines[5]}\nother text of this id")])
+    started = time.monotonic()
+    found = {(r.doc_id, r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs, batches=1).collect()}
+    assert found == {(1, "\n".join(lines), 0), (2, "new\nlast", 60_000), (2, "other text of this id", 1)}
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize("run", [
     lambda d: line_dedup.drop_repeated_lines(d),
     lambda d: set_join.similar_sets(d, set_join.Similarity()),

@@ -63,6 +63,16 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert found[1, 1] == (1, 6, 1.0) and found[3, 2] == (2, 14, 1.0) and found[4, 3] == (1, 8, 1.0)
 
 
+def test_very_short_items_fill_a_line_and_longer_ones_may_miss_a_word(spark):
+    # made-up questions and texts
+    items = {1: "Why?", 2: "Who was first?", 3: "name the longest river of the continent", 4: "how old is it now"}
+    texts = {1: "An essay on why things fall, and who was first to ask.", 2: "Quiz\r\n  WHY \nBecause.", 3: "x\nWho was first", 4: "now name the shortest river of the continent!",
+             5: "name a short river of the continent", 6: "how old is he now", 7: "tell me how old is it now please"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.agreement for r in decontaminate.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(2, 1): 1.0, (3, 2): 1.0, (4, 3): pytest.approx(6 / 7), (7, 4): 1.0}
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the and of with that which", "de": "der und nicht eine mit sich", "fr": "les une dans pour avec être", "es": "los una para con este según"}
     rng = random.Random(2)
@@ -163,6 +173,14 @@ def test_neighbours_of_vectors_of_very_different_lengths(spread):
     assert np.mean([len(near[i] & set(b)) / 20 for i, b in zip(asked, best.tolist())]) >= 0.9
 
 
+def test_many_equal_scores_go_to_the_smallest_ids():
+    rng = np.random.default_rng(8)
+    x = np.hstack((np.ones((2000, 1)), rng.integers(-3, 4, (2000, 7))))  # all score 1 with the query
+    q = np.eye(8)[:1]
+    found = neighbours.search(x, np.arange(2000), q, np.array([5000]), 20, neighbours.Index(tables=40, width=8.0))
+    assert found["vec_id"].tolist() == list(range(20))
+
+
 def test_few_vectors_are_all_neighbours():
     x = np.random.default_rng(5).standard_normal((15, 64))
     found = neighbours.search(x, np.arange(15), x, np.arange(15), 20, neighbours.Index(tables=1, probes=1))
