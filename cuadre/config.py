@@ -19,6 +19,7 @@ PD_BUCKET_LABELS = ("[0-1%]", "(1-3%]", "(3-7%]", "(>7%)")
 ORIGINATIONS = "loan_originations"
 LEDGER = "ledger_balances"
 RISK = "risk_parameters"
+LEDGER_HISTORY = "ledger_history"
 
 # Join keys of the reconciliation and of the risk enrichment.
 MATCH_KEYS = ("LoanID", "ClienteID")

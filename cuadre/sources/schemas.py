@@ -1,4 +1,4 @@
-"""Declared schemas of the three feeds.
+"""Declared schemas of the three feeds and of the ledger's month-end history.
 
 Column names are the source systems' own. Every column may be null; no key is
 unique in any feed.
@@ -43,8 +43,19 @@ RISK_SCHEMA = T.StructType(
     ]
 )
 
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("LoanID", T.LongType()),
+        T.StructField("Fecha", T.DateType()),
+        T.StructField("SaldoContable", MONEY),
+        T.StructField("CentroCosto", T.StringType()),
+        T.StructField("extracted_at", T.TimestampType()),
+    ]
+)
+
 FEED_SCHEMAS = {
     "loan_originations": ORIGINATIONS_SCHEMA,
     "ledger_balances": LEDGER_SCHEMA,
     "risk_parameters": RISK_SCHEMA,
+    "ledger_history": HISTORY_SCHEMA,
 }

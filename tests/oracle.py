@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ("loan_originations", "ledger_balances", "risk_parameters")
+FEEDS = ("loan_originations", "ledger_balances", "risk_parameters", "ledger_history")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
