@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import MICROS_PER_DAY, col, utc_date
+from cuadre.session import materialize
 
 
 def late_rows(df: DataFrame, date_column: str, allowed_lag_days: int = 30, arrival: str = "extracted_at") -> DataFrame:
@@ -63,9 +64,9 @@ def latest_per_key(
 class CurrentStateTable:
     """A current-state table kept as the winners of each arrival day, in one folder.
 
-    ``merge`` writes the winning rows of every arrival day into that day's own
-    partition, so its cost follows the arrivals and not the table, and merging a
-    day again replaces its part. ``read`` folds the parts into one row per key.
+    ``merge`` folds arrivals into the winning rows of their arrival day, each in its
+    own partition, so its cost follows the arrivals and not the table, and merging
+    rows again changes nothing. ``read`` folds the parts into one row per key.
     ``compact`` folds all parts so far into a base, which counts once its marker is
     written; days merged later, even old ones again, go to a new set of parts and
     are folded with the base on read. Folding the same rows twice changes nothing,
@@ -105,19 +106,40 @@ class CurrentStateTable:
         parts = self._parts(self.base_version())
         return [] if parts is None else sorted(r[0] for r in parts.select("arrival_day").distinct().collect())
 
+    def newest_day(self) -> dt.date | None:
+        """The last arrival day that the table holds rows of."""
+        days, version = self.days(), self.base_version()
+        if days or not version:
+            return days[-1] if days else None
+        return self._read(f"{self.path}/base-{version}").agg(F.max(utc_date(col("extracted_at")))).first()[0]
+
     def merge(self, arrivals: DataFrame) -> None:
-        """Write each arrival day's winners as that day's part, all days in one job."""
-        day = "arrival_day"
+        """Fold arrivals into the parts of their days, all days in one job.
+
+        A day may be delivered in several pieces: its part keeps the winners of all
+        of them. Days that do not change are not written.
+        """
+        day, version = "arrival_day", self.base_version()
         rows = arrivals.withColumn(day, utc_date(col("extracted_at")))
         if self.drop_null_keys:
             rows = rows.dropna(subset=self.keys)
         winners = latest_per_key(rows, [*self.keys, day], self.order)
+        parts = self._parts(version)
+        if parts is not None:
+            winners = materialize(winners, "arrivals")
+            # one row per day, so both lists of days stay small
+            present = parts.join(F.broadcast(winners.select(day).distinct()), day, "left_semi").select(*winners.columns)
+            winners = materialize(latest_per_key(present.unionByName(winners), [*self.keys, day], self.order), "folded-days")
+            changed = winners.exceptAll(present).select(day).distinct()
+            winners = materialize(winners.join(F.broadcast(changed), day, "left_semi"), "changed-days")
+            if winners.isEmpty():
+                return
         (
             winners.hint("rebalance", day)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day)
-            .parquet(f"{self.path}/after-{self.base_version()}")
+            .parquet(f"{self.path}/after-{version}")
         )
 
     def read(self) -> DataFrame | None:

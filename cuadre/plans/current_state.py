@@ -11,8 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuadre.config import LEDGER, ORIGINATIONS
+from cuadre.functions.columns import before_utc_midnight
 from cuadre.operators.history import CurrentStateTable
 from cuadre.session import fresh_work_dir
 from cuadre.sources.feeds import feed_path, read_feed
@@ -40,7 +42,9 @@ def _current_state(
 ) -> DataFrame:
     arrivals = read_feed(spark, feed_path(data_dir, feed), FEED_SCHEMAS[feed])
     table = CurrentStateTable(spark, table_path or fresh_work_dir(spark, f"{feed}-current"), keys, order, drop_null_keys)
-    table.merge(arrivals)
+    newest = table.newest_day()
+    # rows are stamped as they land, so only the last day taken and later ones can hold new rows
+    table.merge(arrivals if newest is None else arrivals.where(~before_utc_midnight(F.col("extracted_at"), newest)))
     if len(table.days()) > MAX_PARTS:
         table.compact()
     current = table.read()

@@ -52,7 +52,7 @@ from cuadre.operators.risk import anomaly_threshold, flag_above
 from cuadre.plans.core import DETAIL_SELECT_SQL, FLAGGED_SQL, enriched_from, scored, with_sql
 from cuadre.session import fresh_work_dir, shared_root
 from cuadre.sources.feeds import read_feeds
-from cuadre.sources.sinks import publish_table, read_json_record, write_csv, write_json_record
+from cuadre.sources.sinks import publish_table, read_csv_report, read_json_record, write_csv, write_json_record
 
 # Reports with one row per enriched row, written as multi-file folders.
 ROW_REPORTS = ("reconciliation_report", "data_quality_report")
@@ -234,6 +234,26 @@ def portfolio_reconciliation_run(
     return run.detail
 
 
+def csv_portfolio_run(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    quantile: float = DEFAULT_QUANTILE,
+) -> DataFrame:
+    """The daily run from headed CSV extracts to CSV reports; returns the detailed report read back from its files.
+
+    The report is written in order of loan and customer, missing ones last: its part
+    files follow each other by name. Reports of an earlier run are replaced.
+    """
+    originations, ledger, risk = read_feeds(spark, csv_dir, "csv")
+    run = run_portfolio(originations, ledger, risk, fresh_work_dir(spark, "csv-run"), tolerance, quantile)
+    run.reports["reconciliation_report"] = detail_report(run.rows, ordered=True)
+    write_reports(run, output_dir)
+    written = read_csv_report(spark, f"{output_dir}/reconciliation_report", run.detail.schema)
+    return written.orderBy(F.asc_nulls_last("LoanID"), F.asc_nulls_last("ClienteID"))
+
+
 def report_bundle(
     spark: SparkSession,
     data_dir: str,

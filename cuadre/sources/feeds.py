@@ -8,8 +8,8 @@ PD and LGD into nulls.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +85,21 @@ def _parse(raw: Column, field: T.StructField, null_tokens: Sequence[str]) -> Col
     return F.when(failed, F.raise_error(message)).otherwise(typed).alias(field.name)
 
 
+def scan_csv_files(spark: SparkSession, path: str) -> list[tuple[str, tuple[str, ...], bool]]:
+    """Every CSV file with its header's columns, and whether quoted text in it holds line breaks.
+
+    One pass that reads files in parts: a quoted line break leaves lines with an
+    odd number of quotes on both its sides.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"')))
+    first = F.min_by(F.when(F.col("file_block_start") == 0, F.col("value")), "at")
+    lines = lines.withColumns({"odd": quotes % 2 == 1, "at": F.monotonically_increasing_id()})
+    blocks = lines.groupBy("file_path", "file_block_start").agg(first.alias("header"), F.bool_or("odd").alias("odd"))
+    files = blocks.groupBy("file_path").agg(F.max("header").alias("header"), F.bool_or("odd").alias("odd")).collect()
+    return sorted((f["file_path"], tuple(next(csv.reader([f["header"].removeprefix("\ufeff")]), [])), f["odd"]) for f in files)
+
+
 def read_feed_csv(
     spark: SparkSession,
     path: str,
@@ -94,23 +109,21 @@ def read_feed_csv(
     """Read headed UTF-8 CSV extracts into the declared schema.
 
     Every file's own header names its columns, in any order. Required columns are
-    checked before any row is read. Quotes inside quoted text are doubled, and
-    quoted text may hold line breaks, so a file is read by one task: large feeds
-    come as many files. Fields equal to one of ``null_tokens`` become null,
+    checked before any row is read. Quotes inside quoted text are doubled. A large
+    file is split between tasks, unless quoted text in it holds line breaks: such a
+    file is read by one task. Fields equal to one of ``null_tokens`` become null,
     including NaN in floating-point columns. Text keeps its case, blanks and
     Unicode form. A value that cannot be parsed as its type, or holds more decimals
     than its column, fails the job.
     """
-    options = {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": True}
-    files = spark.read.options(**options).csv(path).inputFiles()
-    with ThreadPoolExecutor(16) as pool:
-        headers = list(pool.map(lambda f: tuple(spark.read.options(**options).csv(f).columns), files))
+    options = {"header": True, "encoding": "UTF-8", "escape": '"'}
+    files = scan_csv_files(spark, path)
     parts = []
-    for header in sorted(set(headers)):
+    for header, broken in sorted({(h, b) for _, h, b in files}):
         check_columns(header, schema, path)
         as_text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        own = [f for f, h in zip(files, headers) if h == header]
-        raw = spark.read.schema(as_text).options(**options, enforceSchema=False, mode="FAILFAST").csv(own)
+        own = [f for f, h, b in files if (h, b) == (header, broken)]
+        raw = spark.read.schema(as_text).options(**options, multiLine=broken, enforceSchema=False, mode="FAILFAST").csv(own)
         parts.append(raw.select([_parse(_quoted(f.name), f, null_tokens) for f in schema.fields]))
     if not parts:
         raise ValueError(f"{path} holds no files")

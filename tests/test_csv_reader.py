@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cuadre.sources.feeds import read_feed_csv
+from cuadre.operators.reports import detail_report
+from cuadre.sources.feeds import read_feed_csv, read_feeds, scan_csv_files
 from cuadre.sources.schemas import LEDGER_SCHEMA, RISK_SCHEMA
 from cuadre.sources.sinks import read_csv_report, write_csv
 
@@ -100,3 +101,36 @@ def test_written_text_reads_back_equal(spark, scratch):
     df = spark.createDataFrame(rows, "k string, v string")
     write_csv(df, f"{scratch}/report", single_file=True)
     assert sorted(tuple(r) for r in read_csv_report(spark, f"{scratch}/report", df.schema).collect()) == rows
+
+
+def test_large_files_are_split_and_quoted_line_breaks_kept(spark, scratch):
+    # made-up ledger rows; the second file has other columns first and a line break inside quotes
+    plain = "LoanID,ClienteID,Fecha,SaldoContable,CentroCosto,extracted_at\r\n" + "".join(f'{i},7,2026-12-01,{i}.50,"A ""b"", c",2026-12-02T04:00:00Z\r\n' for i in range(4000))
+    broken = 'CentroCosto,LoanID,ClienteID,Fecha,SaldoContable,extracted_at\n"North\nwing",9001,7,2026-12-01,1.00,2026-12-02T04:00:00Z\n'
+    folder = _write(_local(scratch), "plain.csv", plain)
+    _write(folder, "broken.csv", broken)
+    assert [(h[0], b) for _, h, b in scan_csv_files(spark, folder)] == [("CentroCosto", True), ("LoanID", False)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        rows = read_feed_csv(spark, folder, LEDGER_SCHEMA)
+        assert rows.rdd.getNumPartitions() > 5
+        found = {r.LoanID: r.CentroCosto for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == {**dict.fromkeys(range(4000), 'A "b", c'), 9001: "North\nwing"}
+
+
+def test_ordered_report_reads_back_in_order(spark, small_dir, scratch):
+    originations, _, _ = read_feeds(spark, small_dir)
+    rows = originations.select("LoanID", "ClienteID", "ImporteAprobado")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files even for a small report
+    try:
+        write_csv(detail_report(rows, ordered=True), scratch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(spark.read.text(scratch).inputFiles())
+    assert len(files) > 1
+    found = [tuple(r) for f in files for r in read_csv_report(spark, f, rows.schema).coalesce(1).collect()]
+    key = [(r[0] is None, r[0] or 0, r[1] is None, r[1] or 0) for r in found]
+    assert len(found) == rows.count() and key == sorted(key)
