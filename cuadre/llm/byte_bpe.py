@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
+import itertools
 import os
 import re
 import unicodedata
@@ -32,8 +33,8 @@ from cuadre.llm.text import documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts in Latin letters only are split by the standard library, with the same classes spelled out up to this character.
 LATIN_END = 0x250
-#: Bounds of one worker's memory, some 100 MB in all: pieces and borders of one generation, and the longest piece kept.
-MAX_PIECES, MAX_PIECE_CHARS, MAX_BORDERS = 200_000, 64, 150_000
+#: Bounds of one worker's memory, some 150 MB at most: pieces and borders of one generation, and the longest piece kept.
+MAX_PIECES, MAX_PIECE_CHARS, MAX_BORDERS = 300_000, 64, 300_000
 _NEVER = 1 << 40
 
 OUTPUT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids binary"
@@ -165,14 +166,14 @@ class Encoder:
         return b"".join([known[p] if len(p) <= MAX_PIECE_CHARS else new(p) for p in self.split(text)])
 
 
-def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
-    """Text as it becomes certain: bytes of an unfinished character wait for the next token.
+def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], at_once: int = 1) -> Iterator[str]:
+    """Text as it becomes certain, ``at_once`` tokens at a time: bytes of an unfinished character wait for the next ones.
 
     Bytes that cannot belong to valid UTF-8 become the replacement character.
     """
     machine = codecs.getincrementaldecoder("utf-8")("replace")
-    for token in ids:
-        if text := machine.decode(tokens[token]):
+    for some in itertools.batched(ids, at_once):
+        if text := machine.decode(b"".join([tokens[i] for i in some])):
             yield text
     if text := machine.decode(b"", True):
         yield text
@@ -181,7 +182,7 @@ def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]
 def decoded_sha256(ids: Iterable[int], tokens: dict[int, bytes]) -> str:
     """Digest of the decoded text in UTF-8, fed piece by piece."""
     digest = hashlib.sha256()
-    for text in decode_stream(ids, tokens):
+    for text in decode_stream(ids, tokens, 4096):
         digest.update(text.encode())
     return digest.hexdigest()
 
