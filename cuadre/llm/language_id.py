@@ -104,11 +104,16 @@ def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Language
     """Learn from (doc_id, text, lang); null languages and texts without letters teach nothing.
 
     At most ``per_language`` texts of each language are used, chosen by a hash of
-    the id, so a rerun chooses the same ones.
+    the id, so a rerun chooses the same ones. Only the share of ids with the lowest
+    hashes, about three times as many as needed, is ranked, so no task gets a whole
+    language.
     """
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = ids.withColumn("n", order).where(F.col("n") <= per_language).select("doc_id")
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    ids = labelled.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
+    ids = ids.withColumn("hash", F.xxhash64("doc_id"))
+    share = ids.groupBy("lang").agg((3 * per_language / F.approx_count_distinct("hash")).alias("share"))
+    low = ids.join(F.broadcast(share), "lang").where(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+    chosen = low.select("doc_id", "lang", "hash").distinct().withColumn("n", order).where(F.col("n") <= per_language).select("doc_id")
     texts = labelled.where("lang is not null").select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi")
 
     def features(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
