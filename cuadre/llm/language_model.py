@@ -1,12 +1,14 @@
 """Scoring texts with a log-bilinear neural language model trained by noise-contrastive estimation.
 
-The model predicts a word from the word before it: the vectors of the context,
-passed through a matrix, are multiplied with the vectors of the next word. The
-most frequent words have vectors of their own; all others share those of their
-ending, and within an ending a word has its share of the counts. Counts of words
-and of word pairs come from the whole corpus by distributed aggregation; numpy
-fits the vectors to the pair counts. One product of the vectors, normalised over
-all next words, then gives every token's log-probability.
+The model predicts a word from the word before it: the logarithm of its
+probability is its own frequency's, changed by the product of the two words'
+vectors (with one word of context, the context's matrix is part of its vectors).
+The number of words with vectors of their own grows with the vocabulary; all
+others share those of their ending, and within an ending a word has its share of
+the counts. Counts of words and of word pairs come from the whole corpus by
+distributed aggregation and stay tables. Tasks fit the vectors to them in blocks
+of words with numpy, and sum over all next words for each context, so that the
+probabilities are normalised.
 
 Without the counts of a word the tasks cannot score it: the frequent words are
 sent to all tasks, the others are joined by their hash.
@@ -26,14 +28,21 @@ from pyspark.sql import functions as F
 from cuadre.llm.text import _IS_BLANK, documents, mix, word_hashes
 from cuadre.session import materialize
 
-#: Classes of next words: frequent words, and endings for the rest. One more stands for the end of a text.
-WORDS, ENDINGS = 400, 111
-CLASSES = WORDS + ENDINGS + 1
-END = CLASSES - 1
+#: Classes of words: one for each ending, one for the end of a text, then one for each word with vectors of its own.
+ENDINGS = 111
+END, FIRST_WORD = ENDINGS, ENDINGS + 1
+#: Words with vectors of their own, as a multiple of the square root of the vocabulary's size. All pairs of them
+#: are then as many as a fixed multiple of the vocabulary.
+WORDS_PER_ROOT = 4
 END_HASH = np.uint64(1)
 #: Most words whose counts are sent to every task.
 SENT_WORDS = 500_000
-DIMENSION, STEPS, NOISE = 24, 400, 10.0
+#: Length of a vector; passes over contexts and next words, and steps in each; noise pairs for each real one.
+DIMENSION, PASSES, STEPS, NOISE = 16, 3, 25, 10.0
+#: Noise words drawn for a pass, and counts' worth of belief that a word's neighbours are like any other's.
+NOISE_WORDS, PRIOR = 512, 5.0
+#: Most pairs in a block of words, unless one word alone has more.
+PAIRS_IN_BLOCK = 500_000
 
 
 def words_and_endings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -50,37 +59,97 @@ def words_and_endings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.append(words, END_HASH), np.append((mix(ending) % np.uint64(ENDINGS)).astype(np.int16), np.int16(0))
 
 
-def fit(pairs: np.ndarray) -> np.ndarray:
-    """Log10-probabilities (row: word before, column: next word) from a matrix of pair counts.
+@dataclass
+class Model:
+    """Vectors of all classes as context and as next word, and what makes the probabilities add up to one."""
 
-    Noise-contrastive estimation: the vectors learn to tell pairs of the corpus
-    from ``NOISE`` times as many pairs whose next word is drawn by frequency. With
-    all counts at hand the expected gradient replaces drawn noise, so the result
-    does not depend on chance.
+    context: np.ndarray
+    following: np.ndarray
+    usual: np.ndarray  # natural logarithm of a next word's weight in any context
+    total: np.ndarray  # natural logarithm of the sum over all next words, for each context
+
+    def log10(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Log10-probability of each class of ``after`` behind that of ``before``."""
+        product = np.einsum("ij,ij->i", self.context[before], self.following[after])
+        return (product + self.usual[after] - self.total[before]) / np.log(10)
+
+
+def _chance(x: np.ndarray) -> np.ndarray:
+    """Probability that a pair is real and not noise."""
+    return 1 / (1 + NOISE * np.exp(-np.clip(x, -30, 30)))
+
+
+def improve(start: np.ndarray, owner: np.ndarray, other: np.ndarray, n: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Fit the vectors of a block of words (rows of ``start``) to their pairs, with the other words' vectors held.
+
+    Pair i is word ``owner[i]`` (ascending, every row at least once) with a word of
+    vector ``other[i]``, seen ``n[i]`` times. The fitted vectors tell these from pairs
+    with the words of ``noise``. The last component of a vector is added, not multiplied.
     """
-    rng = np.random.default_rng(5)
-    n = len(pairs)
-    total = max(pairs.sum(), 1.0)
-    before, after = pairs.sum(1) / total, (pairs.sum(0) + 1) / (pairs.sum() + n)
-    real, noise = pairs / total, NOISE * before[:, None] * after[None, :]
-    weights = [rng.normal(0, 0.1, (n, DIMENSION)), np.eye(DIMENSION), rng.normal(0, 0.1, (n, DIMENSION)), np.log(after)]
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    shift = np.log(NOISE * after)[None, :]
+    shift, noise_shift = other[:, -1].copy(), noise[:, -1].copy()
+    other, noise = other.copy(), noise.copy()
+    other[:, -1] = noise[:, -1] = 1
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    count = np.add.reduceat(n, first)
+    real = (n / (count + PRIOR)[owner]).astype(np.float32)
+    held = (PRIOR / (count + PRIOR))[:, None].astype(np.float32)
+    w, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, STEPS + 1):
-        context, matrix, target, bias = weights
-        hidden = context @ matrix
-        chance = 1 / (1 + np.exp(np.clip(shift - (hidden @ target.T + bias), -50, 50)))
-        slope = real * (1 - chance) - noise * chance
-        toward = slope @ target
-        gradients = [toward @ matrix.T, context.T @ toward, slope.T @ hidden, slope.sum(0)]
-        for w, g, (m, v) in zip(weights, gradients, moments):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w += 0.03 * (1 - step / (STEPS + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-10)
-    context, matrix, target, bias = weights
-    scores = context @ matrix @ target.T + bias
-    scores -= scores.max(1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
+        miss = real * (1 - _chance(np.einsum("ij,ij->i", w[owner], other) + shift))
+        false = (1 - held) * _chance(w @ noise.T + noise_shift) * np.float32(NOISE / len(noise))
+        slope = np.add.reduceat(miss[:, None] * other, first) - false @ noise - held * w
+        mean += 0.2 * (slope - mean)
+        square += 0.05 * (slope * slope - square)
+        w += 0.2 * (1 - step / (STEPS + 1)) * (mean / (1 - 0.8**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-4)
+    return w
+
+
+def fit(pairs: DataFrame, classes: int) -> Model:
+    """Learn from a written table of pair counts (before, after, n) of classes below ``classes``.
+
+    Noise-contrastive estimation: the vectors learn to tell pairs of the corpus
+    from ``NOISE`` times as many with a word drawn by frequency. Next words and
+    contexts are fitted in turn, each word from all its pairs in one block, so
+    blocks do not depend on each other. Only vectors come back from the tasks.
+    """
+    spark, rng = pairs.sparkSession, np.random.default_rng(5)
+    rows = pairs.groupBy("after").agg(F.sum("n").alias("n")).toPandas()
+    share = np.ones(classes)
+    share[rows["after"].to_numpy(np.int64)] += rows["n"]
+    share /= share.sum()
+    vectors = {side: np.zeros((classes, DIMENSION + 1), np.float32) for side in ("before", "after")}
+    vectors["before"][:, :-1] = rng.normal(0, 0.5, (classes, DIMENSION))
+    blocks = -(-classes * classes // PAIRS_IN_BLOCK)
+    for own, other in [("after", "before"), ("before", "after")] * PASSES:
+        sent = spark.sparkContext.broadcast((vectors[own], vectors[other], rng.choice(classes, NOISE_WORDS, p=share)))
+
+        def learn(block: pd.DataFrame) -> pd.DataFrame:
+            mine, others, noise = sent.value
+            block = block.sort_values(["own", "other"])
+            words, owner = np.unique(block["own"].to_numpy(), return_inverse=True)
+            found = improve(mine[words], owner, others[block["other"].to_numpy()], block["n"].to_numpy(np.float64), others[noise])
+            return pd.DataFrame({"word": words, "v": [v.tobytes() for v in found]})
+
+        dealt = pairs.select((F.col(own) % blocks).alias("block"), F.col(own).alias("own"), F.col(other).alias("other"), "n")
+        found = dealt.groupBy("block").applyInPandas(learn, "word int, v binary").toPandas()
+        if len(found):
+            vectors[own][found["word"].to_numpy()] = np.frombuffer(b"".join(found["v"]), np.float32).reshape(-1, DIMENSION + 1)
+
+    context, following = vectors["before"][:, :-1], vectors["after"][:, :-1]
+    usual = (np.log(share) + vectors["after"][:, -1]).astype(np.float32)
+    sent = spark.sparkContext.broadcast((context, following, usual))
+
+    def add_up(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        context, following, usual = sent.value
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                ids = batch["id"].to_numpy()[at : at + 200]
+                scores = context[ids].astype(np.float64) @ following.T + usual
+                peak = scores.max(1)
+                yield pd.DataFrame({"id": ids, "total": peak + np.log(np.exp(scores - peak[:, None]).sum(1))})
+
+    totals = spark.range(0, classes, 1, min(blocks, 1000)).mapInPandas(add_up, "id long, total double").toPandas()
+    return Model(context, following, usual, totals.sort_values("id")["total"].to_numpy())
 
 
 @dataclass
@@ -94,11 +163,11 @@ class Counts:
     def look_up(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count (-1: not here) and class of each word."""
         if not len(self.hashes):
-            return np.full(len(words), -1), np.where(words == END_HASH, END, WORDS + endings)
+            return np.full(len(words), -1), np.where(words == END_HASH, END, endings)
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         here = self.hashes[at] == words
         own = np.where(here, self.own[at], -1)
-        kind = np.where(words == END_HASH, END, np.where(own >= 0, own, WORDS + endings))
+        kind = np.where(words == END_HASH, END, np.where(own >= 0, own, endings))
         return np.where(here, self.counts[at], -1), kind
 
 
@@ -133,8 +202,8 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def _frequent(vocabulary: DataFrame) -> Counts:
-    """The words to send to the tasks: as many of the most frequent as ``SENT_WORDS`` allows, by a least count."""
+def _frequent(vocabulary: DataFrame, words: int) -> Counts:
+    """The words to send to the tasks: as many of the most frequent as ``SENT_WORDS`` allows, by a least count; the first ``words`` get classes."""
     sizes = sorted(((r["n"], r["c"]) for r in vocabulary.groupBy("n").agg(F.count("*").alias("c")).collect()), reverse=True)
     least, held = 1, 0
     for n, c in sizes:
@@ -148,8 +217,8 @@ def _frequent(vocabulary: DataFrame) -> Counts:
     hashes, counts = hashes[order], counts[order]
     own = np.full(len(hashes), -1)
     top = np.lexsort((hashes, -counts))
-    top = top[hashes[top] != END_HASH][:WORDS]
-    own[top] = np.arange(len(top))
+    top = top[hashes[top] != END_HASH][:words]
+    own[top] = FIRST_WORD + np.arange(len(top))
     return Counts(hashes, counts, own)
 
 
@@ -165,45 +234,53 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     spark, learned = docs.sparkSession, docs.where("learn")
     vocabulary = materialize(_count_words(learned), "word-counts")
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    frequent = _frequent(vocabulary)
+    frequent = _frequent(vocabulary, round(WORDS_PER_ROOT * size["v"] ** 0.5))
+    classes = FIRST_WORD + int((frequent.own >= 0).sum())
     sent = spark.sparkContext.broadcast(frequent)
 
-    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(CLASSES * CLASSES, np.int64)
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, counts, fresh, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            kinds, place = np.unique(np.concatenate((seen, *fresh)), return_inverse=True)
+            return kinds, np.bincount(place, np.append(counts, np.ones(size, np.int64)), len(kinds)).astype(np.int64)
+
         for batch in batches:
             for text in batch.column(0):
                 kinds = sent.value.look_up(*words_and_endings(text.as_py()))[1].astype(np.int64)
-                seen += np.bincount(np.append(END, kinds[:-1]) * CLASSES + kinds, minlength=len(seen)) if len(kinds) > 20_000 else 0
-                if len(kinds) <= 20_000:
-                    np.add.at(seen, np.append(END, kinds[:-1]) * CLASSES + kinds, 1)
-        there = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), pa.array(seen[there])], names=["pair", "n"])
+                fresh.append(np.append(END, kinds[:-1]) * classes + kinds)
+                size += len(kinds)
+                if size > 2_000_000:
+                    (seen, counts), fresh, size = merged(), [], 0
+        seen, counts = merged()
+        for at in range(0, len(seen), 100_000):
+            before, after = np.divmod(seen[at : at + 100_000], classes)
+            columns = [before.astype(np.int32), after.astype(np.int32), counts[at : at + 100_000]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "after", "n"])
 
-    counted = learned.select("text").mapInArrow(pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    matrix = np.zeros(CLASSES * CLASSES)
-    matrix[counted["pair"].to_numpy(np.int64)] = counted["n"]
-    table = fit(matrix.reshape(CLASSES, CLASSES))
+    counted = learned.select("text").mapInArrow(pairs, "before int, after int, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+    neural = fit(materialize(counted, "pair-counts"), classes)
 
     # within an ending, a word has its smoothed share; one more share is left for words never seen
     own = [int(h) for h in np.append(frequent.hashes[frequent.own >= 0], END_HASH).view(np.int64)]
     shares = vocabulary.where(~F.col("word").isin(own)).groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
     rest = np.ones(ENDINGS)
     rest[shares["ending"].to_numpy(np.int64)] += shares["n"]
-    model = spark.sparkContext.broadcast((table, np.log10(rest), np.log10(size["n"] + size["v"] + 1)))
+    model = spark.sparkContext.broadcast((neural, np.log10(rest), np.log10(size["n"] + size["v"] + 1)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, log_rest, log_all = model.value
+        neural, log_rest, log_all = model.value
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
                 for i, text in zip(*batch.slice(at, 500).columns):
                     words, endings = words_and_endings(text.as_py())
                     counts, kinds = sent.value.look_up(words, endings)
-                    shared = (kinds >= WORDS) & (kinds < END)
+                    shared = kinds < END
                     here = counts >= 0
                     logs = np.log10(counts[here] + 1)
                     base = logs.sum() - len(words) * log_all
-                    own = table[np.append(END, kinds[:-1]), kinds].sum() + logs[shared[here]].sum() - log_rest[endings[shared]].sum()
+                    own = neural.log10(np.append(END, kinds[:-1]), kinds).sum() + logs[shared[here]].sum() - log_rest[endings[shared]].sum()
                     away, n = np.unique(words[~here].view(np.int64), return_counts=True)
                     first = np.zeros(len(away) + 1)
                     values = [first.copy() for _ in range(2)]

@@ -127,10 +127,11 @@ def test_scores_are_probabilities_and_counts_are_exact(spark):
     assert language_model.score_texts(documents(spark, {}), F.lit(True)).count() == 0
 
 
-def test_the_model_learns_what_follows():
-    pairs = np.zeros((language_model.CLASSES,) * 2)
-    pairs[0, 1], pairs[1, 0], pairs[2, 2] = 50, 50, 50
-    table = language_model.fit(pairs)
+def test_the_model_learns_what_follows(spark):
+    n = 512
+    pairs = spark.createDataFrame([(0, 1, 50), (1, 0, 50), (2, 2, 50)], "before int, after int, n long")
+    model = language_model.fit(pairs, n)
+    table = model.log10(np.repeat(np.arange(n), n), np.tile(np.arange(n), n)).reshape(n, n)
     assert np.allclose((10**table).sum(1), 1)
     assert (10 ** table[[0, 1, 2], [1, 0, 2]] > 0.6).all()
 
