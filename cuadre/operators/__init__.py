@@ -7,6 +7,7 @@
 - ``reports``: grouped reports, KPIs, chart tables, detail report.
 - ``history``: late rows and versioned current-state tables.
 - ``graph``: connected components (large-star / small-star).
+- ``credit_loss``: loss quantiles of a portfolio with correlated defaults.
 - ``sampling``: reproducible Bernoulli sampling by row identity.
 - ``models``: propensity and outlier models with Spark ML.
 """

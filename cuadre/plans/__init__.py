@@ -8,5 +8,9 @@
 - ``validation``: feed validation with a quarantine.
 - ``current_state``: current-state tables from daily arrivals.
 - ``entities``: customer entities across both systems.
+- ``matching``: one verdict per loan, causes of mismatches, proposals for rows without a partner.
+- ``trend``: the reconciliation at the end of every past day.
+- ``ledger_history``: movements, gaps and wrong bookings in the month-end extracts.
+- ``capital``: distribution of the portfolio's credit loss.
 - ``models``: learned mismatch propensity and outlier scores.
 """

@@ -7,8 +7,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadre.config import DEFAULT_TOLERANCE
+from cuadre.config import DEFAULT_TOLERANCE, HOT_KEY_ROWS
 from cuadre.functions.columns import decimal_lit, money_sum_or_zero
+from cuadre.operators.reconcile import enrich, reconcile
 from cuadre.plans.core import RECONCILED_SQL
 from cuadre.plans.current_state import ORIGINATION_ORDER, ORIGINATIONS_CURRENT_STATE_MERGE_SQL
 from cuadre.plans.reconciliation import UNBOOKED_LEDGER_ROWS_SQL, UNMATCHED_ORIGINATIONS_SQL, unbooked_ledger_rows, unmatched_originations
@@ -65,6 +66,55 @@ FROM sums s JOIN flags f ON f.LoanID = s.LoanID
 """
 
 
+def mismatch_causes(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
+    """Every mismatch of the row-by-row reconciliation with its cause, so that only real errors need a look.
+
+    The loan's own verdict tells both whether a one-sided row has its loan in the
+    other feed, under another customer, and whether re-sent or split bookings add up.
+    """
+    originations, ledger, _ = read_feeds(spark, data_dir)
+    unknown = {"ImporteAprobado": "no_approved", "SaldoContable": "no_balance"}
+    feeds = [f.withColumn(unknown[c], F.col(c).isNull()) for f, c in ((originations, "ImporteAprobado"), (ledger, "SaldoContable"))]
+    rows = reconcile(*feeds, tolerance=tolerance, hot_key_rows=HOT_KEY_ROWS).where("mismatch")
+    loans = loan_level_reconciliation(spark, data_dir, tolerance)
+    loans = loans.select("LoanID", (F.col("_merge") == "both").alias("in_both"), (~F.col("mismatch")).alias("settled"))
+    cause = (
+        F.when(F.col("LoanID").isNull() | F.col("ClienteID").isNull(), "null_key")
+        .when((F.col("_merge") != "both") & F.col("in_both"), "customer_conflict")
+        .when(F.col("_merge") == "left_only", "not_booked")
+        .when(F.col("_merge") == "right_only", "not_originated")
+        .when(F.col("settled"), "resent_or_split")
+        .when(F.col("no_approved") | F.col("no_balance"), "missing_amount")
+        .when((F.col("ImporteAprobado") < 0) | (F.col("SaldoContable") < 0), "negative_amount")
+        .when(F.col("SaldoContable") < F.col("ImporteAprobado"), "amortisation")
+        .otherwise("excess_balance")
+    )
+    rows = rows.select("LoanID", "ClienteID", "_merge", "CentroCosto", "ImporteAprobado", "SaldoContable", "difference", *unknown.values())
+    return enrich(rows, loans, always_suffix=()).withColumn("cause", cause).drop("in_both", "settled", *unknown.values())
+
+
+# The loan's verdict and the amounts as stored are looked up row by row.
+MISMATCH_CAUSES_SQL = f"""
+WITH pairs AS (
+  SELECT COALESCE(o.LoanID, l.LoanID) AS LoanID, COALESCE(o.ClienteID, l.ClienteID) AS ClienteID,
+         CASE WHEN o.here AND l.here THEN 'both' WHEN o.here THEN 'left_only' ELSE 'right_only' END AS _merge,
+         CentroCosto, ImporteAprobado AS a, SaldoContable AS s
+  FROM (SELECT *, TRUE AS here FROM loan_originations) o FULL JOIN (SELECT *, TRUE AS here FROM ledger_balances) l
+    ON o.LoanID IS NOT DISTINCT FROM l.LoanID AND o.ClienteID IS NOT DISTINCT FROM l.ClienteID),
+settled AS (SELECT LoanID FROM ({LOAN_LEVEL_RECONCILIATION_SQL}) WHERE NOT mismatch)
+SELECT LoanID, ClienteID, _merge, CentroCosto, CAST(COALESCE(a, 0) AS DECIMAL(18,2)) AS ImporteAprobado,
+       CAST(COALESCE(s, 0) AS DECIMAL(18,2)) AS SaldoContable, CAST(COALESCE(a, 0) - COALESCE(s, 0) AS DECIMAL(19,2)) AS difference,
+       CASE WHEN LoanID IS NULL OR ClienteID IS NULL THEN 'null_key'
+            WHEN _merge = 'left_only' AND LoanID IN (SELECT LoanID FROM ledger_balances WHERE LoanID IS NOT NULL) THEN 'customer_conflict'
+            WHEN _merge = 'right_only' AND LoanID IN (SELECT LoanID FROM loan_originations WHERE LoanID IS NOT NULL) THEN 'customer_conflict'
+            WHEN _merge = 'left_only' THEN 'not_booked' WHEN _merge = 'right_only' THEN 'not_originated'
+            WHEN LoanID IN (SELECT LoanID FROM settled) THEN 'resent_or_split'
+            WHEN a IS NULL OR s IS NULL THEN 'missing_amount' WHEN a < 0 OR s < 0 THEN 'negative_amount'
+            WHEN s < a THEN 'amortisation' ELSE 'excess_balance' END AS cause
+FROM pairs WHERE ABS(COALESCE(a, 0) - COALESCE(s, 0)) > 1000.00
+"""
+
+
 def second_pass_matches(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     """Propose an origination for each unbooked ledger row, by customer and nearest amount within the tolerance.
 

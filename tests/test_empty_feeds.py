@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 
 from cuadre.plans import analysis as ana
+from cuadre.plans import capital as cap
+from cuadre.plans import matching as mat
 from cuadre.plans import portfolio as run
 from cuadre.plans import reconciliation as rec
 from cuadre.plans import reports as rep
+from cuadre.plans import trend as trd
 from tests.feeds import empty_feeds
 
 
@@ -42,6 +45,8 @@ def test_reports_are_empty(spark, empty_dir):
         ana.top_customers_by_difference,
         ana.pd_quantiles_by_segment,
         rec.match_status_counts,
+        mat.mismatch_causes,
+        trd.reconciliation_trend,
     ):
         assert job(spark, empty_dir).count() == 0, job.__name__
 
@@ -61,3 +66,8 @@ def test_run_writes_every_report(spark, empty_dir, scratch):
     assert counts["kpis_json"] == 1 and counts["reconciliation_report"] == 0
     back = run.export_kpis(spark, empty_dir, output_dir=f"{scratch}/kpis").first().asDict()
     assert all(v == 0 for v in back.values())
+
+
+def test_no_loans_lose_nothing(spark, empty_dir):
+    rows = cap.portfolio_loss_distribution(spark, empty_dir).collect()
+    assert len(rows) == 3 and all(r.num_loans == 0 and r.loss_quantile == 0.0 for r in rows)
