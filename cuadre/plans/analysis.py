@@ -17,7 +17,7 @@ from cuadre.functions.columns import col, decimal_lit, money_sum, money_sum_or_z
 from cuadre.functions.text import canonical_code, canonical_name
 from cuadre.operators.quantiles import approx_quantiles, exact_quantiles
 from cuadre.operators.reports import kpis_by
-from cuadre.plans.core import ENRICHED_SQL, FLAGGED_SQL, RECONCILED_SQL, enriched, exact_quantile_sql, flagged, reconciled, with_sql
+from cuadre.plans.core import ENRICHED_SQL, FLAGGED_SQL, RECONCILED_SQL, enriched, exact_quantile_sql, flagged, kpi_rows, reconciled, with_sql
 from cuadre.sources.feeds import feed_path, read_feed, read_feeds
 from cuadre.sources.schemas import FEED_SCHEMAS
 
@@ -266,7 +266,7 @@ def kpis_by_center(
     spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE, quantile: float = DEFAULT_QUANTILE
 ) -> DataFrame:
     """The nine KPIs per cost centre, with the anomaly threshold kept portfolio-wide."""
-    return kpis_by(flagged(enriched(spark, data_dir, tolerance), quantile), ["CentroCosto"])
+    return kpis_by(kpi_rows(enriched(spark, data_dir, tolerance), quantile), ["CentroCosto"])
 
 
 KPIS_BY_CENTER_SQL = with_sql(

@@ -71,6 +71,18 @@ def flagged(rows: DataFrame, quantile: float = DEFAULT_QUANTILE) -> DataFrame:
     return quality_flags(add_anomaly(scored(rows), quantile=quantile))
 
 
+# What the KPIs of a portfolio or of its parts are computed from, besides the anomaly flag.
+KPI_INPUTS = ["LoanID", "CentroCosto", "ImporteAprobado", "SaldoContable", "abs_difference", "mismatch", "any_quality_issue"]
+
+
+def kpi_rows(rows: DataFrame, quantile: float = DEFAULT_QUANTILE) -> DataFrame:
+    """Enriched rows reduced to what the KPIs need, with the anomaly flag.
+
+    Only these columns are written before the threshold is searched.
+    """
+    return add_anomaly(quality_flags(rows).select(*KPI_INPUTS), quantile=quantile)
+
+
 def exact_quantile_sql(relation: str, value: str, q: float, by: tuple[str, ...] = ()) -> str:
     """SQL subquery for the exact linear quantile ``v[i] + (h - i)(v[i+1] - v[i])``.
 

@@ -49,7 +49,7 @@ from cuadre.operators.reports import (
     report_order,
 )
 from cuadre.operators.risk import anomaly_threshold, flag_above
-from cuadre.plans.core import DETAIL_SELECT_SQL, FLAGGED_SQL, enriched_from, scored, with_sql
+from cuadre.plans.core import DETAIL_SELECT_SQL, FLAGGED_SQL, enriched_from, kpi_rows, scored, with_sql
 from cuadre.session import fresh_work_dir, shared_root
 from cuadre.sources.feeds import read_feeds
 from cuadre.sources.sinks import publish_table, read_csv_report, read_json_record, write_csv, write_json_record
@@ -277,11 +277,9 @@ def export_kpis(
     quantile: float = DEFAULT_QUANTILE,
 ) -> DataFrame:
     """Write the nine KPIs as indented JSON and one-row CSV; return the JSON read back."""
-    from cuadre.plans.core import flagged
-
     target = output_dir or fresh_work_dir(spark, "kpis")
     originations, ledger, risk = read_feeds(spark, data_dir)
-    kpis = portfolio_kpis(flagged(enriched_from(originations, ledger, risk, tolerance), quantile)).cache()
+    kpis = portfolio_kpis(kpi_rows(enriched_from(originations, ledger, risk, tolerance), quantile)).cache()
     write_json_record(kpis, f"{target}/kpis.json")
     write_csv(kpis, f"{target}/kpis.csv", single_file=True)
     kpis.unpersist()

@@ -37,6 +37,7 @@ from cuadre.plans.core import (
     exact_quantile_sql,
     enriched_from,
     flagged,
+    kpi_rows,
     scored,
     with_sql,
 )
@@ -234,7 +235,9 @@ def dq_outlier_report(
     joining the repeated loan numbers back with the null-key-spreading lookup
     join, so neither a repeated loan nor the null-loan rows gather in one task.
     """
-    rows = add_anomaly(enriched(spark, data_dir, tolerance), quantile=quantile)
+    checked = quality_flags(enriched(spark, data_dir, tolerance))
+    # only the reported columns are written before the threshold is searched
+    rows = add_anomaly(checked.select("LoanID", *ENRICHED_CHECKS, "any_quality_issue", "abs_difference"), quantile=quantile)
     repeated = (
         rows.where(col("LoanID").isNotNull())
         .groupBy("LoanID")
@@ -242,8 +245,7 @@ def dq_outlier_report(
         .where(F.col("count") > 1)
         .select("LoanID", F.lit(True).alias("__repeated"))
     )
-    checked = quality_flags(enrich(rows, repeated, key="LoanID", always_suffix=()))
-    return checked.select(
+    return enrich(rows, repeated, key="LoanID", always_suffix=()).select(
         "LoanID",
         *ENRICHED_CHECKS,
         "any_quality_issue",
@@ -287,7 +289,7 @@ def portfolio_kpis(
     spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE, quantile: float = DEFAULT_QUANTILE
 ) -> DataFrame:
     """The nine portfolio KPIs of one reconciliation run, as one row."""
-    return kpi_record(_flagged_rows(spark, data_dir, tolerance, quantile))
+    return kpi_record(kpi_rows(enriched(spark, data_dir, tolerance), quantile))
 
 
 PORTFOLIO_KPIS_SQL = with_sql(
