@@ -47,27 +47,25 @@ BAND = 2.0
 FOUND = "query_id long, vec_id long, score double"
 
 
-def probe_order(inside: np.ndarray, probes: int) -> np.ndarray:
-    """Steps (-1, 0 or 1 per projection) to the ``probes`` most promising cells, the own cell first.
+def probe_order(m: int, probes: int) -> np.ndarray:
+    """The ``probes`` most promising sets of cell borders to cross, the empty set first; one column per border.
 
-    ``inside`` tells where the query lies in its cell, from 0 to 1 per projection.
+    The 2 ``m`` borders around a query are numbered from the nearest to the farthest,
+    so number i and the i-th from the end belong to the same projection. The squared
+    distance expected for each number gives one order that serves all queries.
     """
-    m = len(inside)
-    costs = np.concatenate((inside**2, (1 - inside) ** 2))
-    order = np.argsort(costs, kind="stable")
-    costs, axis, step = costs[order], order % m, np.where(order < m, -1, 1)
-    found, heap = [np.zeros(m, np.int64)], [(float(costs[0]), (0,))]
+    near = np.arange(1, m + 1)
+    far = near[::-1]
+    costs = np.concatenate((near * (near + 1) / (4 * (m + 1) * (m + 2)), 1 - far / (m + 1) + far * (far + 1) / (4 * (m + 1) * (m + 2))))
+    found, heap = [np.zeros(2 * m, np.int64)], [(float(costs[0]), (0,))]
     while heap and len(found) < probes:
-        cost, moves = heapq.heappop(heap)
-        chosen = axis[list(moves)]
-        if len(set(chosen.tolist())) == len(moves):
-            to = np.zeros(m, np.int64)
-            to[chosen] = step[list(moves)]
-            found.append(to)
-        last = moves[-1]
+        cost, crossed = heapq.heappop(heap)
+        if not any(2 * m - 1 - i in crossed for i in crossed):
+            found.append(np.isin(np.arange(2 * m), crossed).astype(np.int64))
+        last = crossed[-1]
         if last + 1 < 2 * m:
-            heapq.heappush(heap, (float(cost - costs[last] + costs[last + 1]), (*moves[:-1], last + 1)))
-            heapq.heappush(heap, (float(cost + costs[last + 1]), (*moves, last + 1)))
+            heapq.heappush(heap, (float(cost - costs[last] + costs[last + 1]), (*crossed[:-1], last + 1)))
+            heapq.heappush(heap, (float(cost + costs[last + 1]), (*crossed, last + 1)))
     return np.array(found)
 
 
@@ -95,16 +93,19 @@ def search(x: np.ndarray, ids: np.ndarray, q: np.ndarray, query_ids: np.ndarray,
     asked = np.hstack((q / lengths(q)[:, None], np.zeros((len(q), 1))))
     candidate = np.zeros((len(q), len(x)), bool)
     weights = 1021 ** np.arange(m, dtype=np.int64)  # cells as numbers
+    crossed, step = probe_order(m, index.probes), np.concatenate((-weights, weights))
     for _ in range(index.tables):
         a, b = rng.standard_normal((dim + 1, m)), rng.uniform(0, index.width, m)
         cells, cell_of = np.unique(np.floor((level @ a + b) / index.width).astype(np.int64) @ weights, return_inverse=True)
         at = (asked @ a + b) / index.width
         own = np.floor(at).astype(np.int64)
+        inside = at - own
+        nearest_first = np.argsort(np.hstack((inside, 1 - inside)), axis=1, kind="stable")
+        to = (own @ weights)[:, None] + step[nearest_first] @ crossed.T
+        place = np.minimum(np.searchsorted(cells, to), len(cells) - 1)
         visited = np.zeros((len(q), len(cells)), bool)
-        for i in range(len(q)):
-            to = (own[i] + probe_order(at[i] - own[i], index.probes)) @ weights
-            place = np.minimum(np.searchsorted(cells, to), len(cells) - 1)
-            visited[i, place[cells[place] == to]] = True
+        row, probe = np.nonzero(cells[place] == to)
+        visited[row, place[row, probe]] = True
         candidate |= visited[:, cell_of]
     other = query_ids[:, None] != ids[None, :]
     candidate &= other

@@ -188,11 +188,12 @@ def test_few_vectors_are_all_neighbours():
     assert (found.groupby("query_id").size() == 14).all()
 
 
-def test_probes_come_in_order_of_cost():
-    inside = np.array([0.1, 0.6, 0.45])
-    steps = neighbours.probe_order(inside, 27)
-    cost = np.where(steps < 0, inside**2, np.where(steps > 0, (1 - inside) ** 2, 0)).sum(1)
-    assert len(np.unique(steps, axis=0)) == 27 and (np.diff(cost) >= -1e-12).all()
+def test_probes_come_in_order_of_expected_cost():
+    crossed = neighbours.probe_order(3, 27)  # each projection may stay, go down or go up
+    assert len(np.unique(crossed, axis=0)) == 27 and not (crossed & crossed[:, ::-1]).any()
+    inside = np.random.default_rng(1).random((50_000, 3))
+    borders = np.sort(np.hstack((inside, 1 - inside)), axis=1) ** 2
+    assert (np.diff(crossed @ borders.mean(0)) >= -0.01).all()
 
 
 def test_common_turns_are_rendered_once(spark):
