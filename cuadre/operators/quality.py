@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.config import HOT_KEY_ROWS
 from cuadre.functions.columns import any_of, col, flag
+from cuadre.operators.dealing import parts_by_key
 
 
 def enriched_rules() -> dict[str, Column]:
@@ -94,20 +96,32 @@ def reasons(rules: Mapping[str, Column]) -> Column:
     return F.array_sort(F.filter(hits, lambda x: x.isNotNull()))
 
 
-def duplicate_keys(df: DataFrame, key: str = "LoanID", source: str | None = None) -> DataFrame:
+def duplicate_keys(
+    df: DataFrame, key: str = "LoanID", source: str | None = None, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Non-null keys occurring in more than one row, with row counts.
 
     ``num_rows`` counts every row; ``num_distinct_rows`` counts distinct whole
     rows among them (null equals null; NaN equals NaN, as Spark groups them).
-    Two aggregations with map-side combine: a key held by a third of all rows
-    is pre-aggregated before any shuffle.
+    Rows are dealt out by key, and only those of repeated keys are compared as a
+    whole. Keys with very many rows are pre-aggregated before any shuffle instead.
+    ``df`` is read twice, so it should be a scan of written rows.
     """
+
+    def per_key(rows: DataFrame) -> DataFrame:
+        whole = rows.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__c"))
+        return whole.groupBy(col(key)).agg(
+            F.sum("__c").cast("long").alias("num_rows"),
+            F.count(F.lit(1)).cast("long").alias("num_distinct_rows"),
+        ).where(F.col("num_rows") > 1)
+
     rows = df.where(col(key).isNotNull())
-    whole = rows.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__c"))
-    per_key = whole.groupBy(col(key)).agg(
-        F.sum("__c").cast("long").alias("num_rows"),
-        F.count(F.lit(1)).cast("long").alias("num_distinct_rows"),
-    ).where(F.col("num_rows") > 1)
+    parts, crowded = parts_by_key(rows, key, hot_key_rows)
+    dealt = (rows if crowded is None else rows.where(~crowded)).repartition(parts, col(key))
+    rows_of_key = F.count(F.lit(1)).over(Window.partitionBy(col(key)))
+    found = per_key(dealt.withColumn("__rows", rows_of_key).where("__rows > 1").drop("__rows"))
+    if crowded is not None:
+        found = found.unionByName(per_key(rows.where(crowded)))
     if source is None:
-        return per_key
-    return per_key.select(F.lit(source).alias("source"), "*")
+        return found
+    return found.select(F.lit(source).alias("source"), "*")

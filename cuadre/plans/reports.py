@@ -192,13 +192,15 @@ GROUP BY c."check\"""",
 def duplicate_loans(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     """Loan numbers occurring more than once in each feed and in the enriched rows."""
     originations, ledger, risk = read_feeds(spark, data_dir)
-    rows = enriched_from(originations, ledger, risk, tolerance)
+    rows = materialize(enriched_from(originations, ledger, risk, tolerance), "enriched-rows")
     parts = [
         duplicate_keys(originations, source=ORIGINATIONS),
         duplicate_keys(ledger, source=LEDGER),
         duplicate_keys(risk, source=RISK),
         duplicate_keys(rows, source="enriched"),
     ]
+    # with a shuffle of their own, the sources are not counted side by side in the same tasks
+    parts = [part.hint("rebalance") for part in parts]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
