@@ -48,6 +48,7 @@ from cuadre.operators.reports import (
     portfolio_kpis,
     report_order,
 )
+from cuadre.operators.reconcile import COMPARISON, add_mismatch
 from cuadre.operators.risk import anomaly_threshold, flag_above
 from cuadre.plans.core import DETAIL_SELECT_SQL, FLAGGED_SQL, enriched_from, kpi_rows, scored, with_sql
 from cuadre.session import fresh_work_dir, shared_root
@@ -57,6 +58,9 @@ from cuadre.sources.sinks import publish_table, read_csv_report, read_json_recor
 # Reports with one row per enriched row, written as multi-file folders.
 ROW_REPORTS = ("reconciliation_report", "data_quality_report")
 
+# Columns of the reports that follow from others and are computed when staged rows are read.
+DERIVED = (*COMPARISON, "anomaly", "Risk_Mismatch_Score", "PD_bucket")
+
 # Names of the reports a run writes.
 REPORTS = (
     "reconciliation_report",
@@ -107,7 +111,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     Later steps read the written table instead of recomputing the plan, and the
     lineage is cut there.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -166,8 +170,14 @@ def run_portfolio(
     tolerance: Decimal = DEFAULT_TOLERANCE,
     quantile: float = DEFAULT_QUANTILE,
 ) -> PortfolioRun:
-    """Reconcile, enrich, score and flag the feeds; stage the rows; build every report (lazily)."""
-    staged = stage(scored(enriched_from(originations, ledger, risk, tolerance)), f"{work_dir}/enriched")
+    """Reconcile, enrich, score and flag the feeds; stage the rows; build every report (lazily).
+
+    Only columns that the reports need and that do not follow from others are shuffled and staged.
+    """
+    feeds = [df.drop("extracted_at") for df in (originations, ledger, risk)]
+    kept = [col(c) for c in DETAIL_COLUMNS if c not in DERIVED]
+    staged = stage(enriched_from(*feeds, tolerance).select(*kept), f"{work_dir}/enriched")
+    staged = scored(add_mismatch(staged, tolerance=tolerance))
     threshold, _ = anomaly_threshold(staged, "abs_difference", quantile, materialize_input=False)
     rows = quality_flags(flag_above(staged, "abs_difference", threshold))
     run = PortfolioRun(rows=rows, threshold=threshold)
@@ -332,7 +342,7 @@ def snapshot_date(
         return df.where(before_utc_midnight(col("extracted_at"), cutoff))
 
     run = run_portfolio(known(originations), known(ledger), known(risk), f"{work_dir}/{run_date}", tolerance, quantile)
-    run.detail.write.mode("overwrite").parquet(f"{table_path}/run_date={run_date.isoformat()}")
+    run.detail.write.mode("overwrite").option("compression", "zstd").parquet(f"{table_path}/run_date={run_date.isoformat()}")
 
 
 def read_snapshots(spark: SparkSession, table_path: str) -> DataFrame:
