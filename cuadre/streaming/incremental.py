@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cuadre.config import DEFAULT_TOLERANCE, HOT_KEY_ROWS, LEDGER, MATCH_KEYS, ORIGINATIONS
-from cuadre.operators.reconcile import reconcile
+from cuadre.operators.reconcile import COMPARISON, add_mismatch, reconcile
 from cuadre.session import materialize
 from cuadre.sources.schemas import FEED_SCHEMAS
 
@@ -33,17 +33,21 @@ class ReconciledTable:
     Every batch writes its own subfolders, named by its number, and lists its keys
     last; a part counts once its keys are there. Running a batch again replaces what
     it wrote, so neither that nor a stop in between changes the table. One job
-    writes a table at a time, with rising batch numbers.
+    writes a table at a time, with rising batch numbers. What follows from the two
+    amounts is not stored but computed on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str, tolerance: Decimal = DEFAULT_TOLERANCE, hot_key_rows: int | None = HOT_KEY_ROWS) -> None:
         self.spark, self.path = spark, path.rstrip("/")
         self.tolerance, self.hot_key_rows = tolerance, hot_key_rows
 
+    def _write(self, rows: DataFrame, part: str) -> None:
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.path}/{part}")
+
     def _received(self, feed: str, arrived: DataFrame, batch: int) -> DataFrame:
         """Store a feed's new rows and return all received up to this batch."""
         folder = f"{self.path}/received-{feed}"
-        arrived.write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+        self._write(arrived, f"received-{feed}/batch={batch}")
         return self.spark.read.schema(T.StructType([*FEED_SCHEMAS[feed], T.StructField("batch", T.LongType())])).parquet(folder).where(F.col("batch") <= batch).drop("batch")
 
     def update(self, originations: DataFrame, ledger: DataFrame, batch: int) -> None:
@@ -54,9 +58,9 @@ class ReconciledTable:
             rows.join(keys, _same_key(rows, keys), "left_semi")
             for rows in (self._received(ORIGINATIONS, originations, batch), self._received(LEDGER, ledger, batch))
         )
-        rows = reconcile(left, right, tolerance=self.tolerance, hot_key_rows=self.hot_key_rows)
-        rows.write.mode("overwrite").parquet(f"{self.path}/parts/batch={batch}")
-        keys.write.mode("overwrite").parquet(f"{self.path}/keys/batch={batch}")
+        rows = reconcile(left, right, tolerance=self.tolerance, hot_key_rows=self.hot_key_rows).drop(*COMPARISON)
+        self._write(rows, f"parts/batch={batch}")
+        self._write(keys, f"keys/batch={batch}")
 
     def read(self) -> DataFrame | None:
         """The reconciled rows as of the last batch; None before the first."""
@@ -64,10 +68,15 @@ class ReconciledTable:
             keys = self.spark.read.parquet(f"{self.path}/keys")
         except AnalysisException:
             return None
+        last = keys.agg(F.max("batch")).first()[0]
         newest = keys.groupBy(*[f"__{k}" for k in MATCH_KEYS]).agg(F.max("batch").alias("__newest"))
         parts = self.spark.read.parquet(f"{self.path}/parts")
-        current = parts.join(newest, _same_key(parts, newest) & (parts["batch"] == newest["__newest"]))
-        return current.select([parts[c] for c in parts.columns if c != "batch"])
+        # nothing replaces the last batch's rows, so they need no look at the keys
+        older = parts.where(F.col("batch") < last)
+        current = older.join(newest, _same_key(older, newest) & (older["batch"] == newest["__newest"]))
+        current = current.select([older[c] for c in parts.columns]).unionByName(parts.where(F.col("batch") == last))
+        compared = add_mismatch(current.drop("batch"), tolerance=self.tolerance)
+        return compared.select(*[c for c in compared.columns if c != "_merge"], "_merge")
 
 
 def incremental_reconciliation(
