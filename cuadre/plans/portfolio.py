@@ -258,7 +258,10 @@ def csv_portfolio_run(
     """
     originations, ledger, risk = read_feeds(spark, csv_dir, "csv")
     run = run_portfolio(originations, ledger, risk, fresh_work_dir(spark, "csv-run"), tolerance, quantile)
-    run.reports["reconciliation_report"] = detail_report(run.rows, ordered=True)
+    # rows are sorted before what follows from other columns is added, so it is not shuffled
+    kept = [c for c in DETAIL_COLUMNS if c not in DERIVED]
+    in_order = run.rows.select(*kept, "anomaly").orderBy(F.asc_nulls_last("LoanID"), F.asc_nulls_last("ClienteID"))
+    run.reports["reconciliation_report"] = detail_report(scored(add_mismatch(in_order, tolerance=tolerance)))
     write_reports(run, output_dir)
     written = read_csv_report(spark, f"{output_dir}/reconciliation_report", run.detail.schema)
     return written.orderBy(F.asc_nulls_last("LoanID"), F.asc_nulls_last("ClienteID"))
